@@ -52,3 +52,11 @@ def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.duplicate_transaction_ids(bronze_rows(spark, tables_dir))
+
+
+def silver_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-batch Silver load into a fresh Silver root; returns the reconciliation rows."""
+    from ledgerforge.plans.silver_batches import silver_batch_load as load
+    from ledgerforge.session import work_root
+
+    return load(spark, bronze_rows(spark, tables_dir), work_root(spark, "silver"))

@@ -220,9 +220,14 @@ def calendar_rows(days: DataFrame) -> DataFrame:
     )
 
 
+def missing_days(spark: SparkSession, existing: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Days of [start, end] not yet in the calendar (raises if start is after end)."""
+    return date_spine(spark, start, end).join(F.broadcast(existing.select("full_date")), "full_date", "left_anti")
+
+
 def dim_date_load(spark: SparkSession, existing: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """The calendar with every missing day of [start, end] added."""
-    missing = date_spine(spark, start, end).join(existing.select("full_date"), "full_date", "left_anti")
+    missing = missing_days(spark, existing, start, end)
     return existing.select(*DATE_SCHEMA.fieldNames()).unionByName(calendar_rows(missing))
 
 

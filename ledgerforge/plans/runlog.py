@@ -70,6 +70,22 @@ class RunLog:
         )
         self.spark.createDataFrame([row], EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
+    def append_many(self, events: list[dict]) -> None:
+        """Write several events (dicts with the event fields) as one file."""
+        if not events:
+            return
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = []
+        for e in events:
+            error = e.get("error_message")
+            rows.append(
+                (
+                    e["run_id"], e.get("run_ts"), e["status"], now, error[:MAX_ERROR_LENGTH] if error else None,
+                    dict(e.get("snapshots") or {}), dict(e.get("counts") or {}), dict(e.get("details") or {}),
+                )
+            )
+        self.spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+
     def start(self, run_id: int, run_ts: dt.datetime | None = None, details: Mapping[str, str] | None = None) -> None:
         self.append(run_id, RUN_RUNNING, run_ts=run_ts, details=details)
 

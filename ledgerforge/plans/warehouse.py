@@ -149,15 +149,24 @@ class Warehouse:
         previous = self.published_snapshots()
         try:
             snapshots = self._run_steps(sources, run_id, run_ts, calendar_start, calendar_end, tables, previous)
-            counts = {t: self._read(t, r).count() for t, r in snapshots.items()}
+            counts = self._counts(snapshots)
             self.log.succeed(run_id, run_time, snapshots=snapshots, counts=counts)
         except Exception as error:
-            counts = {t: self._read(t, r).count() for t, r in previous.items()}
+            counts = self._counts(previous)
             self.log.fail(run_id, f"{type(error).__name__}: {error}", run_time, snapshots=previous, counts=counts)
             if raise_on_failure:
                 raise WarehouseRunError(f"warehouse run {run_id} failed: {error}") from error
         return self.log.events().where(F.col("run_id") == run_id).orderBy(F.col("event_time").desc()).first().asDict(True)
 
+    def _counts(self, snapshots: dict[str, int]) -> dict[str, int]:
+        """Row counts of the given snapshots in one job (Parquet footers, no data read)."""
+        if not snapshots:
+            return {}
+        parts = [self._read(t, r).select(F.lit(t).alias("table")) for t, r in snapshots.items()]
+        counted = _union(parts).groupBy("table").count().collect()
+        found = {row["table"]: row["count"] for row in counted}
+        return {t: found.get(t, 0) for t in snapshots}
+
     def _run_steps(self, sources, run_id, run_ts, calendar_start, calendar_end, tables, previous) -> dict[str, int]:
         spark = self.spark
         snapshots = dict(previous)
@@ -206,8 +215,9 @@ class Warehouse:
             calendar = current.get("dim_date")
             if calendar is None:
                 calendar = spark.createDataFrame([], dims.DATE_SCHEMA)
-            extended = dims.dim_date_load(spark, calendar, calendar_start, calendar_end)
-            if "dim_date" not in current or extended.count() != calendar.count():
+            missing = dims.missing_days(spark, calendar, calendar_start, calendar_end)
+            if "dim_date" not in current or missing.limit(1).count() > 0:
+                extended = calendar.select(*dims.DATE_SCHEMA.fieldNames()).unionByName(dims.calendar_rows(missing))
                 current["dim_date"] = self._write(extended, "dim_date", run_id)
                 snapshots["dim_date"] = run_id
 
@@ -246,11 +256,19 @@ class Warehouse:
             checks.append(("fact product", quality.check_foreign_key(facts, current["dim_product"], "product_key", "product_key")))
             checks.append(("fact date", quality.check_foreign_key(facts, current["dim_date"], "date_key", "date_key")))
             checks.append(("fact key", facts.groupBy("sales_key").count().where("count > 1")))
-        failed = [name for name, violations in checks if violations.limit(1).count() > 0]
+        flagged = _union([violations.select(F.lit(name).alias("check")) for name, violations in checks])
+        failed = sorted(row["check"] for row in flagged.groupBy("check").count().collect())
         if failed:
             raise WarehouseRunError(f"constraint violations: {', '.join(failed)}")
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
 def run_status_row(event: dict) -> dict:
     counts = event.get("counts") or {}
     return {
