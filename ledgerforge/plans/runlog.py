@@ -11,11 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerforge.sources.paths import exists
 from ledgerforge.schemas import RUN_FAILED, RUN_RUNNING, RUN_SUCCESS
 
 EVENT_SCHEMA = T.StructType(
@@ -42,10 +42,9 @@ class RunLog:
         self.path = path
 
     def events(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(EVENT_SCHEMA).parquet(self.path)
-        except AnalysisException:
+        if not exists(self.path):
             return self.spark.createDataFrame([], EVENT_SCHEMA)
+        return self.spark.read.schema(EVENT_SCHEMA).parquet(self.path)
 
     def next_run_id(self) -> int:
         value = self.events().agg(F.max("run_id")).first()[0]

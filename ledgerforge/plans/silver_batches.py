@@ -17,7 +17,6 @@ from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from ledgerforge.operators import transactions as tx
 from ledgerforge.plans.runlog import RunLog
 from ledgerforge.schemas import RUN_FAILED, RUN_RUNNING, RUN_SUCCESS, SILVER_COLUMNS
 from ledgerforge.session import work_root
+from ledgerforge.sources.paths import local_path
 
 ACCEPTED, REJECTED = "accepted", "rejected"
 RECONCILIATION_SCHEMA = "batch_date date, input_count bigint, accepted_count bigint, rejected_count bigint, reconciled boolean"
@@ -44,9 +44,8 @@ def materialize_silver(spark: SparkSession, bronze: DataFrame, name: str = "silv
     return stored, counts
 
 
-def _write_side(df: DataFrame, path: str) -> int:
+def _write_side(df: DataFrame, path: str) -> None:
     df.select(*SILVER_COLUMNS).write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
 
 
 @dataclass
@@ -61,12 +60,31 @@ class BatchOutcome:
         return self.input_count == self.accepted_count + self.rejected_count
 
 
-def _load_one(stored: DataFrame, day: dt.date, input_count: int, folder: str) -> BatchOutcome:
+def _write_batch(stored: DataFrame, day: dt.date, folder: str) -> None:
     rows = stored.where(F.col("_batch") == F.lit(day))
     accepted, rejected = tx.split_accepted_rejected(rows)
-    n_accepted = _write_side(accepted, os.path.join(folder, ACCEPTED))
-    n_rejected = _write_side(rejected, os.path.join(folder, REJECTED))
-    return BatchOutcome(day, input_count, n_accepted, n_rejected)
+    _write_side(accepted, os.path.join(folder, ACCEPTED))
+    _write_side(rejected, os.path.join(folder, REJECTED))
+
+
+def _side_counts(spark: SparkSession, folders: dict[dt.date, str]) -> dict[tuple[dt.date, str], int]:
+    """Stored rows per batch and side for the given batch folders, in one job."""
+    paths = {os.path.join(f, side): (d, side) for d, f in folders.items() for side in (ACCEPTED, REJECTED)}
+    if not paths:
+        return {}
+    found = (
+        spark.read.parquet(*paths)
+        .groupBy(F.regexp_replace(F.input_file_name(), r"/[^/]*$", "").alias("_dir"))
+        .count()
+        .collect()
+    )
+    by_dir = {local_path(row["_dir"]).rstrip("/"): row["count"] for row in found}
+    return {key: by_dir.get(local_path(path).rstrip("/"), 0) for path, key in paths.items()}
+
+
+def _outcomes(spark: SparkSession, folders: dict[dt.date, str], inputs: dict[dt.date, int]) -> list[BatchOutcome]:
+    counts = _side_counts(spark, folders)
+    return [BatchOutcome(d, inputs.get(d, 0), counts[(d, ACCEPTED)], counts[(d, REJECTED)]) for d in sorted(folders)]
 
 
 def silver_batch_load(
@@ -77,11 +95,10 @@ def silver_batch_load(
     if batch_dates is not None:
         bronze = bronze.where(F.col("batch_date").isin(*list(batch_dates)))
     stored, counts = materialize_silver(spark, bronze)
-    days = sorted(counts)
+    folders = {d: batch_folder(silver_root, d) for d in counts}
     with ThreadPoolExecutor(max_workers=parallel_batches) as pool:
-        outcomes = list(
-            pool.map(lambda d: _load_one(stored, d, counts[d], batch_folder(silver_root, d)), days)
-        )
+        list(pool.map(lambda d: _write_batch(stored, d, folders[d]), sorted(folders)))
+    outcomes = _outcomes(spark, folders, counts)
     result = spark.createDataFrame(
         [(o.batch_date, o.input_count, o.accepted_count, o.rejected_count, o.reconciled) for o in outcomes],
         RECONCILIATION_SCHEMA,
@@ -117,24 +134,19 @@ def publish_silver_batches(
     days = [d for _, d in batches]
     stored, counts = materialize_silver(spark, bronze.where(F.col("batch_date").isin(*days)) if days else bronze)
     run_of = dict((d, r) for r, d in batches)
-
-    def load(day: dt.date) -> dict:
-        run_id = run_of[day]
-        outcome = _load_one(stored, day, counts.get(day, 0), published_folder(silver_root, day, run_id))
-        return {"run_id": run_id, "batch_date": day, "outcome": outcome}
-
+    folders = {d: published_folder(silver_root, d, run_of[d]) for d in days}
     with ThreadPoolExecutor(max_workers=parallel_batches) as pool:
-        results = list(pool.map(load, days))
+        list(pool.map(lambda d: _write_batch(stored, d, folders[d]), days))
     events = []
-    for r in results:
-        o: BatchOutcome = r["outcome"]
-        details = {"batch_date": r["batch_date"].isoformat(), "folder": published_folder(silver_root, r["batch_date"], r["run_id"])}
+    for o in _outcomes(spark, folders, counts):
+        run_id = run_of[o.batch_date]
+        details = {"batch_date": o.batch_date.isoformat(), "folder": folders[o.batch_date]}
         counts_map = {"input": o.input_count, "accepted": o.accepted_count, "rejected": o.rejected_count}
         if o.reconciled:
-            events.append({"run_id": r["run_id"], "status": RUN_SUCCESS, "counts": counts_map, "details": details})
+            events.append({"run_id": run_id, "status": RUN_SUCCESS, "counts": counts_map, "details": details})
         else:
             details["error_code"] = "COUNT_MISMATCH"
-            events.append({"run_id": r["run_id"], "status": RUN_FAILED, "error_message": "COUNT_MISMATCH", "details": details})
+            events.append({"run_id": run_id, "status": RUN_FAILED, "error_message": "COUNT_MISMATCH", "details": details})
     log.append_many(events)
     return events
 
@@ -158,21 +170,50 @@ def _silver_schema(spark: SparkSession):
 
 # Recovery ---------------------------------------------------------------------------
 
-def _exists(path: str) -> bool:
-    from ledgerforge.sources.csv_ingest import _filesystem
+def _committed_sides(silver_root: str) -> dict[tuple[str, str], bool]:
+    """(batch folder name, side) -> whether Spark's commit marker is present (metadata only)."""
     from pyarrow import fs
 
-    filesystem, local = _filesystem(path)
-    return filesystem.get_file_info(local).type != fs.FileType.NotFound
-
-
-def _side_count(spark: SparkSession, path: str) -> int | None:
-    if not _exists(os.path.join(path, "_SUCCESS")):
-        return None
-    try:
-        return spark.read.parquet(path).count()
-    except AnalysisException:
-        return None
+    from ledgerforge.sources.paths import exists, filesystem
+
+    found: dict[tuple[str, str], bool] = {}
+    if not exists(silver_root):
+        return found
+    fsys, root = filesystem(silver_root)
+    for info in fsys.get_file_info(fs.FileSelector(root, recursive=True)):
+        parts = info.path[len(root):].strip("/").split("/")
+        if len(parts) == 3 and parts[0].startswith("BatchDate=") and parts[2] == "_SUCCESS":
+            found[(parts[0], parts[1])] = True
+    return found
+
+
+def _stored_counts(spark: SparkSession, silver_root: str, days: Sequence[dt.date]) -> dict[tuple[dt.date, str], int]:
+    """Rows per batch and side, counted in one job over the committed side folders."""
+    committed = _committed_sides(silver_root)
+    paths = [
+        os.path.join(silver_root, f"BatchDate={d.isoformat()}", side)
+        for d in days
+        for side in (ACCEPTED, REJECTED)
+        if committed.get((f"BatchDate={d.isoformat()}", side))
+    ]
+    if not paths:
+        return {}
+    rows = (
+        spark.read.parquet(*paths)
+        .select(F.regexp_extract(F.input_file_name(), r"BatchDate=([0-9-]+)/([a-z]+)/", 0).alias("_where"))
+        .groupBy("_where")
+        .count()
+        .collect()
+    )
+    counts = {}
+    for row in rows:
+        folder, side = row["_where"].strip("/").split("/")[:2]
+        counts[(dt.date.fromisoformat(folder.split("=", 1)[1]), side)] = row["count"]
+    for path in paths:
+        side = os.path.basename(path)
+        day = dt.date.fromisoformat(os.path.basename(os.path.dirname(path)).split("=", 1)[1])
+        counts.setdefault((day, side), 0)
+    return counts
 
 
 def recover_silver_batches(spark: SparkSession, bronze: DataFrame, silver_root: str, parallel_batches: int = 8) -> DataFrame:
@@ -180,45 +221,34 @@ def recover_silver_batches(spark: SparkSession, bronze: DataFrame, silver_root:
 
     A batch is complete when both sides were committed (Spark's ``_SUCCESS``
     marker) and their row counts add up to the Bronze rows of the batch.
-    Incomplete batches are reloaded by the normal per-batch load, which
-    overwrites both sides.  Returns one row per Bronze batch with its state
-    before, the action taken and the counts after.
+    Markers are checked by one listing and counts by one job over all
+    committed sides.  Incomplete batches are reloaded by the normal per-batch
+    load, which overwrites both sides.  Returns one row per Bronze batch with
+    its state before, the action taken and the counts after.
     """
     inputs = {r["batch_date"]: r["count"] for r in bronze.groupBy("batch_date").count().collect()}
-
-    def inspect(day: dt.date) -> tuple[dt.date, str]:
-        folder = batch_folder(silver_root, day)
-        n_acc = _side_count(spark, os.path.join(folder, ACCEPTED))
-        n_rej = _side_count(spark, os.path.join(folder, REJECTED))
-        if n_acc is None and n_rej is None:
-            return day, "MISSING"
-        if n_acc is None:
-            return day, "MISSING_ACCEPTED"
-        if n_rej is None:
-            return day, "MISSING_REJECTED"
-        return day, "COMPLETE" if n_acc + n_rej == inputs[day] else "COUNT_MISMATCH"
-
-    with ThreadPoolExecutor(max_workers=parallel_batches) as pool:
-        states = dict(pool.map(inspect, sorted(inputs)))
-    broken = [d for d, s in states.items() if s != "COMPLETE"]
-    after: dict[dt.date, tuple] = {}
+    days = sorted(inputs)
+    before = _stored_counts(spark, silver_root, days)
+    states = {}
+    for d in days:
+        acc, rej = before.get((d, ACCEPTED)), before.get((d, REJECTED))
+        if acc is None and rej is None:
+            states[d] = "MISSING"
+        elif acc is None:
+            states[d] = "MISSING_ACCEPTED"
+        elif rej is None:
+            states[d] = "MISSING_REJECTED"
+        else:
+            states[d] = "COMPLETE" if acc + rej == inputs[d] else "COUNT_MISMATCH"
+    broken = [d for d in days if states[d] != "COMPLETE"]
     if broken:
-        reloaded = silver_batch_load(spark, bronze, silver_root, broken, parallel_batches)
-        after = {r["batch_date"]: (r["input_count"], r["accepted_count"], r["rejected_count"], r["reconciled"]) for r in reloaded.collect()}
-
-    def final(day: dt.date):
-        if day in after:
-            return after[day]
-        folder = batch_folder(silver_root, day)
-        n_acc = _side_count(spark, os.path.join(folder, ACCEPTED))
-        n_rej = _side_count(spark, os.path.join(folder, REJECTED))
-        return inputs[day], n_acc, n_rej, n_acc + n_rej == inputs[day]
-
+        silver_batch_load(spark, bronze, silver_root, broken, parallel_batches)
+    after = _stored_counts(spark, silver_root, days)
     rows = []
-    for day in sorted(inputs):
-        n_in, n_acc, n_rej, ok = final(day)
-        action = "RELOADED" if day in after else "NONE"
-        rows.append((day, states[day], action, n_in, n_acc, n_rej, ok))
+    for d in days:
+        acc, rej = after.get((d, ACCEPTED)), after.get((d, REJECTED))
+        ok = acc is not None and rej is not None and acc + rej == inputs[d]
+        rows.append((d, states[d], "RELOADED" if d in broken else "NONE", inputs[d], acc, rej, ok))
     return spark.createDataFrame(
         rows,
         "batch_date date, state_before string, action string, input_count bigint, accepted_count bigint, "

@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -178,50 +179,40 @@ class Warehouse:
         products = state_as_of(sources.products, "product_id", run_ts).drop("last_extract")
         items = state_as_of(sources.order_items, "order_item_id", run_ts).drop("last_extract")
 
-        def stage(table: str, incoming: DataFrame, spec: merge.UpsertSpec) -> None:
+        def stage(table: str, incoming: DataFrame, spec: merge.UpsertSpec) -> tuple[str, DataFrame]:
             target = current.get(table)
             if target is None:
                 target = spark.createDataFrame([], _staging_schema(incoming))
-            merged = merge.upsert(target, incoming, spec, stamp)
-            current[table] = self._write(merged, table, run_id)
-            snapshots[table] = run_id
-
-        if "stg_customers" in tables:
-            stage("stg_customers", staging.stage_customers(customers, orders), merge.STAGING_CUSTOMERS)
-        if "stg_products" in tables:
-            stage("stg_products", staging.stage_products(products), merge.STAGING_PRODUCTS)
-        if "stg_orders" in tables:
-            stage("stg_orders", staging.stage_orders(orders, customers), merge.STAGING_ORDERS)
-        if "stg_order_items" in tables:
+            return table, self._write(merge.upsert(target, incoming, spec, stamp), table, run_id)
+
+        def stage_items() -> tuple[str, DataFrame]:
             kept, set_aside = staging.split_items_by_reference(staging.stage_order_items(items), orders, products)
             self._write(set_aside, "quarantine_order_items", run_id)
-            stage("stg_order_items", kept, merge.STAGING_ORDER_ITEMS)
-
-        for table, spec, feed_of in (
-            ("dim_customer", dims.CUSTOMER, dims.customer_feed),
-            ("dim_product", dims.PRODUCT, dims.product_feed),
-        ):
-            if table not in tables:
-                continue
-            feed = feed_of(current[STAGING_TABLES[0] if table == "dim_customer" else STAGING_TABLES[1]])
+            return stage("stg_order_items", kept, merge.STAGING_ORDER_ITEMS)
+
+        def dimension(table: str) -> tuple[str, DataFrame]:
+            spec, feed_of, source = {
+                "dim_customer": (dims.CUSTOMER, dims.customer_feed, "stg_customers"),
+                "dim_product": (dims.PRODUCT, dims.product_feed, "stg_products"),
+            }[table]
+            feed = feed_of(current[source])
             dim = current.get(table)
             if dim is None:
                 dim = spark.createDataFrame([], dims.dimension_schema(spec, feed.schema))
             base = next_key_base(dim, spec.surrogate)
-            current[table] = self._write(dims.scd_load(dim, feed, spec, stamp, base, self.key_buckets), table, run_id)
-            snapshots[table] = run_id
-
-        if "dim_date" in tables:
-            calendar = current.get("dim_date")
-            if calendar is None:
-                calendar = spark.createDataFrame([], dims.DATE_SCHEMA)
-            missing = dims.missing_days(spark, calendar, calendar_start, calendar_end)
-            if "dim_date" not in current or missing.limit(1).count() > 0:
-                extended = calendar.select(*dims.DATE_SCHEMA.fieldNames()).unionByName(dims.calendar_rows(missing))
-                current["dim_date"] = self._write(extended, "dim_date", run_id)
-                snapshots["dim_date"] = run_id
-
-        if "fact_sales" in tables:
+            return table, self._write(dims.scd_load(dim, feed, spec, stamp, base, self.key_buckets), table, run_id)
+
+        def calendar() -> tuple[str, DataFrame] | None:
+            existing = current.get("dim_date")
+            if existing is None:
+                existing = spark.createDataFrame([], dims.DATE_SCHEMA)
+            missing = dims.missing_days(spark, existing, calendar_start, calendar_end)
+            if "dim_date" in current and missing.limit(1).count() == 0:
+                return None
+            extended = existing.select(*dims.DATE_SCHEMA.fieldNames()).unionByName(dims.calendar_rows(missing))
+            return "dim_date", self._write(extended, "dim_date", run_id)
+
+        def fact_sales() -> tuple[str, DataFrame]:
             facts = current.get("fact_sales")
             if facts is None:
                 facts = spark.createDataFrame([], fct.FACT_SCHEMA)
@@ -230,8 +221,27 @@ class Warehouse:
                 current["dim_date"],
             )
             base = next_key_base(facts, "sales_key")
-            current["fact_sales"] = self._write(fct.fact_sales_upsert(facts, built, base, self.key_buckets), "fact_sales", run_id)
-            snapshots["fact_sales"] = run_id
+            return "fact_sales", self._write(fct.fact_sales_upsert(facts, built, base, self.key_buckets), "fact_sales", run_id)
+
+        # Steps of one phase are independent, so their Spark jobs are submitted concurrently.
+        phases = [
+            {
+                "stg_customers": lambda: stage("stg_customers", staging.stage_customers(customers, orders), merge.STAGING_CUSTOMERS),
+                "stg_products": lambda: stage("stg_products", staging.stage_products(products), merge.STAGING_PRODUCTS),
+                "stg_orders": lambda: stage("stg_orders", staging.stage_orders(orders, customers), merge.STAGING_ORDERS),
+                "stg_order_items": stage_items,
+            },
+            {"dim_customer": lambda: dimension("dim_customer"), "dim_product": lambda: dimension("dim_product"), "dim_date": calendar},
+            {"fact_sales": fact_sales},
+        ]
+        for phase in phases:
+            steps = [step for table, step in phase.items() if table in tables]
+            with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+                for done in pool.map(lambda step: step(), steps):
+                    if done is not None:
+                        table, written = done
+                        current[table] = written
+                        snapshots[table] = run_id
 
         self._check_before_publish(current, tables)
         return snapshots

@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerforge.sources.csv_ingest import ingest_batches
+from ledgerforge.sources.paths import exists
 
 ARRIVAL_SCHEMA = T.StructType(
     [
@@ -35,10 +35,9 @@ COMMIT_SCHEMA = "batch_date date, status string, reason string, source_count big
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    if not exists(path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 class BronzeStream:
