@@ -94,6 +94,15 @@ class RunLog:
     def fail(self, run_id: int, error: str, run_ts=None, snapshots=None, counts=None, details=None) -> None:
         self.append(run_id, RUN_FAILED, run_ts=run_ts, error_message=error, snapshots=snapshots, counts=counts, details=details)
 
+    def next_run_and_published(self) -> tuple[int, dict]:
+        """The next run id and the latest successful run's snapshots, in one small job."""
+        success = F.col("status") == RUN_SUCCESS
+        row = self.events().agg(
+            F.max("run_id").alias("last"),
+            F.max_by(F.col("snapshots"), F.when(success, F.col("run_id"))).alias("snapshots"),
+        ).first()
+        return int(row["last"] or 0) + 1, dict(row["snapshots"] or {})
+
     def latest_success(self, where=None) -> dict | None:
         """The newest successful run's event as a dict (one row reaches the driver)."""
         events = self.events().where(F.col("status") == RUN_SUCCESS)

@@ -144,20 +144,22 @@ class Warehouse:
         sources.  Returns the final log event as a dict.
         """
         tables = with_dependencies(tables)
-        run_id = self.log.next_run_id()
+        run_id, previous = self.log.next_run_and_published()
         run_time = dt.datetime.combine(run_ts, dt.time())
         self.log.start(run_id, run_time)
-        previous = self.published_snapshots()
+        event = {"run_id": run_id, "run_ts": run_time}
         try:
-            snapshots = self._run_steps(sources, run_id, run_ts, calendar_start, calendar_end, tables, previous)
-            counts = self._counts(snapshots)
+            snapshots, counts = self._run_steps(sources, run_id, run_ts, calendar_start, calendar_end, tables, previous)
             self.log.succeed(run_id, run_time, snapshots=snapshots, counts=counts)
+            event.update(status=RUN_SUCCESS, error_message=None, snapshots=snapshots, counts=counts)
         except Exception as error:
             counts = self._counts(previous)
-            self.log.fail(run_id, f"{type(error).__name__}: {error}", run_time, snapshots=previous, counts=counts)
+            message = f"{type(error).__name__}: {error}"
+            self.log.fail(run_id, message, run_time, snapshots=previous, counts=counts)
+            event.update(status="Failed", error_message=message, snapshots=previous, counts=counts)
             if raise_on_failure:
                 raise WarehouseRunError(f"warehouse run {run_id} failed: {error}") from error
-        return self.log.events().where(F.col("run_id") == run_id).orderBy(F.col("event_time").desc()).first().asDict(True)
+        return event
 
     def _counts(self, snapshots: dict[str, int]) -> dict[str, int]:
         """Row counts of the given snapshots in one job (Parquet footers, no data read)."""
@@ -243,11 +245,15 @@ class Warehouse:
                         current[table] = written
                         snapshots[table] = run_id
 
-        self._check_before_publish(current, tables)
-        return snapshots
+        counts = self._check_before_publish(current, tables, snapshots)
+        return snapshots, counts
 
-    def _check_before_publish(self, current: dict[str, DataFrame], tables: list[str]) -> None:
-        """Keys, single current versions and references of the run's written tables."""
+    def _check_before_publish(self, current: dict[str, DataFrame], tables: list[str], snapshots: dict[str, int]) -> dict[str, int]:
+        """Keys, single current versions and references of the run's written tables.
+
+        All checks and the row counts of every published snapshot are computed
+        in one job; returns the counts, or raises if any check found a violation.
+        """
         keys = {
             "stg_customers": ["customer_id"], "stg_products": ["product_id"], "stg_orders": ["order_id"],
             "stg_order_items": ["order_item_id"], "dim_customer": ["customer_key"], "dim_product": ["product_key"],
@@ -266,10 +272,17 @@ class Warehouse:
             checks.append(("fact product", quality.check_foreign_key(facts, current["dim_product"], "product_key", "product_key")))
             checks.append(("fact date", quality.check_foreign_key(facts, current["dim_date"], "date_key", "date_key")))
             checks.append(("fact key", facts.groupBy("sales_key").count().where("count > 1")))
-        flagged = _union([violations.select(F.lit(name).alias("check")) for name, violations in checks])
-        failed = sorted(row["check"] for row in flagged.groupBy("check").count().collect())
+        flagged = [violations.select(F.lit("check").alias("kind"), F.lit(name).alias("name")) for name, violations in checks]
+        sizes = [
+            (current[t] if t in current else self._read(t, r)).select(F.lit("count").alias("kind"), F.lit(t).alias("name"))
+            for t, r in snapshots.items()
+        ]
+        found = _union(flagged + sizes).groupBy("kind", "name").count().collect()
+        failed = sorted(row["name"] for row in found if row["kind"] == "check")
         if failed:
             raise WarehouseRunError(f"constraint violations: {', '.join(failed)}")
+        counted = {row["name"]: row["count"] for row in found if row["kind"] == "count"}
+        return {t: counted.get(t, 0) for t in snapshots}
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

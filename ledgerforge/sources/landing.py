@@ -21,8 +21,8 @@ BOM = "﻿"
 
 
 def file_name(path: Column) -> Column:
-    """Last segment of a path."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    """Last segment of a path (a plain split, no regular expression: it runs per line)."""
+    return F.substring_index(path, "/", -1)
 
 
 def is_taken(path: Column) -> Column:
