@@ -34,8 +34,14 @@ from ledgerforge.operators import facts as fct
 from ledgerforge.operators import merge, quality, staging
 from ledgerforge.plans.runlog import RunLog
 from ledgerforge.schemas import RUN_SUCCESS
-from ledgerforge.sources.extracts import state_as_of
+from ledgerforge.sources.extracts import advance_state, state_as_of
 
+STATE_TABLES = {
+    "state_customers": ("customers", "customer_id"),
+    "state_products": ("products", "product_id"),
+    "state_orders": ("orders", "order_id"),
+    "state_order_items": ("order_items", "order_item_id"),
+}
 STAGING_TABLES = ["stg_customers", "stg_products", "stg_orders", "stg_order_items"]
 ALL_TABLES = STAGING_TABLES + ["dim_customer", "dim_product", "dim_date", "fact_sales"]
 
@@ -161,6 +167,14 @@ class Warehouse:
                 raise WarehouseRunError(f"warehouse run {run_id} failed: {error}") from error
         return event
 
+    def _state_day(self, previous: dict[str, int]) -> dt.date | None:
+        """The run date of the published source state, if any."""
+        run_id = previous.get("state_customers")
+        if run_id is None:
+            return None
+        event = self.log.events().where((F.col("run_id") == run_id) & (F.col("status") == RUN_SUCCESS)).select("run_ts").first()
+        return event["run_ts"].date() if event else None
+
     def _counts(self, snapshots: dict[str, int]) -> dict[str, int]:
         """Row counts of the given snapshots in one job (Parquet footers, no data read)."""
         if not snapshots:
@@ -176,10 +190,27 @@ class Warehouse:
         stamp = run_timestamp(run_ts)
         current: dict[str, DataFrame] = {t: self._read(t, r) for t, r in previous.items()}
 
-        customers = state_as_of(sources.customers, "customer_id", run_ts).drop("last_extract")
-        orders = state_as_of(sources.orders, "order_id", run_ts).drop("last_extract")
-        products = state_as_of(sources.products, "product_id", run_ts).drop("last_extract")
-        items = state_as_of(sources.order_items, "order_item_id", run_ts).drop("last_extract")
+        # Source state as of the run: the previous run's state advanced by the new extracts
+        # (or built from all extracts on the first run), written once and read by every step.
+        state_day = self._state_day(previous)
+
+        def source_state(table: str) -> tuple[str, DataFrame]:
+            field, key = STATE_TABLES[table]
+            extracts = getattr(sources, field)
+            if table in current and state_day is not None and state_day <= run_ts:
+                state = advance_state(current[table], extracts, key, state_day, run_ts)
+            else:
+                state = state_as_of(extracts, key, run_ts)
+            return table, self._write(state, table, run_id)
+
+        with ThreadPoolExecutor(max_workers=len(STATE_TABLES)) as pool:
+            for table, written in pool.map(source_state, list(STATE_TABLES)):
+                current[table] = written
+                snapshots[table] = run_id
+        customers = current["state_customers"].drop("last_extract")
+        orders = current["state_orders"].drop("last_extract")
+        products = current["state_products"].drop("last_extract")
+        items = current["state_order_items"].drop("last_extract")
 
         def stage(table: str, incoming: DataFrame, spec: merge.UpsertSpec) -> tuple[str, DataFrame]:
             target = current.get(table)

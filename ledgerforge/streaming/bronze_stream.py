@@ -68,18 +68,26 @@ class BronzeStream:
 
     def _process(self, arrivals: DataFrame, epoch_id: int) -> None:
         spark = arrivals.sparkSession
-        arrivals.select("file_path", "batch_date").write.mode("overwrite").parquet(
-            os.path.join(self.arrivals_path, f"epoch={epoch_id}")
+        # Batch days with an arrival in this micro-batch; only they can become complete now.
+        touched = [r["batch_date"] for r in arrivals.select("batch_date").distinct().collect()]
+        if not touched:
+            return
+        (
+            arrivals.select("file_path", "batch_date", F.col("batch_date").alias("_batch"), F.lit(epoch_id).alias("_epoch"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_batch", "_epoch").parquet(self.arrivals_path)
+        )
+        arrived = (
+            spark.read.parquet(self.arrivals_path).where(F.col("_batch").isin(*touched))
+            .select("file_path", F.lit(True).alias("_arrived")).distinct()
         )
-        arrived = _read_or_empty(spark, self.arrivals_path, "file_path string, batch_date date").select(
-            "file_path", F.lit(True).alias("_arrived")
-        ).distinct()
         status = (
-            self.expected.join(arrived, "file_path", "left")
+            self.expected.where(F.col("batch_date").isin(*touched))
+            .join(arrived, "file_path", "left")
             .groupBy("batch_date")
             .agg(F.count_if(F.col("_arrived").isNull()).alias("missing"))
         )
-        done = self.commits().select("batch_date")
+        done = self.commits().where(F.col("batch_date").isin(*touched)).select("batch_date")
         ready = [r["batch_date"] for r in status.where("missing = 0").join(done, "batch_date", "left_anti").collect()]
         if not ready:
             return

@@ -47,15 +47,21 @@ class SilverStream:
 
     def _process(self, rows: DataFrame, epoch_id: int) -> None:
         spark = rows.sparkSession
+        # Batches present in this micro-batch (one row per batch day reaches the driver).
+        touched = [r["batch_date"] for r in rows.select("batch_date").distinct().collect()]
+        if not touched:
+            return
         inbox_path = os.path.join(self.state_root, "inbox")
-        rows.write.mode("overwrite").parquet(os.path.join(inbox_path, f"epoch={epoch_id}"))
-        inbox = _read_or_empty(spark, inbox_path, BRONZE_SCHEMA)
+        (
+            rows.withColumn("_batch", F.col("batch_date")).withColumn("_epoch", F.lit(epoch_id))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_batch", "_epoch").parquet(inbox_path)
+        )
+        inbox = spark.read.parquet(inbox_path).where(F.col("_batch").isin(*touched)).select(*BRONZE_SCHEMA.fieldNames())
         present = inbox.groupBy("batch_date").agg(F.count(F.lit(1)).alias("_present"))
         complete = present.join(self.expected, "batch_date").where(F.col("_present") == F.col("_expected"))
-        ready = [
-            r["batch_date"]
-            for r in complete.join(self.validated().select("batch_date"), "batch_date", "left_anti").collect()
-        ]
+        done_before = self.validated().where(F.col("batch_date").isin(*touched)).select("batch_date")
+        ready = [r["batch_date"] for r in complete.join(done_before, "batch_date", "left_anti").collect()]
         if not ready:
             return
         silver = tx.silver_transform(inbox.where(F.col("batch_date").isin(*ready))).withColumn(

@@ -44,3 +44,15 @@ def test_quality_checks(spark):
     assert [(r.row_id, r.length) for r in quality.check_max_length(text, "id", {"name": 100}).collect()] == [(1, 101)]
     dup = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "d")], "k long, v string")
     assert sorted((r.k, r.n_rows, r.n_distinct) for r in quality.check_unique_key(dup, ["k"]).collect()) == [(1, 2, 1), (2, 2, 2)]
+
+
+def test_advancing_state_equals_state_from_all_extracts(spark):
+    from ledgerforge.sources.extracts import advance_state, state_as_of
+
+    d1, d2, d3 = dt.date(2025, 1, 1), dt.date(2025, 7, 1), dt.date(2026, 1, 1)
+    rows = [(1, "a", d1), (2, "b", d1), (1, "a2", d2), (3, "c", d2), (3, "c", d2), (2, "b3", d3), (4, "d", d3)]
+    extracts = spark.createDataFrame(rows, "id long, v string, extract_date date")
+    full = state_as_of(extracts, "id", d3)
+    advanced = advance_state(advance_state(state_as_of(extracts, "id", d1), extracts, "id", d1, d2), extracts, "id", d2, d3)
+    assert sorted(map(tuple, advanced.select(*full.columns).collect())) == sorted(map(tuple, full.collect()))
+    assert sorted(tuple(r) for r in full.collect()) == [(1, "a2", d2), (2, "b3", d3), (3, "c", d2), (4, "d", d3)]
