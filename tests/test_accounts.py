@@ -1,4 +1,4 @@
-"""Account analytics on the reference's fixture rows and Gold reports against brute force (made-up ids)."""
+"""Account analytics on small ledgers and Gold reports against brute force (made-up ids)."""
 
 import datetime as dt
 from collections import defaultdict

@@ -1,4 +1,4 @@
-"""Warehouse runs on the reference's seed rows and two-load scenarios (names and emails made up)."""
+"""Warehouse runs on a small seed of customers, products and orders, and two-load scenarios (names and emails made up)."""
 
 import datetime as dt
 from decimal import Decimal
