@@ -123,10 +123,20 @@ FROM bronze GROUP BY batch_date, trim(transaction_id, ' ') HAVING COUNT(*) > 1
 
 # Warehouse sources -----------------------------------------------------------------------
 
+_SOURCE_COLUMNS = {
+    "src_customers": ["first_name", "last_name", "email", "created_date"],
+    "src_products": ["product_name", "category", "price", "creation_date"],
+    "src_orders": ["customer_id", "order_date", "order_status"],
+    "src_order_items": ["order_id", "product_id", "quantity", "unit_price"],
+}
+
+
 def _state(table: str, key: str, as_of: str = "(SELECT MAX(extract_date) FROM {t})") -> str:
+    """Per id, the row of its latest extract on or before the bound (ties: largest values)."""
     bound = as_of.format(t=table)
+    order = ", ".join(["extract_date DESC"] + [f"{c} DESC NULLS LAST" for c in _SOURCE_COLUMNS[table]])
     return (
-        f"(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY extract_date DESC) AS rn "
+        f"(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rn "
         f"FROM {table} WHERE extract_date <= {bound}) WHERE rn = 1)"
     )
 
@@ -253,7 +263,7 @@ SELECT customer_id, MIN(order_date) AS first_order, COUNT(*) AS n_orders FROM o
 
 LATE_ARRIVING_ORDERS = """
 WITH per_order AS (
-  SELECT order_id, arg_min(order_date, extract_date) AS order_date, MIN(extract_date) AS first_extract, COUNT(*) AS n_rows
+  SELECT order_id, arg_min(order_date, (extract_date, order_date)) AS order_date, MIN(extract_date) AS first_extract, COUNT(*) AS n_rows
   FROM src_orders GROUP BY order_id),
 dates AS (SELECT DISTINCT extract_date FROM src_orders),
 due AS (

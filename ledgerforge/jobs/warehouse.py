@@ -135,7 +135,7 @@ def late_arriving_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = read_table(spark, tables_dir, "src_orders")
     dates = extract_dates(orders)
     per_order = orders.groupBy("order_id").agg(
-        F.min_by("order_date", "extract_date").alias("order_date"),
+        F.min_by("order_date", F.struct("extract_date", "order_date")).alias("order_date"),
         F.min("extract_date").alias("first_extract"),
         F.count(F.lit(1)).alias("n_rows"),
     )

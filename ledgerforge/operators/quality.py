@@ -81,3 +81,14 @@ def check_version_overlap(dim: DataFrame, key: str, surrogate: str) -> DataFrame
         F.col("_to_a").isNull() | (F.col("from_b") < F.col("_to_a"))
     )
     return b.join(a, (F.col(key) == F.col("_k")) & ordered & intersects, "inner").select(key, "from_a", "from_b")
+
+
+def with_defaults(df: DataFrame, defaults: Mapping[str, F.Column]) -> DataFrame:
+    """Add each defaulted column that the frame does not carry; an explicit NULL is kept.
+
+    The column defaults a table declares (load timestamps, a current flag of
+    true, a 'Running' status) apply to omitted columns only, as on an insert
+    that leaves them out.
+    """
+    missing = {name: value for name, value in defaults.items() if name not in df.columns}
+    return df.withColumns(missing) if missing else df

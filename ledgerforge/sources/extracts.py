@@ -23,6 +23,16 @@ def extract_dates(*tables: DataFrame) -> list[dt.date]:
     return sorted(d for d in dates if d is not None)
 
 
+def _latest_first(extract_column: str, columns: Sequence[str]) -> F.Column:
+    """Ordering for picking a key's row: latest extract, then the row's values.
+
+    Within an extract an id is expected once (or as exact copies); if a feed
+    ever repeats an id with different values, the pick still depends on the
+    data alone, so reruns agree.
+    """
+    return F.struct(F.col(extract_column), *[F.col(c) for c in columns])
+
+
 def state_as_of(
     extracts: DataFrame, key: str, as_of: dt.date, columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -36,7 +46,12 @@ def state_as_of(
     picked = (
         extracts.where(F.col("extract_date") <= F.lit(as_of))
         .groupBy(key)
-        .agg(F.max_by(F.struct(*columns, F.col("extract_date").alias("last_extract")), F.col("extract_date")).alias("_r"))
+        .agg(
+            F.max_by(
+                F.struct(*columns, F.col("extract_date").alias("last_extract")),
+                _latest_first("extract_date", columns),
+            ).alias("_r")
+        )
     )
     return picked.select(key, *[F.col(f"_r.{c}").alias(c) for c in columns], F.col("_r.last_extract").alias("last_extract"))
 
@@ -56,5 +71,7 @@ def advance_state(
         key, *columns, F.col("extract_date").alias("last_extract")
     )
     rows = previous.select(key, *columns, "last_extract").unionByName(delta)
-    picked = rows.groupBy(key).agg(F.max_by(F.struct(*columns, "last_extract"), F.col("last_extract")).alias("_r"))
+    picked = rows.groupBy(key).agg(
+        F.max_by(F.struct(*columns, "last_extract"), _latest_first("last_extract", columns)).alias("_r")
+    )
     return picked.select(key, *[F.col(f"_r.{c}").alias(c) for c in columns], F.col("_r.last_extract").alias("last_extract"))

@@ -56,3 +56,9 @@ def test_advancing_state_equals_state_from_all_extracts(spark):
     advanced = advance_state(advance_state(state_as_of(extracts, "id", d1), extracts, "id", d1, d2), extracts, "id", d2, d3)
     assert sorted(map(tuple, advanced.select(*full.columns).collect())) == sorted(map(tuple, full.collect()))
     assert sorted(tuple(r) for r in full.collect()) == [(1, "a2", d2), (2, "b3", d3), (3, "c", d2), (4, "d", d3)]
+
+
+def test_defaults_fill_only_absent_columns(spark):
+    df = spark.createDataFrame([(1, None)], "run_id long, status string")
+    out = quality.with_defaults(df, {"status": F.lit("Running"), "is_current": F.lit(True)}).first()
+    assert (out.status, out.is_current) == (None, True)
