@@ -55,3 +55,7 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_top_accounts(bronze_rows(spark, tables_dir))
+
+
+def file_rejection_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gold.file_rejection_rates(silver(spark, tables_dir))

@@ -24,6 +24,7 @@ from ledgerforge.plans.warehouse import (
     Warehouse,
     WarehouseSources,
     run_log_table,
+    staging_changes,
 )
 from ledgerforge.schemas import SOURCE_LENGTH_LIMITS, SOURCE_TABLES
 from ledgerforge.session import work_root
@@ -202,6 +203,12 @@ def upsert_staging_order_items(spark: SparkSession, tables_dir: str) -> DataFram
     return replay(spark, tables_dir, ["stg_order_items"]).published("stg_order_items")
 
 
+def staging_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys inserted, updated and kept per run and staging table across the replayed runs."""
+    warehouse = replay(spark, tables_dir, ["stg_customers", "stg_products", "stg_orders", "stg_order_items"])
+    return staging_changes(warehouse)
+
+
 def staging_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = replay(spark, tables_dir, ["stg_customers", "stg_products", "stg_orders", "stg_order_items"])
     parts = []

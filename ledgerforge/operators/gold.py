@@ -201,3 +201,32 @@ def sign_by_type_check(silver: DataFrame) -> DataFrame:
         )
         .where(F.col("issue").isNotNull())
     )
+
+
+def file_rejection_rates(silver: DataFrame) -> DataFrame:
+    """Per delivered file: rows, rejected rows, rejection rate and the most frequent reason.
+
+    Points operations at a bad delivery rather than a bad account; the same
+    single aggregation as the per-account exception report.
+    """
+    rejected = ~F.col("is_valid_record").eqNullSafe(True)
+    code_counts = [
+        F.count_if(F.array_contains("rejection_reasons", code)).alias(f"_n{i}") for i, code in enumerate(REJECTION_CODES)
+    ]
+    per_file = silver.groupBy("batch_date", "source_file").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(rejected).alias("n_rejected"), *code_counts
+    )
+    ranked = F.array(
+        *[
+            F.struct(F.col(f"_n{i}").alias("n"), F.lit(-i).alias("rank"), F.lit(code).alias("code"))
+            for i, code in enumerate(REJECTION_CODES)
+        ]
+    )
+    return per_file.select(
+        "batch_date",
+        "source_file",
+        "n_rows",
+        "n_rejected",
+        (F.col("n_rejected") / F.col("n_rows")).cast("double").alias("rejection_rate"),
+        F.when(F.col("n_rejected") > 0, F.array_max(ranked)["code"]).alias("top_reason"),
+    )

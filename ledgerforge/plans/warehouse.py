@@ -323,6 +323,51 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return result
 
 
+def staging_changes(warehouse: Warehouse) -> DataFrame:
+    """Per successful run and staging table: keys inserted, keys updated and keys kept.
+
+    Each run's staging snapshot is compared with the previous successful
+    run's: a key absent before was inserted; a key present before whose
+    staged_date is this run's time was updated; the rest were kept.
+    """
+    spark = warehouse.spark
+    events = (
+        warehouse.run_log().where(F.col("status") == RUN_SUCCESS).select("run_id", "run_ts", "snapshots")
+        .orderBy("run_id").collect()
+    )
+    keys = {"stg_customers": "customer_id", "stg_products": "product_id", "stg_orders": "order_id", "stg_order_items": "order_item_id"}
+    parts = []
+    previous: dict[str, int] = {}
+    for event in events:
+        for table, key in keys.items():
+            run_id = event["snapshots"].get(table)
+            if run_id is None:
+                continue
+            now = warehouse._read(table, run_id).select(key, "staged_date")
+            if table in previous:
+                before = warehouse._read(table, previous[table]).select(F.col(key).alias("_k"), F.lit(True).alias("_seen"))
+                now = now.join(before, F.col(key) == F.col("_k"), "left")
+            else:
+                now = now.withColumn("_seen", F.lit(None).cast("boolean"))
+            stamp = F.lit(event["run_ts"]).cast("timestamp_ntz")
+            parts.append(
+                now.agg(
+                    F.count_if(F.col("_seen").isNull()).alias("n_inserted"),
+                    F.count_if(F.col("_seen").isNotNull() & (F.col("staged_date") == stamp)).alias("n_updated"),
+                    F.count_if(F.col("_seen").isNotNull() & (F.col("staged_date") != stamp)).alias("n_kept"),
+                ).select(
+                    F.lit(event["run_id"]).cast("bigint").alias("run_id"), stamp.alias("run_ts"),
+                    F.lit(table).alias("table_name"), "n_inserted", "n_updated", "n_kept",
+                )
+            )
+        previous = dict(event["snapshots"])
+    if not parts:
+        return spark.createDataFrame(
+            [], "run_id bigint, run_ts timestamp_ntz, table_name string, n_inserted bigint, n_updated bigint, n_kept bigint"
+        )
+    return _union(parts)
+
+
 def run_status_row(event: dict) -> dict:
     counts = event.get("counts") or {}
     return {

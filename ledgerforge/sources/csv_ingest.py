@@ -19,9 +19,9 @@ small Arrow-batched reader in the same job and unioned with the rest.
 
 from __future__ import annotations
 
+import codecs
 import csv
 import datetime as dt
-import io
 import os
 import sys
 from collections.abc import Iterable, Iterator, Sequence
@@ -111,27 +111,45 @@ PARSED_SCHEMA = T.StructType(
 )
 
 
+def _text_lines(stream, chunk_bytes: int = 1 << 22) -> Iterator[str]:
+    """Lines of a UTF-8 byte stream, endings kept, read in bounded chunks."""
+    decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
+    pending = ""
+    while True:
+        data = stream.read(chunk_bytes)
+        if not data:
+            break
+        pending += decoder.decode(data)
+        lines = pending.split("\n")
+        pending = lines.pop()
+        for line in lines:
+            yield line + "\n"
+    pending += decoder.decode(b"", final=True)
+    if pending:
+        yield pending
+
+
 def _parse_csv_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Parse whole files as Spark's CSV reader does: header skipped, empty field NULL,
-    short rows padded, extra fields dropped, blank lines skipped."""
+    """Parse files as Spark's CSV reader does: header skipped, empty field NULL, short rows
+    padded, extra fields dropped, blank lines skipped.  Files are streamed in chunks and
+    emitted in bounded batches, so file size does not bound memory."""
     width = len(RAW_FIELDS)
     for batch in batches:
         for path in batch["file_path"]:
             filesystem, local = _filesystem(path)
             with filesystem.open_input_stream(local) as stream:
-                text = io.TextIOWrapper(io.BytesIO(stream.read()), encoding="utf-8", newline="")
-            rows: list[list] = []
-            for i, record in enumerate(csv.reader(text)):
-                if i == 0 or not record:
-                    continue
-                values = [v if v != "" else None for v in record[:width]]
-                values += [None] * (width - len(values))
-                rows.append(values + [path])
-                if len(rows) >= 10000:
+                rows: list[list] = []
+                for i, record in enumerate(csv.reader(_text_lines(stream))):
+                    if i == 0 or not record:
+                        continue
+                    values = [v if v != "" else None for v in record[:width]]
+                    values += [None] * (width - len(values))
+                    rows.append(values + [path])
+                    if len(rows) >= 10000:
+                        yield pd.DataFrame(rows, columns=PARSED_SCHEMA.fieldNames())
+                        rows = []
+                if rows:
                     yield pd.DataFrame(rows, columns=PARSED_SCHEMA.fieldNames())
-                    rows = []
-            if rows:
-                yield pd.DataFrame(rows, columns=PARSED_SCHEMA.fieldNames())
 
 
 def read_transaction_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

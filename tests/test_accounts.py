@@ -142,3 +142,14 @@ def test_sketches_meet_their_bounds(spark):
     amounts = spark.createDataFrame([(dt.date(2026, 1, 1), Decimal(i)) for i in range(1, 1001)], "batch_date date, amount decimal(18,2)")
     q = sketches.approx_amount_quantiles(amounts).first()
     assert abs(q.p50 - 500) <= 10 and abs(q.p90 - 900) <= 10 and abs(q.p99 - 990) <= 10 and q.n_accepted == 1000
+
+
+def test_file_rejection_rates(spark):
+    d = dt.date(2026, 1, 6)
+    rows = [
+        ("f1", d, True, []), ("f1", d, False, ["INVALID_DATE", "INVALID_AMOUNT"]), ("f1", d, False, ["INVALID_AMOUNT"]),
+        ("f2", d, True, []),
+    ]
+    silver = spark.createDataFrame(rows, "source_file string, batch_date date, is_valid_record boolean, rejection_reasons array<string>")
+    got = {r.source_file: (r.n_rows, r.n_rejected, r.top_reason) for r in gold.file_rejection_rates(silver).collect()}
+    assert got == {"f1": (3, 2, "INVALID_AMOUNT"), "f2": (1, 0, None)}

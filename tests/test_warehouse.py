@@ -194,3 +194,14 @@ def test_failed_run_publishes_nothing_and_is_logged(spark, scratch):
     assert states == {1: ("Success", False), 2: ("Failed", True)}
     rerun(spark, wh, customers=changed)
     assert wh.published("dim_customer").where("customer_id = 1004").count() == 2
+
+
+def test_staging_changes_per_run(spark, scratch):
+    from ledgerforge.plans.warehouse import staging_changes
+
+    wh = first_load(spark, scratch)
+    rerun(spark, wh, customers=[(1004, None, "Day", "new@example.com", ts("2019-11-18 00:00:00"))])
+    got = {(r.run_id, r.table_name): (r.n_inserted, r.n_updated, r.n_kept) for r in staging_changes(wh).collect()}
+    assert got[(1, "stg_customers")] == (5, 0, 0)
+    assert got[(2, "stg_customers")] == (0, 1, 4)
+    assert got[(2, "stg_order_items")] == (0, 0, 13)
