@@ -6,7 +6,7 @@ is one pass with map-side combining and constant-size state per group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerforge.schemas import AMOUNT_TYPE
@@ -35,37 +35,29 @@ def approx_amount_quantiles(
 
 
 def approx_top_accounts(bronze: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Accounts carrying at least ``min_share`` of all rows (NULL accounts ignored).
+    """Accounts carrying at least ``min_share`` of all rows (NULL accounts are never reported).
 
     A frequent-items sketch with half the support finds a bounded candidate
-    set (at most a few hundred ids) in one distributed pass; the candidates'
-    counts are then taken exactly with an IN filter, and N comes from the same
-    pass.  Nothing grows with the number of accounts.
+    set (at most a few hundred ids) in one distributed pass.  A second pass
+    counts rows per candidate and all rows together, grouping by the
+    candidate id or NULL for every other row, so at most one group more than
+    there are candidates exists and nothing grows with the number of accounts.
     """
     accounts = bronze.select("account_id")
-    candidates_row = accounts.where(F.col("account_id").isNotNull()).stat.freqItems(
-        ["account_id"], support=min_share / 2
-    ).first()
-    candidates = [c for c in (candidates_row[0] if candidates_row else []) if c is not None]
-    total = F.count(F.lit(1))
-    counts = accounts.agg(
-        total.alias("n_all"),
-        *[F.count_if(F.col("account_id") == c).alias(f"c{i}") for i, c in enumerate(candidates)],
-    )
+    sketch = accounts.where(F.col("account_id").isNotNull()).stat.freqItems(["account_id"], support=min_share / 2).first()
+    candidates = sorted(c for c in (sketch[0] if sketch else []) if c is not None)
     if not candidates:
-        return counts.select(
-            F.lit(None).cast("string").alias("account_id"),
-            F.lit(None).cast("double").alias("n_rows_est"),
-            F.lit(None).cast("double").alias("share_est"),
-        ).where(F.lit(False))
-    stacked = counts.select(
-        "n_all",
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("account_id"), F.col(f"c{i}").alias("n")) for i, c in enumerate(candidates)])
-        ).alias("_c"),
+        return bronze.sparkSession.createDataFrame([], "account_id string, n_rows_est double, share_est double")
+    candidate = F.when(F.col("account_id").isin(*candidates), F.col("account_id"))
+    counts = accounts.groupBy(candidate.alias("account_id")).agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy())
+    return (
+        counts.withColumn("_total", total)
+        .where(F.col("account_id").isNotNull())
+        .select(
+            "account_id",
+            F.col("n").cast("double").alias("n_rows_est"),
+            (F.col("n") / F.col("_total")).cast("double").alias("share_est"),
+        )
+        .where(F.col("share_est") >= min_share)
     )
-    return stacked.select(
-        F.col("_c.account_id").alias("account_id"),
-        F.col("_c.n").cast("double").alias("n_rows_est"),
-        (F.col("_c.n") / F.col("n_all")).cast("double").alias("share_est"),
-    ).where(F.col("share_est") >= min_share)

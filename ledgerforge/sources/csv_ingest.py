@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 
 from ledgerforge.schemas import RAW_FIELDS, RAW_TRANSACTION_SCHEMA
 from ledgerforge.sources.landing import header_verdict_columns
+from ledgerforge.sources.paths import filesystem, local_path
 
 # Functions of this module run inside tasks; ship them by value so executors
 # need no installed copy of the package.
@@ -44,31 +45,15 @@ PARTITION_COLUMN = "BatchDate"
 MAX_HEADER_BYTES = 1 << 20
 
 
-def _local_path(path: str) -> str:
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
-def _filesystem(path: str):
-    from pyarrow import fs
-
-    if "://" in path and not path.startswith("file:"):
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), _local_path(path)
-
-
 def list_taken_files(batch_dir: str) -> list[str]:
     """Files below a batch folder, recursively, whose name ends exactly in '.csv'."""
     from pyarrow import fs
 
-    filesystem, root = _filesystem(batch_dir)
-    info = filesystem.get_file_info(root)
+    fsys, root = filesystem(batch_dir)
+    info = fsys.get_file_info(root)
     if info.type != fs.FileType.Directory:
         return [batch_dir] if info.type == fs.FileType.File else []
-    found = filesystem.get_file_info(fs.FileSelector(root, recursive=True))
+    found = fsys.get_file_info(fs.FileSelector(root, recursive=True))
     taken = [f.path for f in found if f.type == fs.FileType.File and f.base_name.endswith(".csv")]
     return sorted(taken)
 
@@ -86,8 +71,8 @@ def _read_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         headers = []
         for path in batch["file_path"]:
-            filesystem, local = _filesystem(path)
-            with filesystem.open_input_stream(local) as stream:
+            fsys, local = filesystem(path)
+            with fsys.open_input_stream(local) as stream:
                 data = stream.read(MAX_HEADER_BYTES)
             if not data:
                 headers.append(None)
@@ -136,8 +121,8 @@ def _parse_csv_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     width = len(RAW_FIELDS)
     for batch in batches:
         for path in batch["file_path"]:
-            filesystem, local = _filesystem(path)
-            with filesystem.open_input_stream(local) as stream:
+            fsys, local = filesystem(path)
+            with fsys.open_input_stream(local) as stream:
                 rows: list[list] = []
                 for i, record in enumerate(csv.reader(_text_lines(stream))):
                     if i == 0 or not record:
@@ -249,7 +234,7 @@ def ingest_batches(
     rows = rows.join(F.broadcast(file_batch), F.col("_path") == F.col("_file"), "inner")
     source_file = F.col("_path")
     if path_prefix:
-        prefix = _local_path(path_prefix).rstrip("/")
+        prefix = local_path(path_prefix).rstrip("/")
         source_file = F.when(source_file.startswith(prefix), F.substring(source_file, len(prefix) + 1, 1 << 30)).otherwise(source_file)
     bronze = rows.select(
         *RAW_FIELDS,
@@ -264,7 +249,8 @@ def ingest_batches(
         observation, *[F.count_if(F.col("batch_date") == F.lit(d)).alias(d.isoformat()) for d in days]
     )
     (
-        observed.write.mode("overwrite")
+        observed.hint("rebalance", PARTITION_COLUMN)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)
         .parquet(bronze_root)

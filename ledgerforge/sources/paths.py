@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
+
+# Used inside tasks as well; ship by value so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def local_path(path: str) -> str:
     if path.startswith("file:"):

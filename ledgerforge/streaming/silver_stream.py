@@ -70,7 +70,7 @@ class SilverStream:
         accepted, rejected = tx.split_accepted_rejected(silver)
         for side, df in (("accepted", accepted), ("rejected", rejected)):
             (
-                df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                df.hint("rebalance", "BatchDate").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("BatchDate").parquet(self.side_path(side))
             )
         written = {}
