@@ -245,17 +245,22 @@ def ingest_batches(
     )
     days = sorted(loadable)
     observation = Observation("bronze_ingest")
-    observed = bronze.observe(
+    observed = bronze.hint("rebalance", PARTITION_COLUMN).observe(
         observation, *[F.count_if(F.col("batch_date") == F.lit(d)).alias(d.isoformat()) for d in days]
     )
     (
-        observed.hint("rebalance", PARTITION_COLUMN)
-        .write.mode("overwrite")
+        observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)
         .parquet(bronze_root)
     )
-    source_counts = {d: int(observation.get[d.isoformat()]) for d in days}
+    try:
+        metrics = observation.get
+        source_counts = {d: int(metrics[d.isoformat()]) for d in days}
+    except Exception:
+        # An empty input can be planned away with its metrics; count the source instead.
+        counted = {r["batch_date"]: r["count"] for r in rows.groupBy("batch_date").count().collect()}
+        source_counts = {d: int(counted.get(d, 0)) for d in days}
     empty = [d for d in days if source_counts[d] == 0]
     for d in empty:
         spark.createDataFrame([], bronze.drop(PARTITION_COLUMN).schema).write.mode("overwrite").parquet(
