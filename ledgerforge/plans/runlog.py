@@ -94,14 +94,18 @@ class RunLog:
     def fail(self, run_id: int, error: str, run_ts=None, snapshots=None, counts=None, details=None) -> None:
         self.append(run_id, RUN_FAILED, run_ts=run_ts, error_message=error, snapshots=snapshots, counts=counts, details=details)
 
-    def next_run_and_published(self) -> tuple[int, dict]:
-        """The next run id and the latest successful run's snapshots, in one small job."""
+    def next_run_and_published(self) -> tuple[int, dict | None]:
+        """The next run id and the latest successful run's event (or None), in one small job."""
         success = F.col("status") == RUN_SUCCESS
+        latest = F.when(success, F.col("run_id"))
         row = self.events().agg(
             F.max("run_id").alias("last"),
-            F.max_by(F.col("snapshots"), F.when(success, F.col("run_id"))).alias("snapshots"),
+            F.max_by(F.struct("run_id", "run_ts", "snapshots", "counts"), latest).alias("published"),
         ).first()
-        return int(row["last"] or 0) + 1, dict(row["snapshots"] or {})
+        published = row["published"].asDict(recursive=True) if row["published"] is not None else None
+        if published is not None and published["run_id"] is None:
+            published = None
+        return int(row["last"] or 0) + 1, published
 
     def latest_success(self, where=None) -> dict | None:
         """The newest successful run's event as a dict (one row reaches the driver)."""

@@ -59,6 +59,9 @@ DEPENDENCIES = {
 
 DEFAULT_CALENDAR = (dt.date(2024, 1, 1), dt.date(2026, 12, 31))
 
+# Surrogate key column of each table that assigns them.
+SURROGATE_KEYS = {"dim_customer": "customer_key", "dim_product": "product_key", "fact_sales": "sales_key"}
+
 
 class WarehouseRunError(RuntimeError):
     """A warehouse run failed; nothing of it was published."""
@@ -150,7 +153,9 @@ class Warehouse:
         sources.  Returns the final log event as a dict.
         """
         tables = with_dependencies(tables)
-        run_id, previous = self.log.next_run_and_published()
+        run_id, published = self.log.next_run_and_published()
+        previous = dict(published["snapshots"]) if published else {}
+        self._published_event = published
         run_time = dt.datetime.combine(run_ts, dt.time())
         self.log.start(run_id, run_time)
         event = {"run_id": run_id, "run_ts": run_time}
@@ -168,12 +173,20 @@ class Warehouse:
         return event
 
     def _state_day(self, previous: dict[str, int]) -> dt.date | None:
-        """The run date of the published source state, if any."""
-        run_id = previous.get("state_customers")
-        if run_id is None:
+        """The run date of the published source state: every run writes it, so it is the
+        published run's date."""
+        event = getattr(self, "_published_event", None)
+        if event is None or previous.get("state_customers") != event["run_id"]:
             return None
-        event = self.log.events().where((F.col("run_id") == run_id) & (F.col("status") == RUN_SUCCESS)).select("run_ts").first()
-        return event["run_ts"].date() if event else None
+        return event["run_ts"].date()
+
+    def _key_base(self, table: str, column: str, current_table: DataFrame | None) -> int:
+        """Largest surrogate key of a table: recorded by the published run, else computed."""
+        event = getattr(self, "_published_event", None)
+        recorded = (event or {}).get("counts", {}).get(f"max_key:{table}")
+        if recorded is not None:
+            return int(recorded)
+        return next_key_base(current_table, column)
 
     def _counts(self, snapshots: dict[str, int]) -> dict[str, int]:
         """Row counts of the given snapshots in one job (Parquet footers, no data read)."""
@@ -232,7 +245,7 @@ class Warehouse:
             dim = current.get(table)
             if dim is None:
                 dim = spark.createDataFrame([], dims.dimension_schema(spec, feed.schema))
-            base = next_key_base(dim, spec.surrogate)
+            base = self._key_base(table, spec.surrogate, current.get(table))
             return table, self._write(dims.scd_load(dim, feed, spec, stamp, base, self.key_buckets), table, run_id)
 
         def calendar() -> tuple[str, DataFrame] | None:
@@ -253,7 +266,7 @@ class Warehouse:
                 current["stg_order_items"], current["stg_orders"], current["dim_customer"], current["dim_product"],
                 current["dim_date"],
             )
-            base = next_key_base(facts, "sales_key")
+            base = self._key_base("fact_sales", "sales_key", current.get("fact_sales"))
             return "fact_sales", self._write(fct.fact_sales_upsert(facts, built, base, self.key_buckets), "fact_sales", run_id)
 
         # Steps of one phase are independent, so their Spark jobs are submitted concurrently.
@@ -303,17 +316,32 @@ class Warehouse:
             checks.append(("fact product", quality.check_foreign_key(facts, current["dim_product"], "product_key", "product_key")))
             checks.append(("fact date", quality.check_foreign_key(facts, current["dim_date"], "date_key", "date_key")))
             checks.append(("fact key", facts.groupBy("sales_key").count().where("count > 1")))
-        flagged = [violations.select(F.lit("check").alias("kind"), F.lit(name).alias("name")) for name, violations in checks]
+        one = F.lit(1).cast("bigint")
+        flagged = [violations.select(F.lit("check").alias("kind"), F.lit(name).alias("name"), one.alias("v")) for name, violations in checks]
         sizes = [
-            (current[t] if t in current else self._read(t, r)).select(F.lit("count").alias("kind"), F.lit(t).alias("name"))
+            (current[t] if t in current else self._read(t, r)).select(F.lit("count").alias("kind"), F.lit(t).alias("name"), one.alias("v"))
             for t, r in snapshots.items()
         ]
-        found = _union(flagged + sizes).groupBy("kind", "name").count().collect()
+        maxima = [
+            current[t].agg(F.lit("max_key").alias("kind"), F.lit(t).alias("name"), F.max(column).cast("bigint").alias("v"))
+            for t, column in SURROGATE_KEYS.items()
+            if t in current
+        ]
+        found = (
+            _union(flagged + sizes + maxima)
+            .groupBy("kind", "name")
+            .agg(F.when(F.first("kind") == "max_key", F.max("v")).otherwise(F.count(F.lit(1))).alias("v"))
+            .collect()
+        )
         failed = sorted(row["name"] for row in found if row["kind"] == "check")
         if failed:
             raise WarehouseRunError(f"constraint violations: {', '.join(failed)}")
-        counted = {row["name"]: row["count"] for row in found if row["kind"] == "count"}
-        return {t: counted.get(t, 0) for t in snapshots}
+        counted = {row["name"]: row["v"] for row in found if row["kind"] == "count"}
+        result = {t: counted.get(t, 0) for t in snapshots}
+        for row in found:
+            if row["kind"] == "max_key":
+                result[f"max_key:{row['name']}"] = row["v"] if row["v"] is not None else 0
+        return result
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
