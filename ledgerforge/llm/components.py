@@ -14,7 +14,8 @@ def connected_components(edges: DataFrame, name: str = "components") -> DataFram
     ``edges`` holds pairs ``a``, ``b``; pairs with a NULL and loops don't count.
     Each round links every node to the smallest of its neighbours, first upward
     and then downward, until only stars around the smallest nodes are left.
-    Neighbours are never gathered: minima are taken before the shuffle.
+    Neighbours are never gathered: minima are taken before the shuffle, and
+    written, so that adaptive execution can split the join at a node with many.
     """
     up = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     up = written(up.filter("a != b").distinct(), name)
@@ -27,9 +28,11 @@ def connected_components(edges: DataFrame, name: str = "components") -> DataFram
             )
         seen = state
         both = up.union(up.select("b", "a"))
-        smallest = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+        smallest = written(
+            both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least")), name
+        )
         large = both.join(smallest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        large = large.filter("a != b").distinct()
-        smallest = large.groupBy("a").agg(F.min("b").alias("least"))
+        large = written(large.filter("a != b").distinct(), name)
+        smallest = written(large.groupBy("a").agg(F.min("b").alias("least")), name)
         small = large.join(smallest, "a").filter("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         up = written(small.union(smallest).distinct(), name)

@@ -75,6 +75,7 @@ def exact_duplicates(
     texts = whole.unionByName(parts.drop("at"))
     identity = ["bytes", "bucket", "place"]
     groups = texts.groupBy(identity).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = written(groups, "equal-texts")  # adaptive execution can then split the join where a group is large
     return texts.join(groups, identity).select(
         "doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"), "text_sha256"
     )

@@ -209,7 +209,8 @@ def simhash_groups(
     groups = prints.join(links, prints["print"] == links["node"], "left").select(
         "print", "first_id", F.coalesce("component", "print").alias("component")
     )
-    first = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    groups = written(groups, "print-groups")
+    first = written(groups.groupBy("component").agg(F.min("first_id").alias("component_id")), "first-ids")
     named = groups.join(first, "component").select("print", "component_id")
     return found.join(named, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"

@@ -61,7 +61,8 @@ def repeated_words(
 
     content = keyed.select("__row", text_or_empty(keyed, text).cast("binary"))
     anchors = written(content.mapInArrow(anchored, "anchor long, row long, at int"), "anchors")
-    shared = anchors.groupBy("anchor").count().filter("count > 1").select("anchor")
+    # Read back from a table, so that adaptive execution can split the join where an anchor is very common.
+    shared = written(anchors.groupBy("anchor").count().filter("count > 1").select("anchor"), "shared-anchors")
     open_places = anchors.join(shared, "anchor").groupBy(F.col("row").alias("__open")).agg(F.collect_set("at").alias("__places"))
     open_places = written(open_places, "open-suffixes")
 
