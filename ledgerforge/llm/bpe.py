@@ -184,7 +184,7 @@ def bpe_decode(df: DataFrame, ranks_file: str, ids: str = "token_ids", decoded:
         token = _tokens(lines).__getitem__
         for batch in batches:
             yield pa.array(
-                [None if not row.is_valid else b"".join(map(token, row.values.to_pylist())) for row in batch],
+                [None if not row.is_valid else b"".join(map(token, row.values.to_numpy().tolist())) for row in batch],
                 pa.binary(),
             )
 

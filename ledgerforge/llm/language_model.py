@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerforge.llm.tables import text_or_empty, written
-from ledgerforge.llm.words import named_words
+from ledgerforge.llm.words import named_texts
 
 # Output symbols: the end of a text, the most frequent words, and groups of the other words.
 FREQUENT, GROUPS = 128, 128
@@ -19,6 +19,7 @@ SYMBOLS = FREQUENT + GROUPS
 # Words whose counts every task holds; the counts of rarer ones are joined.
 HELD_WORDS = 1 << 18
 SIZE, FAR, NOISE, BATCH, RATE = 16, 16, 64, 4096, 0.1
+SCORED_TOGETHER = 1024
 END = np.int64(0)
 
 
@@ -60,8 +61,8 @@ class Weights:
     def log_shares(self, symbols: np.ndarray) -> np.ndarray:
         """log10 of the probability of each symbol from place ``FAR`` on, over all symbols."""
         found = []
-        for start in range(0, max(0, len(symbols) - FAR), BATCH):
-            part = symbols[start : start + BATCH + FAR]
+        for start in range(0, max(0, len(symbols) - FAR), SCORED_TOGETHER):
+            part = symbols[start : start + SCORED_TOGETHER + FAR]
             scores = sum(near * place for near, place in zip(self._near(part), self.places)) @ self.outputs.T + self.bias
             scores -= scores.max(axis=1, keepdims=True)
             picked = scores[np.arange(len(scores)), part[FAR:]]
@@ -128,11 +129,27 @@ class Vocabulary:
         return np.where(held, self.symbols[at], FREQUENT + _group(heads)), np.where(held, self.counts[at], -1)
 
 
-def _texts(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes and first bytes of the words of each text, lower-cased, and of its end."""
-    for value in batch.column(column):
-        names, heads = named_words(value.as_buffer().to_pybytes().lower())
-        yield np.append(names.view(np.int64), END), np.append(heads, 0)
+@dataclass
+class Tokens:
+    """The words and ends of some texts in a row: hashes, first bytes, and how many there are of each text."""
+
+    names: np.ndarray
+    heads: np.ndarray
+    sizes: np.ndarray
+
+    def stream(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols with ``FAR`` ends before each text, and where they stand."""
+        at = np.arange(len(symbols)) + FAR * np.repeat(np.arange(1, len(self.sizes) + 1), self.sizes)
+        row = np.zeros(len(symbols) + FAR * len(self.sizes), np.int64)
+        row[at] = symbols
+        return row, at
+
+
+def _tokens(batch: pa.RecordBatch) -> Iterator[Tokens]:
+    """All texts of a batch, lower-cased, in groups."""
+    for names, heads, sizes in named_texts(text.as_buffer().to_pybytes().lower() for text in batch.column("text")):
+        ends = np.cumsum(sizes)
+        yield Tokens(np.insert(names.view(np.int64), ends, END), np.insert(heads, ends, 0), sizes + 1)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -140,7 +157,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = list(_texts(batch))
+            parts = [(part.names, part.heads) for part in _tokens(batch)]
             if parts:
                 names, heads = (np.concatenate(part) for part in zip(*parts))
                 names, first, count = np.unique(names, return_index=True, return_counts=True)
@@ -177,9 +194,13 @@ def train(texts: DataFrame, known: Vocabulary) -> Weights:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, learned = Trainer(Weights.of(start), known.shares), 0
         for batch in batches:
-            for symbols, counted in _streams(batch, known):
-                trainer.learn(symbols, counted)
-                learned += int(counted[FAR:].sum())
+            for part in _tokens(batch):
+                symbols, at = part.stream(known.look_up(part.names, part.heads)[0])
+                counted = np.zeros(len(symbols), bool)
+                counted[at] = True
+                for i in range(0, len(symbols) - FAR, BATCH):
+                    trainer.learn(symbols[i : i + BATCH + FAR], counted[i : i + BATCH + FAR])
+                learned += len(at)
         if learned:
             weights = pa.array([trainer.weights.flat()], pa.list_(pa.float32()))
             yield pa.RecordBatch.from_arrays([pa.array([learned]), weights], ["tokens", "weights"])
@@ -191,25 +212,6 @@ def train(texts: DataFrame, known: Vocabulary) -> Weights:
     return Weights.of(mean["weight"].to_numpy() if len(mean) else start)
 
 
-def _streams(batch: pa.RecordBatch, known: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The texts' symbols in a row, each text after ``FAR`` ends, in parts; and which places belong to a text."""
-    held, counted, size = [], [], 0
-    for names, heads in _texts(batch):
-        held += [np.zeros(FAR, np.int64), known.look_up(names, heads)[0]]
-        counted += [np.zeros(FAR, bool), np.ones(len(names), bool)]
-        size += FAR + len(names)
-        if size >= 1 << 20:
-            yield from _steps(np.concatenate(held), np.concatenate(counted))
-            held, counted, size = [], [], 0
-    if held:
-        yield from _steps(np.concatenate(held), np.concatenate(counted))
-
-
-def _steps(symbols: np.ndarray, counted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for start in range(0, len(symbols) - FAR, BATCH):
-        yield symbols[start : start + BATCH + FAR], counted[start : start + BATCH + FAR]
-
-
 def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text by a model of the rows where ``learns`` is true.
 
@@ -234,20 +236,23 @@ def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: s
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each text, without the words whose counts aren't held; and one for each such word."""
         for batch in batches:
-            sums, rare_rows, rare_names = [], [], []
-            for row, (names, heads) in zip(batch.column("row").to_numpy(), _texts(batch)):
-                symbols, count = known.look_up(names, heads)
-                held = count >= 0
+            sums, rare_rows, rare_names, first = [], [], [], 0
+            rows = batch.column("row").to_numpy()
+            for part in _tokens(batch):
+                symbols, count = known.look_up(part.names, part.heads)
+                held, grouped = count >= 0, symbols >= FREQUENT
                 by_count = np.log10(count + 0.5, where=held, out=np.zeros(len(count)))
-                grouped = symbols >= FREQUENT
-                shared = np.log10(known.group_weights[symbols[grouped] - FREQUENT]).sum()
-                score = weights.log_shares(np.append(np.zeros(FAR, np.int64), symbols)).sum() + by_count[grouped].sum() - shared
-                sums.append((len(names), int((count > 0).sum()), by_count.sum(), score))
-                rare_names.append(names[~held])
-                rare_rows.append(np.full(len(rare_names[-1]), row))
+                stream, at = part.stream(symbols)
+                score = weights.log_shares(stream)[at - FAR]
+                score[grouped] += by_count[grouped] - np.log10(known.group_weights[symbols[grouped] - FREQUENT])
+                starts = np.cumsum(part.sizes) - part.sizes
+                sums.append([part.sizes, *(np.add.reduceat(each, starts) for each in ((count > 0).astype(np.int64), by_count, score))])
+                rare_names.append(part.names[~held])
+                rare_rows.append(np.repeat(rows[first : first + len(starts)], part.sizes)[~held])
+                first += len(starts)
             if not sums:
                 continue
-            tokens, seen, base, score = zip(*sums)
+            tokens, seen, base, score = (np.concatenate(each) for each in zip(*sums))
             names, owners = np.concatenate(rare_names), np.concatenate(rare_rows)
             fill = pa.nulls(len(names), pa.int64())
             yield pa.RecordBatch.from_arrays(

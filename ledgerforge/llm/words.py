@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
 BLOCK_BYTES = 1 << 22
+GROUP_BYTES = 1 << 18
 
 # Odd base of the rolling hashes.
 FACTOR = 0x9E3779B97F4A7C15
@@ -57,23 +58,45 @@ def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return _mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
-def named_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word of ``text``, and the word's first two bytes as a number."""
-    names, heads = [], []
-    for block in text_blocks(text):
-        letters = np.frombuffer(block + b" ", np.uint8)
-        inside = np.zeros(len(letters) + 1, np.int8)
-        inside[1:] = (letters != 32) & ((letters < 9) | (letters > 13))
-        edges = np.diff(inside)
-        starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-        names.append(_spans(letters.astype(np.uint64) + np.uint64(1), starts, ends))
-        heads.append(letters[starts].astype(np.int64) << 8 | letters[starts + 1])
-    return np.concatenate(names), np.concatenate(heads)
+def _named(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    letters = np.frombuffer(block + b" ", np.uint8)
+    inside = np.zeros(len(letters) + 1, np.int8)
+    inside[1:] = (letters != 32) & ((letters < 9) | (letters > 13))
+    edges = np.diff(inside)
+    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    names = _spans(letters.astype(np.uint64) + np.uint64(1), starts, ends)
+    return names, letters[starts].astype(np.int64) << 8 | letters[starts + 1], starts
+
+
+def named_texts(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A 64-bit hash of each word, its first two bytes as a number, and the words of each text.
+
+    Short texts are taken together, some ``GROUP_BYTES`` at a time.
+    """
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text) > GROUP_BYTES:
+            yield _named_group(group)
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield _named_group(group)
+
+
+def _named_group(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    if len(texts) == 1:
+        names, heads, _ = zip(*map(_named, text_blocks(texts[0])))
+        names = np.concatenate(names)
+        return names, np.concatenate(heads), np.array([len(names)])
+    names, heads, starts = _named(b" ".join(texts))
+    ends = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts]))
+    return names, heads, np.diff(ends, prepend=0)
 
 
 def word_names(text: bytes) -> np.ndarray:
     """A 64-bit hash of each word of ``text``."""
-    return named_words(text)[0]
+    return _named_group([text])[0]
 
 
 def run_names(names: np.ndarray, size: int) -> np.ndarray:
