@@ -19,6 +19,8 @@ from ledgerforge.llm.tables import text_or_empty
 
 # Pieces that are packed together; bounds a task's memory.
 PACKED_TOGETHER = 500_000
+# Pieces that the tokenizer gets at once: it returns much more than their ids.
+ENCODED_TOGETHER = 2048
 
 
 @lru_cache(maxsize=2)
@@ -27,8 +29,11 @@ def _piece_codes(tokenizer_json: str) -> PieceCodes:
     tokenizer.encode_special_tokens = True
 
     def encode(pieces: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch(pieces, add_special_tokens=False)
-        return [np.array(each.ids, "<u4").tobytes() for each in found]
+        return [
+            np.array(each.ids, "<u4").tobytes()
+            for i in range(0, len(pieces), ENCODED_TOGETHER)
+            for each in tokenizer.encode_batch(pieces[i : i + ENCODED_TOGETHER], add_special_tokens=False)
+        ]
 
     return PieceCodes(encode)
 

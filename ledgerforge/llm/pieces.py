@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 SEGMENT_CHARS = 1 << 20
 GROUP_CHARS = 1 << 23
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 
 _CROWDED = re.compile(r"\s\s")
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
