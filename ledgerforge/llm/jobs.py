@@ -42,7 +42,7 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document stands in training sequences of 2048 tokens."""
-    return pack(token_pieces(read_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json")))
+    return pack(token_pieces(read_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken")))
 
 
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,43 +3,34 @@
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from ledgerforge.llm.bpe import SPLIT_PATTERN, read_ranks
 from ledgerforge.llm.pieces import PieceCodes
 from ledgerforge.llm.tables import text_or_empty
 
 # Pieces that are packed together; bounds a task's memory.
 PACKED_TOGETHER = 500_000
-# Pieces that the tokenizer gets at once: it returns much more than their ids.
-ENCODED_TOGETHER = 2048
 
 
 @lru_cache(maxsize=2)
-def _piece_codes(tokenizer_json: str) -> PieceCodes:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-
-    def encode(pieces: list[str]) -> list[bytes]:
-        return [
-            np.array(each.ids, "<u4").tobytes()
-            for i in range(0, len(pieces), ENCODED_TOGETHER)
-            for each in tokenizer.encode_batch(pieces[i : i + ENCODED_TOGETHER], add_special_tokens=False)
-        ]
-
-    return PieceCodes(encode)
+def _piece_codes(lines: bytes) -> PieceCodes:
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(lines), special_tokens={})
+    return PieceCodes(lambda pieces: [array("I", encoding.encode_ordinary(piece)).tobytes() for piece in pieces])
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, keep_ids: bool = False,
+    docs: DataFrame, ranks_file: str, capacity: int = 2048, end_id: int = 0, keep_ids: bool = False,
     doc_id: str = "doc_id", text: str = "text",
 ) -> DataFrame:
     """Each document's tokens, closed by ``end_id``, in pieces of at most ``capacity``.
@@ -49,13 +40,13 @@ def token_pieces(
     length, ids_crc32 (of the ids as little-endian 32-bit numbers) and, with
     ``keep_ids``, ids.  NULL text counts as empty, which leaves the end token.
     Repeated rows and NULL ids give rows of their own; other columns are left out.
-    The tokenizer must be byte-level and split before each lone space.
+    ``ranks_file`` has the byte-level vocabulary, a base64 token and its rank a line.
     """
-    tokenizer_json = Path(tokenizer_file).read_text()
+    lines = Path(ranks_file).read_bytes()
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = _piece_codes(tokenizer_json)
+        codes = _piece_codes(lines)
         for batch in batches:
             rows, owners = [], []
             for i, packed in enumerate(codes.packed(text.as_py() for text in batch.column(1))):
