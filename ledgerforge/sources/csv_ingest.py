@@ -23,26 +23,27 @@ import codecs
 import csv
 import datetime as dt
 import os
+import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerforge.schemas import RAW_FIELDS, RAW_TRANSACTION_SCHEMA
 from ledgerforge.sources.landing import header_verdict_columns
-from ledgerforge.sources.paths import filesystem, local_path
+from ledgerforge.sources.paths import absolute, filesystem, local_path
 
 # Functions of this module run inside tasks; ship them by value so executors
 # need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PARTITION_COLUMN = "BatchDate"
-MAX_HEADER_BYTES = 1 << 20
+HEADER_CHUNK = 1 << 12
 
 
 def list_taken_files(batch_dir: str) -> list[str]:
@@ -73,14 +74,8 @@ def _read_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in batch["file_path"]:
             fsys, local = filesystem(path)
             with fsys.open_input_stream(local) as stream:
-                data = stream.read(MAX_HEADER_BYTES)
-            if not data:
-                headers.append(None)
-                continue
-            line = data.split(b"\n", 1)[0]
-            if line.endswith(b"\r"):
-                line = line[:-1]
-            headers.append(line.decode("utf-8", errors="replace"))
+                line = next(_text_lines(stream, HEADER_CHUNK), None)
+            headers.append(line if line is None else line.removesuffix("\n").removesuffix("\r"))
         yield pd.DataFrame({"file_path": batch["file_path"], "header": headers})
 
 
@@ -119,12 +114,15 @@ def _parse_csv_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     padded, extra fields dropped, blank lines skipped.  Files are streamed in chunks and
     emitted in bounded batches, so file size does not bound memory."""
     width = len(RAW_FIELDS)
+    csv.field_size_limit(sys.maxsize)
     for batch in batches:
         for path in batch["file_path"]:
             fsys, local = filesystem(path)
             with fsys.open_input_stream(local) as stream:
                 rows: list[list] = []
-                for i, record in enumerate(csv.reader(_text_lines(stream))):
+                for i, line in enumerate(_text_lines(stream)):
+                    # One record per line, like Spark's reader, which splits files at line breaks.
+                    record = next(csv.reader([line.rstrip("\r\n")]), None)
                     if i == 0 or not record:
                         continue
                     values = [v if v != "" else None for v in record[:width]]
@@ -137,6 +135,11 @@ def _parse_csv_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     yield pd.DataFrame(rows, columns=PARSED_SCHEMA.fieldNames())
 
 
+def _decoded(uri: Column) -> Column:
+    """The path that a file's URI stands for; a plus sign in a path is itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def read_transaction_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The six raw fields plus ``_path`` for the given files, values exactly as delivered."""
     visible = [p for p in paths if not hidden_by_spark(p)]
@@ -147,8 +150,8 @@ def read_transaction_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame
             spark.read.schema(RAW_TRANSACTION_SCHEMA)
             .option("header", True)
             .option("escape", '"')
-            .csv(visible)
-            .select(*RAW_FIELDS, F.col("_metadata.file_path").alias("_path"))
+            .csv([re.sub(r"([\\{}\[\]*?])", r"\\\1", p) for p in visible])  # names, not patterns
+            .select(*RAW_FIELDS, _decoded(F.col("_metadata.file_path")).alias("_path"))
         )
     if hidden:
         files = spark.createDataFrame([(p,) for p in hidden], "file_path string").repartition(len(hidden))
@@ -206,6 +209,7 @@ def ingest_batches(
     shows the path relative to the storage root, as in the delivery manifest.
     """
     report = IngestReport()
+    landing_root = absolute(landing_root)
     files_by_batch = {d: list_taken_files(batch_dir(landing_root, d)) for d in sorted(set(batch_dates))}
     all_files = [p for paths in files_by_batch.values() for p in paths]
     verdicts = {}
@@ -220,22 +224,22 @@ def ingest_batches(
             continue
         bad = [p for p in paths if p in verdicts]
         if bad:
-            reasons = sorted({verdicts[p] for p in bad})
-            report.batches.append(BatchResult(day, "FAILED", f"BAD_FILE: {', '.join(reasons)}: {bad[0]}", len(paths)))
+            named = ", ".join(f"{verdicts[p]}: {p}" for p in bad)
+            report.batches.append(BatchResult(day, "FAILED", f"BAD_FILE: {named}", len(paths)))
             continue
         loadable[day] = paths
     if not loadable:
         return report
 
-    file_batch = spark.createDataFrame(
-        [(p, d) for d, paths in loadable.items() for p in paths], "_file string, batch_date date"
-    )
     rows = read_transaction_csv(spark, [p for paths in loadable.values() for p in paths])
-    rows = rows.join(F.broadcast(file_batch), F.col("_path") == F.col("_file"), "inner")
+    # The batch is the folder below the landing root; a row of any other place fails the run.
+    day = F.split_part(F.substr("_path", F.lit(len(local_path(landing_root)) + 2)), F.lit("/"), F.lit(1))
+    lost = F.raise_error(F.concat(F.lit("a row belongs to no batch of this run: "), "_path")).cast("date")
+    rows = rows.withColumn("batch_date", F.when(day.isin([d.isoformat() for d in loadable]), day.cast("date")).otherwise(lost))
     source_file = F.col("_path")
     if path_prefix:
-        prefix = local_path(path_prefix).rstrip("/")
-        source_file = F.when(source_file.startswith(prefix), F.substring(source_file, len(prefix) + 1, 1 << 30)).otherwise(source_file)
+        prefix = local_path(absolute(path_prefix))
+        source_file = F.when(source_file.startswith(prefix), F.substr(source_file, F.lit(len(prefix) + 1))).otherwise(source_file)
     bronze = rows.select(
         *RAW_FIELDS,
         source_file.alias("source_file"),

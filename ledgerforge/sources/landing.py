@@ -31,7 +31,7 @@ def is_taken(path: Column) -> Column:
 
 
 def header_without_bom(header: Column) -> Column:
-    return F.when(header.startswith(BOM), F.substring(header, 2, 1 << 30)).otherwise(header)
+    return F.when(header.startswith(BOM), F.substr(header, F.lit(2))).otherwise(header)
 
 
 def header_verdict_columns(header: Column) -> dict[str, Column]:

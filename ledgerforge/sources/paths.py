@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import sys
 
 from pyspark import cloudpickle
@@ -18,6 +19,11 @@ def local_path(path: str) -> str:
     return path
 
 
+def absolute(path: str) -> str:
+    """A local path from the root, without doubled or trailing slashes; other URIs as they are."""
+    return path.rstrip("/") if "://" in path and not path.startswith("file:") else os.path.abspath(local_path(path)).replace("//", "/")
+
+
 def filesystem(path: str):
     """A pyarrow filesystem and the path within it."""
     from pyarrow import fs

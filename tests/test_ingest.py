@@ -86,3 +86,28 @@ def test_file_headers_reads_first_lines(spark, scratch):
     b = put(scratch, D1, "b.csv", "")
     got = {r.file_path: r.header for r in csv_ingest.file_headers(spark, [a, b]).collect()}
     assert got == {a: "x,y", b: None}
+
+
+@pytest.mark.parametrize("doubled", [False, True])
+def test_every_row_arrives_whatever_the_file_is_called(spark, scratch, monkeypatch, doubled):
+    monkeypatch.chdir(scratch)
+    names = ["a b.csv", "x%20y.csv", "x[1].csv", "p+q.csv", "{z}*.csv", "_h i.csv", "é.csv"]
+    for i, name in enumerate(names):
+        put(os.path.join(scratch, "landing"), D1, name, f"{HEADER}\nT{i},A,2026-08-20,1.00,JMD,Deposit\n")
+    landing = scratch + "//landing/" if doubled else "landing"
+    report = csv_ingest.ingest_batches(spark, landing, os.path.join(scratch, "bronze"), [D1], path_prefix=scratch)
+    assert [(b.status, b.source_count) for b in report.batches] == [("LOADED", len(names))]
+    rows = csv_ingest.read_bronze(spark, os.path.join(scratch, "bronze")).collect()
+    assert {r.transaction_id: r.source_file for r in rows} == {f"T{i}": f"/landing/{D1}/{name}" for i, name in enumerate(names)}
+
+
+def test_hidden_names_change_neither_long_fields_nor_line_breaks(spark, scratch):
+    landing, bronze = os.path.join(scratch, "landing"), os.path.join(scratch, "bronze")
+    text = f'{HEADER}\n{"T" * 200_000},A,2026-08-20,1.00,JMD,Deposit\nT2,"A\nB",2026-08-20,1.00,JMD,Deposit\n'
+    put(landing, D1, "a.csv", text)
+    put(landing, D1, "_a.csv", text)
+    csv_ingest.ingest_batches(spark, landing, bronze, [D1])
+    found = {}
+    for row in csv_ingest.read_bronze(spark, bronze).collect():
+        found.setdefault(row.source_file.endswith("_a.csv"), set()).add(row[:6])
+    assert found[True] == found[False]
