@@ -135,7 +135,7 @@ def reconcile_counts(
 
 def assert_reconciled(reconciliation: DataFrame) -> None:
     """Raise ValueError naming the groups whose counts do not balance."""
-    bad = reconciliation.where(~F.col("reconciled")).limit(20).collect()
+    bad = reconciliation.where(~F.col("reconciled")).collect()
     if bad:
         raise ValueError(f"count reconciliation failed: {[row.asDict() for row in bad]}")
 

@@ -34,7 +34,18 @@ def run_bronze_to_silver(
     days = sorted(set(batch_dates))
     runs = [(first + i, d) for i, d in enumerate(days)]
     log.append_many([{"run_id": r, "status": RUN_RUNNING, "details": {"batch_date": d.isoformat()}} for r, d in runs])
-    report = ingest_batches(spark, landing_root, bronze_root, days, path_prefix=path_prefix)
+
+    def fail(open_runs: list[tuple[int, dt.date]], code: str, error: Exception) -> None:
+        details = {r: {"batch_date": d.isoformat(), "error_code": code} for r, d in open_runs}
+        log.append_many(
+            [{"run_id": r, "status": RUN_FAILED, "error_message": str(error), "details": details[r]} for r, _ in open_runs]
+        )
+
+    try:
+        report = ingest_batches(spark, landing_root, bronze_root, days, path_prefix=path_prefix)
+    except Exception as error:
+        fail(runs, "INGEST_ERROR", error)
+        raise
     failed = {b.batch_date: b for b in report.failed}
     log.append_many(
         [
@@ -48,8 +59,12 @@ def run_bronze_to_silver(
     )
     loaded = [(r, d) for r, d in runs if d not in failed]
     if loaded:
-        bronze = read_bronze(spark, bronze_root)
-        publish_silver_batches(spark, bronze, silver_root, loaded, log)
+        try:
+            publish_silver_batches(spark, read_bronze(spark, bronze_root), silver_root, loaded, log)
+        except Exception as error:
+            ended = {r["run_id"] for r in log.events().where(F.col("status") != RUN_RUNNING).select("run_id").collect()}
+            fail([(r, d) for r, d in loaded if r not in ended], "SILVER_ERROR", error)
+            raise
     return log
 
 

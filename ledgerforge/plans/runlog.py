@@ -31,8 +31,6 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
-MAX_ERROR_LENGTH = 4000
-
 
 class RunLog:
     """Status events of one job family under ``path``."""
@@ -61,8 +59,6 @@ class RunLog:
         details: Mapping[str, str] | None = None,
     ) -> None:
         """Write one event as its own file."""
-        if error_message is not None:
-            error_message = error_message[:MAX_ERROR_LENGTH]
         row = (
             run_id, run_ts, status, dt.datetime.now(dt.timezone.utc), error_message,
             dict(snapshots or {}), dict(counts or {}), dict(details or {}),
@@ -76,10 +72,9 @@ class RunLog:
         now = dt.datetime.now(dt.timezone.utc)
         rows = []
         for e in events:
-            error = e.get("error_message")
             rows.append(
                 (
-                    e["run_id"], e.get("run_ts"), e["status"], now, error[:MAX_ERROR_LENGTH] if error else None,
+                    e["run_id"], e.get("run_ts"), e["status"], now, e.get("error_message"),
                     dict(e.get("snapshots") or {}), dict(e.get("counts") or {}), dict(e.get("details") or {}),
                 )
             )

@@ -35,14 +35,14 @@ def batch_folder(silver_root: str, batch_date: dt.date) -> str:
 
 
 def materialize_silver(spark: SparkSession, bronze: DataFrame, name: str = "silver-stage") -> tuple[DataFrame, dict]:
-    """Silver of all given Bronze rows written once, partitioned by batch; with input counts per batch."""
+    """Silver of all given Bronze rows written once, partitioned by batch; with the Bronze rows of each batch."""
     path = work_root(spark, name)
     silver = tx.silver_transform(bronze).withColumn("_batch", F.col("batch_date"))
     # Rebalance by batch: adaptive execution sizes the output partitions, so each batch
     # lands in few files and a large batch is still split across tasks.
     silver.hint("rebalance", "_batch").write.partitionBy("_batch").parquet(path)
     stored = spark.read.parquet(path)
-    counts = {r["_batch"]: r["count"] for r in stored.groupBy("_batch").count().collect()}
+    counts = {r["batch_date"]: r["count"] for r in bronze.groupBy("batch_date").count().collect()}
     return stored, counts
 
 

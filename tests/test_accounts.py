@@ -10,9 +10,10 @@ from ledgerforge.operators import accounts as acc
 from ledgerforge.operators import gold, sketches
 
 LEDGER = "transaction_id string, account_id string, amount decimal(18,2)"
-BASE = [("T001", "A100", Decimal("250.00")), ("T002", "A101", Decimal("100.00")), ("T003", "A102", Decimal("-50.00")),
-        ("T004", "A103", Decimal("500.00")), ("T005", "A104", Decimal("75.00"))]
-ACCOUNTS = [(f"A10{i}", f"C{i}", "Checking") for i in range(5)]
+BASE = [("L-1", "P7", Decimal("80.00")), ("L-2", "P8", Decimal("-12.50")), ("L-3", "P9", Decimal("1200.00")),
+        ("L-4", "P7", Decimal("-5.00"))]
+ACCOUNTS = [("P7", "C1", "Checking"), ("P8", "C2", "Loan"), ("P9", "C3", "Savings")]
+ACCOUNT = "account_id string, customer_id string, account_type string"
 
 
 def ledger(spark, rows):
@@ -20,54 +21,51 @@ def ledger(spark, rows):
 
 
 def test_filter_by_sign(spark):
-    rows = BASE + [("T009", "A100", None), ("T010", "A100", Decimal("0.00"))]
+    rows = BASE + [("L-8", "P7", None), ("L-9", "P7", Decimal("0.00"))]
     sides = {r.transaction_id: r.side for r in acc.filter_by_sign(ledger(spark, rows)).collect()}
-    assert sides == {"T001": "non_negative", "T002": "non_negative", "T003": "negative", "T004": "non_negative",
-                     "T005": "non_negative", "T010": "non_negative"}
+    assert sides == {"L-1": "non_negative", "L-2": "negative", "L-3": "non_negative", "L-4": "negative", "L-9": "non_negative"}
 
 
-def test_union_correction_and_fees(spark):
-    df = ledger(spark, BASE).unionByName(ledger(spark, [("T006", "A105", Decimal("325.00"))]))
-    df = acc.amount_correction(df, {"T001": Decimal("300.00")})
-    fees = [r.fee for r in acc.fee_projection(df).orderBy("transaction_id").collect()]
-    assert fees == [Decimal("3.0000"), Decimal("1.0000"), Decimal("-0.5000"), Decimal("5.0000"), Decimal("0.7500"), Decimal("3.2500")]
+def test_append_correction_and_fees(spark):
+    df = acc.ledger_append(ledger(spark, BASE), ledger(spark, [("L-5", "P5", Decimal("10.10"))]))
+    df = acc.amount_correction(df, {"L-3": Decimal("900.00")})
+    fees = [str(r.fee) for r in acc.fee_projection(df).orderBy("transaction_id").collect()]
+    assert fees == ["0.8000", "-0.1250", "9.0000", "-0.0500", "0.1010"]
     assert acc.fee_projection(df).schema["fee"].dataType.simpleString() == "decimal(21,4)"
 
 
 def test_correction_with_null_and_unknown_ids(spark):
-    rows = BASE + [("T001", "A100", Decimal("1.00"))]
-    out = acc.amount_correction(ledger(spark, rows), {"T001": None, "T999": Decimal("5.00")}).collect()
-    assert len(out) == 6 and [r.amount for r in out if r.transaction_id == "T001"] == [None, None]
-    frame = spark.createDataFrame([("T002", Decimal("9.99"))], "transaction_id string, corrected_amount decimal(18,2)")
-    assert {r.transaction_id: r.amount for r in acc.amount_correction(ledger(spark, BASE), frame).collect()}["T002"] == Decimal("9.99")
+    rows = BASE + [("L-1", "P7", Decimal("1.00"))]
+    out = acc.amount_correction(ledger(spark, rows), {"L-1": None, "L-77": Decimal("5.00")}).collect()
+    assert len(out) == 5 and [r.amount for r in out if r.transaction_id == "L-1"] == [None, None]
+    frame = spark.createDataFrame([("L-2", Decimal("9.99"))], "transaction_id string, corrected_amount decimal(18,2)")
+    assert {r.transaction_id: r.amount for r in acc.amount_correction(ledger(spark, BASE), frame).collect()}["L-2"] == Decimal("9.99")
 
 
 def test_totals_threshold_and_positive(spark):
-    rows = BASE + [("T006", "A100", Decimal("50.00")), ("T007", "A101", Decimal("25.00"))]
+    rows = BASE + [("L-5", "P8", Decimal("40.00")), ("L-6", "P6", Decimal("-3.00"))]
     totals = acc.account_totals(ledger(spark, rows))
-    got = {r.account_id: (r.total_amount, r.num_transactions) for r in totals.collect()}
-    assert got == {"A100": (Decimal("300.00"), 2), "A101": (Decimal("125.00"), 2), "A102": (Decimal("-50.00"), 1),
-                   "A103": (Decimal("500.00"), 1), "A104": (Decimal("75.00"), 1)}
-    assert [r.account_id for r in acc.high_value_accounts(totals).collect()] == ["A103"]
-    positive = {r.account_id for r in acc.positive_account_totals(ledger(spark, rows)).collect()}
-    assert positive == {"A100", "A101", "A103", "A104"}
+    got = {r.account_id: (str(r.total_amount), r.num_transactions) for r in totals.collect()}
+    assert got == {"P6": ("-3.00", 1), "P7": ("75.00", 2), "P8": ("27.50", 2), "P9": ("1200.00", 1)}
+    assert [r.account_id for r in acc.high_value_accounts(totals).collect()] == ["P9"]
+    assert {r.account_id for r in acc.positive_account_totals(ledger(spark, rows)).collect()} == {"P7", "P8", "P9"}
 
 
 def test_orphans_and_known_partition_the_ledger(spark):
-    rows = BASE + [("T008", "A999", Decimal("200.00"))]
-    accounts = spark.createDataFrame(ACCOUNTS + [ACCOUNTS[0]], "account_id string, customer_id string, account_type string")
+    rows = BASE + [("L-6", "Q0", Decimal("2.00"))]
+    accounts = spark.createDataFrame(ACCOUNTS + [ACCOUNTS[0]], ACCOUNT)
     orphans = [r.transaction_id for r in acc.orphan_transactions(ledger(spark, rows), accounts).collect()]
     known = sorted(r.transaction_id for r in acc.known_account_transactions(ledger(spark, rows), accounts).collect())
-    assert orphans == ["T008"] and known == ["T001", "T002", "T003", "T004", "T005"]
+    assert orphans == ["L-6"] and known == ["L-1", "L-2", "L-3", "L-4"]
 
 
 def test_account_summary(spark):
-    rows = BASE + [("T009", "A999", None), ("T010", "A102", Decimal("-1.00"))]
-    accounts = spark.createDataFrame(ACCOUNTS + [("A100", "C0", "Savings")], "account_id string, customer_id string, account_type string")
+    rows = BASE + [("L-5", "Q0", None), ("L-6", "P8", Decimal("-1.00"))]
+    accounts = spark.createDataFrame(ACCOUNTS + [("P7", "C1", "Loan")], ACCOUNT)
     got = {r.account_id: r for r in acc.account_summary_report(ledger(spark, rows), accounts).collect()}
-    assert got["A100"].account_types == ["Checking", "Savings"] and got["A100"].is_known
-    assert got["A999"].total_amount is None and got["A999"].is_high_value is False and got["A999"].account_types == []
-    assert got["A102"].positive_total == Decimal("0.00") and got["A103"].is_high_value
+    assert got["P7"].account_types == ["Checking", "Loan"] and got["P7"].is_known
+    assert got["Q0"].total_amount is None and got["Q0"].is_high_value is False and got["Q0"].account_types == []
+    assert got["P8"].positive_total == Decimal("0.00") and got["P9"].is_high_value
 
 
 SILVER = "transaction_id string, account_id string, created_date date, amount decimal(18,2), transaction_type string, batch_date date, is_valid_record boolean, rejection_reasons array<string>"

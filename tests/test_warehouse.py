@@ -1,4 +1,4 @@
-"""Warehouse runs on a small seed of customers, products and orders, and two-load scenarios (names and emails made up)."""
+"""Warehouse runs on a small seed of customers, products and orders, and two-load scenarios (all made up)."""
 
 import datetime as dt
 from decimal import Decimal
@@ -18,38 +18,27 @@ def ts(s):
     return dt.datetime.fromisoformat(s)
 
 
+# A shop made up for these tests.
+OKAFOR = (72, None, "Okafor", " Okafor@Shop.test ", ts("2022-10-10 09:00:00"))
 CUSTOMERS = [
-    (1001, "Ann", "Lee", "ann@example.com", ts("2016-03-12 00:00:00")),
-    (1002, "Bo", "Ray", "BO@EXAMPLE.COM", ts("2017-08-21 00:00:00")),
-    (1003, "Cy", "Fox", "  cy@example.com ", ts("2018-05-04 00:00:00")),
-    (1004, None, "Day", "dee@example.com", ts("2019-11-18 00:00:00")),
-    (1005, "Eve", "Ng", None, ts("2020-02-09 00:00:00")),
-]
-PRODUCTS = [
-    (2001, "Laptop", "TECH", Decimal("350.00")), (2002, "Shirt", "Clothing", Decimal("69.99")),
-    (2003, "Tablet", "TECH", Decimal("450.00")), (2004, "Kettle", "Appliance", Decimal("150.00")),
-    (2005, "Coat", "Clothing", Decimal("549.99")), (2006, "Fridge", "Appliance", Decimal("1250.00")),
-    (2007, "Phone", "tech", Decimal("950.00")), (2008, "Boots", "CLOTHING", Decimal("399.99")),
+    (71, "Noor", "Haddad", "noor@shop.test", ts("2021-02-03 00:00:00")), OKAFOR,
+    (73, "Ines", "Prado", None, ts("2023-01-15 00:00:00")), (74, "Kai", "Berg", "kai@shop.test", ts("2023-06-30 00:00:00")),
 ]
+PRODUCTS = [(510, "Bell", "tech", Decimal("12.50")), (520, "Rain cape", "Clothing", Decimal("40.00")), (530, "Toaster", "APPLIANCE", Decimal("33.30"))]
 ORDERS = [
-    (3001, 1001, ts("2024-05-04 15:33:00"), "DONE"), (3002, 1003, ts("2024-05-24 08:55:00"), "CANCEL"),
-    (3003, 1004, ts("2025-06-02 07:33:00"), "PEND"), (3004, 1003, ts("2024-07-25 12:11:00"), "DONE"),
-    (3005, 1004, ts("2024-09-05 13:48:00"), "done"), (3006, 1001, ts("2024-11-07 22:21:00"), "Pending"),
+    (9100, 71, ts("2024-02-10 10:00:00"), "DONE"), (9200, 72, ts("2024-12-30 23:59:00"), "PEND"),
+    (9300, 72, ts("2025-03-05 08:00:00"), "Pending"), (9400, 74, ts("2024-07-07 07:07:00"), "CANCEL"),
 ]
-ITEMS_BY_ORDER = [
-    (3001, [(2002, 1), (2005, 2), (2008, 1)]), (3002, [(2001, 2)]), (3003, [(2003, 4), (2007, 2)]),
-    (3004, [(2006, 1), (2004, 2), (2005, 1)]), (3005, [(2007, 3), (2008, 1)]), (3006, [(2001, 1), (2004, 1)]),
+ITEMS = [
+    (1, 9100, 510, 4, Decimal("12.50")), (2, 9100, 530, 1, Decimal("30.00")), (3, 9200, 520, 2, Decimal("40.00")),
+    (4, 9300, 510, 10, Decimal("12.00")), (5, 9300, 520, 1, Decimal("40.00")), (6, 9400, 530, 3, Decimal("33.30")),
 ]
-PRICE = {p[0]: p[3] for p in PRODUCTS}
 
 
-def seed_items():
-    items, next_id = [], 4001
-    for order_id, lines in ITEMS_BY_ORDER:
-        for product_id, quantity in lines:
-            items.append((next_id, order_id, product_id, quantity, PRICE[product_id]))
-            next_id += 1
-    return items
+def with_changes(row, **changes):
+    """A customer row with other values."""
+    names = ["customer_id", "first_name", "last_name", "email", "created_date"]
+    return tuple(changes.get(name, value) for name, value in zip(names, row))
 
 
 def sources(spark, extracts):
@@ -70,7 +59,7 @@ def sources(spark, extracts):
 
 def first_load(spark, scratch, calendar=CAL):
     wh = Warehouse(spark, scratch + "/wh", key_buckets=4)
-    src = sources(spark, [(D1, CUSTOMERS, PRODUCTS, ORDERS, seed_items())])
+    src = sources(spark, [(D1, CUSTOMERS, PRODUCTS, ORDERS, ITEMS)])
     wh.run(src, D1, *calendar)
     return wh
 
@@ -83,24 +72,21 @@ def fact_summary(wh):
 def test_first_load(spark, scratch):
     wh = first_load(spark, scratch)
     counts = {t: wh.published(t).count() for t in ["stg_customers", "stg_products", "stg_orders", "stg_order_items", "dim_customer", "dim_product", "dim_date"]}
-    assert counts == {"stg_customers": 5, "stg_products": 8, "stg_orders": 6, "stg_order_items": 13, "dim_customer": 4, "dim_product": 8, "dim_date": 1096}
+    assert counts == {"stg_customers": 4, "stg_products": 3, "stg_orders": 4, "stg_order_items": 6, "dim_customer": 3, "dim_product": 3, "dim_date": 1096}
     invalid = wh.published("stg_customers").where("NOT is_valid").collect()
-    assert [(r.customer_id, r.validation_message) for r in invalid] == [(1005, "Email is missing")]
-    assert fact_summary(wh) == (13, 22, Decimal("11819.94"))
-    emails = {r.customer_id: r.email for r in wh.published("stg_customers").collect()}
-    assert emails[1002] == "bo@example.com" and emails[1003] == "cy@example.com"
+    assert [(r.customer_id, r.validation_message) for r in invalid] == [(73, "Email is missing")]
+    assert fact_summary(wh) == (6, 21, Decimal("419.90"))
+    assert wh.published("stg_customers").where("customer_id = 72").first().email == "okafor@shop.test"
     assert {r.month_name for r in wh.published("dim_date").where("month = 9").limit(1).collect()} == {"September"}
 
 
-def test_calendar_for_2024_only_leaves_out_order_3003(spark, scratch):
+def test_orders_outside_the_calendar_have_no_facts(spark, scratch):
     wh = first_load(spark, scratch, calendar=(dt.date(2024, 1, 1), dt.date(2024, 12, 31)))
-    facts = wh.published("fact_sales")
-    assert facts.count() == 11
-    assert facts.where("order_id = 3003").count() == 0
+    assert sorted(r.order_item_id for r in wh.published("fact_sales").collect()) == [1, 2, 3, 6]
 
 
 def rerun(spark, wh, customers=CUSTOMERS, products=PRODUCTS, orders=ORDERS, items=None, calendar=CAL, **kw):
-    src = sources(spark, [(D1, CUSTOMERS, PRODUCTS, ORDERS, seed_items()), (D2, customers, products, orders, items or seed_items())])
+    src = sources(spark, [(D1, CUSTOMERS, PRODUCTS, ORDERS, ITEMS), (D2, customers, products, orders, items or ITEMS)])
     return wh.run(src, D2, *calendar, **kw)
 
 
@@ -118,90 +104,90 @@ def test_unchanged_rerun_changes_nothing(spark, scratch):
 
 def test_new_email_versions_customer_and_facts_follow_order_time(spark, scratch):
     wh = first_load(spark, scratch)
-    changed = [(1004, None, "Day", "new@example.com", ts("2019-11-18 00:00:00"))]
+    changed = [with_changes(OKAFOR, email="new@shop.test")]
     rerun(spark, wh, customers=changed)
-    dim = wh.published("dim_customer").where("customer_id = 1004").orderBy("effective_from").collect()
+    dim = wh.published("dim_customer").where("customer_id = 72").orderBy("effective_from").collect()
     assert [(r.email, r.effective_to, r.is_current) for r in dim] == [
-        ("dee@example.com", ts("2025-01-01 00:00:00"), False), ("new@example.com", None, True)]
-    keys = {r.order_id: r.customer_key for r in wh.published("fact_sales").where("order_id IN (3003, 3005)").collect()}
-    assert keys[3005] == dim[0].customer_key and keys[3003] == dim[1].customer_key
+        ("okafor@shop.test", ts("2025-01-01 00:00:00"), False), ("new@shop.test", None, True)]
+    keys = {r.order_id: r.customer_key for r in wh.published("fact_sales").where("customer_key IS NOT NULL").collect()}
+    assert keys[9200] == dim[0].customer_key and keys[9300] == dim[1].customer_key
 
 
 def test_null_to_empty_first_name_is_no_change(spark, scratch):
     wh = first_load(spark, scratch)
     before = snapshot(wh)
-    rerun(spark, wh, customers=[(1004, "", "Day", "dee@example.com", ts("2019-11-18 00:00:00"))])
+    rerun(spark, wh, customers=[with_changes(OKAFOR, first_name="")])
     assert snapshot(wh) == before
 
 
 def test_missing_email_invalidates_staging_only(spark, scratch):
     wh = first_load(spark, scratch)
     before = snapshot(wh)
-    rerun(spark, wh, customers=[(1001, "Ann", "Lee", None, ts("2016-03-12 00:00:00"))])
+    rerun(spark, wh, customers=[with_changes(CUSTOMERS[0], email=None)])
     after = snapshot(wh)
     assert after["dim_customer"] == before["dim_customer"] and after["fact_sales"] == before["fact_sales"]
-    row = wh.published("stg_customers").where("customer_id = 1001").first()
+    row = wh.published("stg_customers").where("customer_id = 71").first()
     assert row.is_valid is False and row.staged_date == ts("2025-01-01 00:00:00")
 
 
 def test_customer_gaining_email_starts_at_creation(spark, scratch):
     wh = first_load(spark, scratch)
-    rerun(spark, wh, customers=[(1005, "Eve", "Ng", "eve@example.com", ts("2020-02-09 00:00:00"))])
-    row = wh.published("dim_customer").where("customer_id = 1005").first()
-    assert row.effective_from == ts("2020-02-09 00:00:00") and row.is_current
+    rerun(spark, wh, customers=[with_changes(CUSTOMERS[2], email="ines@shop.test")])
+    row = wh.published("dim_customer").where("customer_id = 73").first()
+    assert row.effective_from == ts("2023-01-15 00:00:00") and row.is_current
 
 
 def test_product_name_and_price_change(spark, scratch):
     wh = first_load(spark, scratch)
     sales_before = {r.order_item_id: r.sales_amount for r in wh.published("fact_sales").collect()}
-    rerun(spark, wh, products=[(2001, "Laptop Pro", "TECH", Decimal("399.00"))])
-    versions = wh.published("dim_product").where("product_id = 2001").collect()
-    assert len(versions) == 2 and {r.price for r in versions} == {Decimal("399.00")}
+    rerun(spark, wh, products=[(510, "Brass bell", "tech", Decimal("15.00"))])
+    versions = wh.published("dim_product").where("product_id = 510").collect()
+    assert len(versions) == 2 and {r.price for r in versions} == {Decimal("15.00")}
     assert {r.order_item_id: r.sales_amount for r in wh.published("fact_sales").collect()} == sales_before
 
 
 def test_category_spacing_updates_staging_without_new_version(spark, scratch):
     wh = first_load(spark, scratch)
-    rerun(spark, wh, products=[(2001, "Laptop", " tech", Decimal("350.00"))])
-    assert wh.published("stg_products").where("product_id = 2001").first().category == " tech"
-    assert wh.published("dim_product").where("product_id = 2001").count() == 1
+    rerun(spark, wh, products=[(510, "Bell", " tech", Decimal("12.50"))])
+    assert wh.published("stg_products").where("product_id = 510").first().category == " tech"
+    assert wh.published("dim_product").where("product_id = 510").count() == 1
 
 
 def test_item_quantity_change_keeps_sales_key(spark, scratch):
     wh = first_load(spark, scratch)
-    key = wh.published("fact_sales").where("order_item_id = 4001").first().sales_key
-    items = [r if r[0] != 4001 else (4001, 3001, 2002, 3, Decimal("69.99")) for r in seed_items()]
+    key = wh.published("fact_sales").where("order_item_id = 1").first().sales_key
+    items = [(1, 9100, 510, 5, Decimal("12.50")), *ITEMS[1:]]
     rerun(spark, wh, items=items)
-    row = wh.published("fact_sales").where("order_item_id = 4001").first()
-    assert (row.sales_key, row.sales_amount) == (key, Decimal("209.97"))
+    row = wh.published("fact_sales").where("order_item_id = 1").first()
+    assert (row.sales_key, row.sales_amount) == (key, Decimal("62.50"))
 
 
 def test_item_becoming_invalid_keeps_old_fact(spark, scratch):
     wh = first_load(spark, scratch)
-    items = [r if r[0] != 4001 else (4001, 3001, 2002, 0, Decimal("69.99")) for r in seed_items()]
+    items = [(1, 9100, 510, 0, Decimal("12.50")), *ITEMS[1:]]
     rerun(spark, wh, items=items)
-    assert wh.published("fact_sales").where("order_item_id = 4001").first().quantity == 1
+    assert wh.published("fact_sales").where("order_item_id = 1").first().quantity == 4
 
 
 def test_failed_run_publishes_nothing_and_is_logged(spark, scratch):
     wh = first_load(spark, scratch)
     before = snapshot(wh)
-    changed = [(1004, None, "Day", "new@example.com", ts("2019-11-18 00:00:00"))]
+    changed = [with_changes(OKAFOR, email="new@shop.test")]
     with pytest.raises(WarehouseRunError):
         rerun(spark, wh, customers=changed, calendar=(CAL[1], CAL[0]))
     assert snapshot(wh) == before
     states = {r.run_id: (r.status, r.error_message is not None) for r in run_status(wh.run_log()).collect()}
     assert states == {1: ("Success", False), 2: ("Failed", True)}
     rerun(spark, wh, customers=changed)
-    assert wh.published("dim_customer").where("customer_id = 1004").count() == 2
+    assert wh.published("dim_customer").where("customer_id = 72").count() == 2
 
 
 def test_staging_changes_per_run(spark, scratch):
     from ledgerforge.plans.warehouse import staging_changes
 
     wh = first_load(spark, scratch)
-    rerun(spark, wh, customers=[(1004, None, "Day", "new@example.com", ts("2019-11-18 00:00:00"))])
+    rerun(spark, wh, customers=[with_changes(OKAFOR, email="new@shop.test")])
     got = {(r.run_id, r.table_name): (r.n_inserted, r.n_updated, r.n_kept) for r in staging_changes(wh).collect()}
-    assert got[(1, "stg_customers")] == (5, 0, 0)
-    assert got[(2, "stg_customers")] == (0, 1, 4)
-    assert got[(2, "stg_order_items")] == (0, 0, 13)
+    assert got[(1, "stg_customers")] == (4, 0, 0)
+    assert got[(2, "stg_customers")] == (0, 1, 3)
+    assert got[(2, "stg_order_items")] == (0, 0, 6)
