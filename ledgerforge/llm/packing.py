@@ -21,12 +21,16 @@ from ledgerforge.llm.tables import text_or_empty
 
 # Pieces that are packed together; bounds a task's memory.
 PACKED_TOGETHER = 500_000
+# Characters tokenized together, and pieces whose ids a task remembers.
+GROUP_CHARS, REMEMBERED = 1 << 21, 100_000
 
 
 @lru_cache(maxsize=2)
 def _piece_codes(lines: bytes) -> PieceCodes:
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(lines), special_tokens={})
-    return PieceCodes(lambda pieces: [array("I", encoding.encode_ordinary(piece)).tobytes() for piece in pieces])
+    return PieceCodes(
+        lambda pieces: [array("I", encoding.encode_ordinary(piece)).tobytes() for piece in pieces], GROUP_CHARS, REMEMBERED
+    )
 
 
 def token_pieces(
@@ -67,6 +71,7 @@ def token_pieces(
                 [batch.column(0).slice(0, 0), *(pa.array([], kind) for kind in kinds)],
                 ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids],
             )
+        codes.known = {}  # the worker process may live on for other tasks
 
     kind = docs.schema[doc_id].dataType.simpleString()
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids

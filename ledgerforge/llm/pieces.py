@@ -51,14 +51,17 @@ class PieceCodes:
     """Token ids of texts, packed as little-endian unsigned 32-bit numbers.
 
     ``encode`` gives the packed ids of many pieces at once.  At most about
-    ``REMEMBERED`` pieces are kept in mind; forgetting them costs time only.
+    ``remembered`` pieces are kept in mind; forgetting them costs time only.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self.encode, self.known = encode, {}
+    def __init__(
+        self, encode: Callable[[list[str]], list[bytes]], group_chars: int = GROUP_CHARS, remembered: int = REMEMBERED
+    ):
+        self.encode, self.group_chars, self.remembered = encode, group_chars, remembered
+        self.known: dict[str, bytes] = {}
 
     def packed(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """The packed ids of each text, working on ``GROUP_CHARS`` at a time."""
+        """The packed ids of each text, working on ``group_chars`` at a time."""
         begun: list[bytes] = []
         group, chars = [], 0
         for text in texts:
@@ -66,14 +69,14 @@ class PieceCodes:
             for segment in (*parts, last):
                 group.append((segment, segment is last))
                 chars += len(segment)
-                if chars >= GROUP_CHARS:
+                if chars >= self.group_chars:
                     yield from self._texts(group, begun)
                     group, chars = [], 0
         yield from self._texts(group, begun)
 
     def _texts(self, group: list[tuple[str, bool]], begun: list[bytes]) -> Iterator[bytes]:
         """The texts that end in ``group``; the ids of one that goes on stay in ``begun``."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known = {}
         keys = [keys_of(segment) for segment, _ in group]
         new = list(set().union(*keys).difference(self.known))
