@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerforge.llm.tables import written
+
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """When each domain was on each list: list_name, domain, starts_at, ends_at (NULL: still on it).
@@ -47,7 +49,8 @@ def filter_urls(captures: DataFrame, entries: DataFrame, url: str = "url", fetch
         {"__host": host, "__at": captures[fetched_at].cast("timestamp")}
     )
     hosts = rows.select(F.col("__host").alias("host")).dropna().distinct()
-    spans = _host_timelines(hosts, validity_intervals(entries)).select(
+    # Read back from a table, so that the join can split a host with very many captures.
+    spans = written(_host_timelines(hosts, validity_intervals(entries)), "host-timelines").select(
         F.col("host").alias("__listed"), F.col("from_at").alias("__from"), F.col("until_at").alias("__until"), "lists"
     )
     # Captures without a host are spread out, so that they don't meet in one task.
