@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerforge.jobs.transactions import bronze_rows, silver, silver_accepted
 from ledgerforge.operators import gold, sketches
+from ledgerforge.session import work_root
 from ledgerforge.sources.tables import read_table
 
 
@@ -33,6 +34,15 @@ def cross_batch_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.cross_batch_duplicates(silver(spark, tables_dir))
 
 
+def unique_transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One accepted row per transaction id; later repeats are written beside the rows kept."""
+    accepted, root = silver_accepted(spark, tables_dir), work_root(spark, "transaction-history")
+    gold.unique_transactions(accepted).write.parquet(f"{root}/kept")
+    kept = spark.read.parquet(f"{root}/kept")
+    gold.later_repeats(accepted, kept).write.parquet(f"{root}/set_aside")
+    return kept
+
+
 def account_reference_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.account_reference_check(silver_accepted(spark, tables_dir), read_table(spark, tables_dir, "accounts"))
 

@@ -50,6 +50,10 @@ def positive_account_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acc.positive_account_totals(_ledger(spark, tables_dir))
 
 
+def customer_account_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acc.customer_account_totals(_ledger(spark, tables_dir), _accounts(spark, tables_dir))
+
+
 def orphan_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acc.orphan_transactions(_ledger(spark, tables_dir), _accounts(spark, tables_dir))
 

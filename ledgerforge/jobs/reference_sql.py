@@ -272,6 +272,13 @@ due AS (
 SELECT order_id, order_date, due_extract, first_extract, n_rows FROM due WHERE first_extract > due_extract
 """
 
+CUSTOMER_ACCOUNT_TOTALS = """
+WITH held AS (SELECT DISTINCT customer_id, account_id FROM accounts)
+SELECT customer_id, COUNT(DISTINCT h.account_id) AS n_accounts, COUNT(DISTINCT p.account_id) AS n_active_accounts,
+       COUNT(p.account_id) AS n_transactions, CAST(SUM(p.amount) AS DECIMAL(38,2)) AS total_amount
+FROM held h LEFT JOIN posted_transactions p USING (account_id) GROUP BY customer_id
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "filter_by_sign": LEDGER_BY_SIGN,
     "amount_correction": LEDGER_WITH_CORRECTIONS,
@@ -279,6 +286,7 @@ REFERENCE_SQL: dict[str, str] = {
     "account_totals": ACCOUNT_TOTALS,
     "high_value_accounts": HIGH_VALUE_ACCOUNTS,
     "positive_account_totals": POSITIVE_ACCOUNT_TOTALS,
+    "customer_account_totals": CUSTOMER_ACCOUNT_TOTALS,
     "orphan_transactions": ORPHAN_LEDGER_ROWS,
     "known_account_transactions": KNOWN_ACCOUNT_LEDGER_ROWS,
     "account_summary_report": ACCOUNT_SUMMARY,

@@ -21,12 +21,16 @@ from ledgerforge.plans.runlog import run_status
 from ledgerforge.plans.warehouse import (
     ALL_TABLES,
     DEFAULT_CALENDAR,
+    STAGING_TABLES,
     Warehouse,
     WarehouseSources,
+    facts_as_of,
+    quarantined_rows,
     run_log_table,
+    staged_missing_references,
     staging_changes,
 )
-from ledgerforge.schemas import SOURCE_LENGTH_LIMITS, SOURCE_TABLES
+from ledgerforge.schemas import RUN_STATUSES, SOURCE_LENGTH_LIMITS, SOURCE_TABLES
 from ledgerforge.session import work_root
 from ledgerforge.sources.extracts import extract_dates, state_as_of
 from ledgerforge.sources.tables import read_table
@@ -34,6 +38,7 @@ from ledgerforge.sources.tables import read_table
 # Point-in-time parameters of the lookup jobs.
 STATE_AS_OF = dt.date(2025, 7, 1)
 VERSION_AS_OF = dt.datetime(2025, 7, 1, 0, 0, 0)
+FACTS_AS_OF = dt.datetime(2025, 7, 1, 0, 0, 0)
 
 
 def sources(spark: SparkSession, tables_dir: str) -> WarehouseSources:
@@ -223,6 +228,16 @@ def staging_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return _union(parts)
 
 
+def staging_reference_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged orders and items of each run whose customer, order or product isn't staged."""
+    return staged_missing_references(replay(spark, tables_dir, STAGING_TABLES))
+
+
+def warehouse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and items that each run set aside, with the reference they miss."""
+    return quarantined_rows(replay(spark, tables_dir, ["stg_orders", "stg_order_items"]))
+
+
 # Dimensions -------------------------------------------------------------------
 
 def dim_customer_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,6 +317,11 @@ def fact_sales_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _final_facts(replay(spark, tables_dir)).select("sales_key", *FACT_OUTPUT)
 
 
+def fact_sales_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The facts as the run of ``FACTS_AS_OF`` published them, whatever later runs changed."""
+    return facts_as_of(replay(spark, tables_dir), FACTS_AS_OF)
+
+
 def monthly_sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = replay(spark, tables_dir)
     facts = warehouse.published("fact_sales")
@@ -382,6 +402,19 @@ def etl_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def check_value_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales amounts too large for the facts, and run log events with an unknown status."""
+    items = stage_order_items(spark, tables_dir).where("is_valid").withColumn(
+        "sales_amount", F.col("quantity") * F.col("unit_price")
+    )
+    events = _failure_scenario(spark, tables_dir, attempts=3).run_log()
+    amounts = quality.check_decimal_range(items, "order_item_id", "sales_amount", "decimal(12,2)")
+    statuses = quality.check_allowed_values(events, "run_id", "status", RUN_STATUSES)
+    return amounts.select(F.lit("fact_sales").alias("table_name"), "*").unionByName(
+        statuses.select(F.lit("etl_run").alias("table_name"), "*")
+    )
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     result = parts[0]
     for part in parts[1:]:

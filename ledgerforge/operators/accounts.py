@@ -81,6 +81,22 @@ def account_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
+def customer_account_totals(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per customer of the account master: accounts, active ones, ledger rows and their total.
+
+    Repeated account rows count once; an account listed under several customers
+    counts for each.  The ledger is aggregated by account before the join, so a
+    busy account moves as one row.
+    """
+    totals = account_totals(ledger)
+    return accounts.select("customer_id", "account_id").distinct().join(totals, "account_id", "left").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_accounts"),
+        F.count("num_transactions").alias("n_active_accounts"),
+        F.coalesce(F.sum("num_transactions"), F.lit(0)).alias("n_transactions"),
+        F.sum("total_amount").cast("decimal(38,2)").alias("total_amount"),
+    )
+
+
 def high_value_accounts(totals: DataFrame, threshold: Decimal = HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Totals strictly above the threshold (a HAVING filter)."""
     return totals.where(F.col("total_amount") > F.lit(threshold))

@@ -150,6 +150,24 @@ def cross_batch_duplicates(silver: DataFrame) -> DataFrame:
     )
 
 
+def unique_transactions(accepted: DataFrame) -> DataFrame:
+    """Per transaction id the accepted row of its earliest batch, and how many later ones there are.
+
+    Ids occur once per batch in ``accepted``, so the order of loads doesn't matter.
+    """
+    values = ["account_id", "created_date", "amount", "currency", "transaction_type", "batch_date"]
+    kept = accepted.groupBy("transaction_id").agg(
+        F.min_by(F.struct(*values), "batch_date").alias("_kept"), (F.count(F.lit(1)) - 1).alias("n_set_aside")
+    )
+    return kept.select("transaction_id", "_kept.*", "n_set_aside")
+
+
+def later_repeats(accepted: DataFrame, kept: DataFrame) -> DataFrame:
+    """Accepted rows whose id an earlier batch holds already, with that batch as ``kept_batch_date``."""
+    first = kept.where("n_set_aside > 0").select("transaction_id", F.col("batch_date").alias("kept_batch_date"))
+    return accepted.join(first, "transaction_id").where(F.col("batch_date") > F.col("kept_batch_date"))
+
+
 def account_reference_check(accepted: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accepted rows whose account is missing (NULL or '') or unknown to the master (exact match)."""
     known = accounts.select("account_id").distinct().withColumn("_known", F.lit(True))

@@ -60,6 +60,22 @@ def check_max_length(df: DataFrame, id_column: str, limits: Mapping[str, int]) -
     )
 
 
+def check_decimal_range(df: DataFrame, id_column: str, column: str, declared: str) -> DataFrame:
+    """Values of a decimal column that don't fit the declared decimal type, as text."""
+    value = F.col(column)
+    return df.where(value.isNotNull() & value.try_cast(declared).isNull()).select(
+        F.col(id_column).alias("row_id"), F.lit(column).alias("column_name"), value.cast("string").alias("value")
+    )
+
+
+def check_allowed_values(df: DataFrame, id_column: str, column: str, allowed: Sequence[str]) -> DataFrame:
+    """Values other than the allowed ones; NULL isn't allowed."""
+    value = F.col(column)
+    return df.where(value.isNull() | ~value.isin(*allowed)).select(
+        F.col(id_column).alias("row_id"), F.lit(column).alias("column_name"), value.alias("value")
+    )
+
+
 def check_version_overlap(dim: DataFrame, key: str, surrogate: str) -> DataFrame:
     """Pairs of distinct versions of a key whose [from, to) intervals intersect.
 

@@ -91,24 +91,21 @@ def stage_order_items(items: DataFrame) -> DataFrame:
     )
 
 
-def split_items_by_reference(
-    staged_items: DataFrame, orders: DataFrame, products: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Items whose order and product exist in the source state, and the set-aside rest.
+def missing_references(customers: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders and items that refer to a customer, order or product that isn't there.
 
-    The set-aside frame names the first missing reference ('order_id' before
-    'product_id') and its value, for a quarantine output.
+    One row per source row and missing reference: table_name, row_id,
+    column_name, missing_value.  A NULL reference counts as missing.
     """
-    order_ids = orders.select(F.col("order_id").alias("_order_ref")).distinct()
-    product_ids = products.select(F.col("product_id").alias("_product_ref")).distinct()
-    marked = staged_items.join(order_ids, F.col("order_id") == F.col("_order_ref"), "left").join(
-        product_ids, F.col("product_id") == F.col("_product_ref"), "left"
-    )
-    ok = F.col("_order_ref").isNotNull() & F.col("_product_ref").isNotNull()
-    kept = marked.where(ok).select(*staged_items.columns)
-    missing_column = F.when(F.col("_order_ref").isNull(), F.lit("order_id")).otherwise(F.lit("product_id"))
-    missing_value = F.when(F.col("_order_ref").isNull(), F.col("order_id")).otherwise(F.col("product_id"))
-    set_aside = marked.where(~ok).select(
-        *staged_items.columns, missing_column.alias("missing_column"), missing_value.alias("missing_value")
-    )
-    return kept, set_aside
+    parts = [
+        child.join(parent.select(column), column, "left_anti").select(
+            F.lit(table).alias("table_name"), F.col(row_id).alias("row_id"), F.lit(column).alias("column_name"),
+            F.col(column).alias("missing_value"),
+        )
+        for table, child, row_id, parent, column in [
+            ("src_orders", orders, "order_id", customers, "customer_id"),
+            ("src_order_items", items, "order_item_id", orders, "order_id"),
+            ("src_order_items", items, "order_item_id", products, "product_id"),
+        ]
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -3,7 +3,7 @@
 Storage layout under a warehouse root::
 
     <root>/<table>/run_id=<N>/      one immutable snapshot per table and run
-    <root>/quarantine_order_items/run_id=<N>/
+    <root>/quarantine/run_id=<N>/   source rows set aside for a missing reference
     <root>/_run_log/                append-only status events
 
 A run writes every table it changes to its own run-scoped folder, checks
@@ -34,7 +34,7 @@ from ledgerforge.operators import facts as fct
 from ledgerforge.operators import merge, quality, staging
 from ledgerforge.plans.runlog import RunLog
 from ledgerforge.schemas import RUN_SUCCESS
-from ledgerforge.sources.extracts import advance_state, state_as_of
+from ledgerforge.sources.extracts import state_as_of
 
 STATE_TABLES = {
     "state_customers": ("customers", "customer_id"),
@@ -97,9 +97,9 @@ def _staging_schema(incoming: DataFrame) -> T.StructType:
     return T.StructType(fields)
 
 
-def run_timestamp(day: dt.date) -> F.Column:
-    """Midnight of a day as a zone-less timestamp literal."""
-    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+def run_timestamp(at: dt.datetime) -> F.Column:
+    """A run's time as a zone-less timestamp literal."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 class Warehouse:
@@ -147,7 +147,10 @@ class Warehouse:
         tables: Iterable[str] = ALL_TABLES,
         raise_on_failure: bool = True,
     ) -> dict:
-        """One run at ``run_ts`` (midnight) over the source state as of that day.
+        """One run at ``run_ts`` (a date means its midnight) over the source state as of that day.
+
+        The state is built from all extracts up to that day, so an extract that
+        was completed or corrected after an earlier run takes effect.
 
         The calendar arguments only extend the calendar; they never filter
         sources.  Returns the final log event as a dict.
@@ -156,11 +159,11 @@ class Warehouse:
         run_id, published = self.log.next_run_and_published()
         previous = dict(published["snapshots"]) if published else {}
         self._published_event = published
-        run_time = dt.datetime.combine(run_ts, dt.time())
+        run_time = run_ts if isinstance(run_ts, dt.datetime) else dt.datetime.combine(run_ts, dt.time())
         self.log.start(run_id, run_time)
         event = {"run_id": run_id, "run_ts": run_time}
         try:
-            snapshots, counts = self._run_steps(sources, run_id, run_ts, calendar_start, calendar_end, tables, previous)
+            snapshots, counts = self._run_steps(sources, run_id, run_time, calendar_start, calendar_end, tables, previous)
             self.log.succeed(run_id, run_time, snapshots=snapshots, counts=counts)
             event.update(status=RUN_SUCCESS, error_message=None, snapshots=snapshots, counts=counts)
         except Exception as error:
@@ -172,14 +175,6 @@ class Warehouse:
                 raise WarehouseRunError(f"warehouse run {run_id} failed: {error}") from error
         return event
 
-    def _state_day(self, previous: dict[str, int]) -> dt.date | None:
-        """The run date of the published source state: every run writes it, so it is the
-        published run's date."""
-        event = getattr(self, "_published_event", None)
-        if event is None or previous.get("state_customers") != event["run_id"]:
-            return None
-        return event["run_ts"].date()
-
     def _key_base(self, table: str, column: str, current_table: DataFrame | None) -> int:
         """Largest surrogate key of a table: recorded by the published run, else computed."""
         event = getattr(self, "_published_event", None)
@@ -197,24 +192,16 @@ class Warehouse:
         found = {row["table"]: row["count"] for row in counted}
         return {t: found.get(t, 0) for t in snapshots}
 
-    def _run_steps(self, sources, run_id, run_ts, calendar_start, calendar_end, tables, previous) -> dict[str, int]:
+    def _run_steps(self, sources, run_id, run_time, calendar_start, calendar_end, tables, previous) -> dict[str, int]:
         spark = self.spark
         snapshots = dict(previous)
-        stamp = run_timestamp(run_ts)
+        stamp = run_timestamp(run_time)
         current: dict[str, DataFrame] = {t: self._read(t, r) for t, r in previous.items()}
 
-        # Source state as of the run: the previous run's state advanced by the new extracts
-        # (or built from all extracts on the first run), written once and read by every step.
-        state_day = self._state_day(previous)
-
+        # Source state as of the run, written once and read by every step.
         def source_state(table: str) -> tuple[str, DataFrame]:
             field, key = STATE_TABLES[table]
-            extracts = getattr(sources, field)
-            if table in current and state_day is not None and state_day <= run_ts:
-                state = advance_state(current[table], extracts, key, state_day, run_ts)
-            else:
-                state = state_as_of(extracts, key, run_ts)
-            return table, self._write(state, table, run_id)
+            return table, self._write(state_as_of(getattr(sources, field), key, run_time.date()), table, run_id)
 
         with ThreadPoolExecutor(max_workers=len(STATE_TABLES)) as pool:
             for table, written in pool.map(source_state, list(STATE_TABLES)):
@@ -232,9 +219,13 @@ class Warehouse:
             return table, self._write(merge.upsert(target, incoming, spec, stamp), table, run_id)
 
         def stage_items() -> tuple[str, DataFrame]:
-            kept, set_aside = staging.split_items_by_reference(staging.stage_order_items(items), orders, products)
-            self._write(set_aside, "quarantine_order_items", run_id)
-            return stage("stg_order_items", kept, merge.STAGING_ORDER_ITEMS)
+            known = items.join(orders.select("order_id"), "order_id", "left_semi").join(
+                products.select("product_id"), "product_id", "left_semi"
+            )
+            return stage("stg_order_items", staging.stage_order_items(known), merge.STAGING_ORDER_ITEMS)
+
+        def set_aside() -> tuple[str, DataFrame]:
+            return "quarantine", self._write(staging.missing_references(customers, products, orders, items), "quarantine", run_id)
 
         def dimension(table: str) -> tuple[str, DataFrame]:
             spec, feed_of, source = {
@@ -269,6 +260,7 @@ class Warehouse:
             base = self._key_base("fact_sales", "sales_key", current.get("fact_sales"))
             return "fact_sales", self._write(fct.fact_sales_upsert(facts, built, base, self.key_buckets), "fact_sales", run_id)
 
+        references = not {"stg_orders", "stg_order_items"}.isdisjoint(tables)
         # Steps of one phase are independent, so their Spark jobs are submitted concurrently.
         phases = [
             {
@@ -276,12 +268,13 @@ class Warehouse:
                 "stg_products": lambda: stage("stg_products", staging.stage_products(products), merge.STAGING_PRODUCTS),
                 "stg_orders": lambda: stage("stg_orders", staging.stage_orders(orders, customers), merge.STAGING_ORDERS),
                 "stg_order_items": stage_items,
+                "quarantine": set_aside,
             },
             {"dim_customer": lambda: dimension("dim_customer"), "dim_product": lambda: dimension("dim_product"), "dim_date": calendar},
             {"fact_sales": fact_sales},
         ]
         for phase in phases:
-            steps = [step for table, step in phase.items() if table in tables]
+            steps = [step for table, step in phase.items() if table in tables or table == "quarantine" and references]
             with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
                 for done in pool.map(lambda step: step(), steps):
                     if done is not None:
@@ -396,15 +389,52 @@ def staging_changes(warehouse: Warehouse) -> DataFrame:
     return _union(parts)
 
 
-def run_status_row(event: dict) -> dict:
-    counts = event.get("counts") or {}
-    return {
-        "run_id": event["run_id"],
-        "run_ts": event["run_ts"],
-        "status": event["status"],
-        "error_message": event["error_message"],
-        **{f"n_{t}": counts.get(t) for t in ALL_TABLES},
-    }
+def successful_runs(warehouse: Warehouse) -> list[tuple[dt.datetime, dict[str, DataFrame]]]:
+    """Time and published tables of each successful run, in order."""
+    events = warehouse.run_log().where(F.col("status") == RUN_SUCCESS).select("run_id", "run_ts", "snapshots")
+    return [
+        (event["run_ts"], {table: warehouse._read(table, run) for table, run in event["snapshots"].items()})
+        for event in events.orderBy("run_id").collect()
+    ]
+
+
+def quarantined_rows(warehouse: Warehouse) -> DataFrame:
+    """What each successful run set aside: a row per source row and missing reference."""
+    return _union(
+        [
+            tables["quarantine"].select(run_timestamp(at).alias("run_ts"), "*")
+            for at, tables in successful_runs(warehouse)
+            if "quarantine" in tables
+        ]
+    )
+
+
+def staged_missing_references(warehouse: Warehouse) -> DataFrame:
+    """Staged orders and items of each successful run whose customer, order or product isn't staged."""
+    parts = []
+    for at, tables in successful_runs(warehouse):
+        found = staging.missing_references(*(tables[name] for name in STAGING_TABLES))
+        parts.append(
+            found.select(
+                run_timestamp(at).alias("run_ts"), F.regexp_replace("table_name", "^src_", "").alias("child_table"),
+                F.col("row_id").alias("child_id"), "column_name", "missing_value",
+            )
+        )
+    return _union(parts)
+
+
+def facts_as_of(warehouse: Warehouse, at: dt.datetime) -> DataFrame:
+    """The facts that the latest successful run at ``at`` published, with their customers and products as published then."""
+    tables = [tables for run_ts, tables in successful_runs(warehouse) if run_ts == at]
+    if not tables:
+        raise ValueError(f"no successful run at {at}")
+    customers = tables[-1]["dim_customer"].select("customer_key", "customer_id", "first_name", "last_name", "email")
+    products = tables[-1]["dim_product"].select("product_key", "product_id", "product_name", "category", "price")
+    joined = tables[-1]["fact_sales"].join(customers, "customer_key", "left").join(products, "product_key", "left")
+    return joined.select(
+        "order_item_id", "order_id", *customers.columns[1:], *products.columns[1:], "date_key", "quantity", "unit_price",
+        "sales_amount",
+    )
 
 
 def run_log_table(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
@@ -415,7 +445,3 @@ def run_log_table(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
         "run_id", "run_ts", "status", "error_message",
         *[F.try_element_at("counts", F.lit(t)).alias(f"n_{t}") for t in ALL_TABLES],
     )
-
-
-def is_success(event: dict) -> bool:
-    return event["status"] == RUN_SUCCESS

@@ -91,3 +91,4 @@ SOURCE_TABLES = {
 RUN_RUNNING = "Running"
 RUN_SUCCESS = "Success"
 RUN_FAILED = "Failed"
+RUN_STATUSES = [RUN_RUNNING, RUN_SUCCESS, RUN_FAILED]

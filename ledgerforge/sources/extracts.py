@@ -54,24 +54,3 @@ def state_as_of(
         )
     )
     return picked.select(key, *[F.col(f"_r.{c}").alias(c) for c in columns], F.col("_r.last_extract").alias("last_extract"))
-
-
-def advance_state(
-    previous: DataFrame, extracts: DataFrame, key: str, after: dt.date, as_of: dt.date
-) -> DataFrame:
-    """State as of ``as_of`` from the state as of ``after`` plus the extracts in between.
-
-    Equal to :func:`state_as_of` at ``as_of`` when ``previous`` is the state at
-    ``after``, but it reads only the new extracts (the filter on extract_date
-    reaches the scan), so a run costs the size of the state plus the delta,
-    not the whole extract history.
-    """
-    columns = [c for c in previous.columns if c not in (key, "last_extract")]
-    delta = extracts.where((F.col("extract_date") > F.lit(after)) & (F.col("extract_date") <= F.lit(as_of))).select(
-        key, *columns, F.col("extract_date").alias("last_extract")
-    )
-    rows = previous.select(key, *columns, "last_extract").unionByName(delta)
-    picked = rows.groupBy(key).agg(
-        F.max_by(F.struct(*columns, "last_extract"), _latest_first("last_extract", columns)).alias("_r")
-    )
-    return picked.select(key, *[F.col(f"_r.{c}").alias(c) for c in columns], F.col("_r.last_extract").alias("last_extract"))

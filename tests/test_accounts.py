@@ -151,3 +151,25 @@ def test_file_rejection_rates(spark):
     silver = spark.createDataFrame(rows, "source_file string, batch_date date, is_valid_record boolean, rejection_reasons array<string>")
     got = {r.source_file: (r.n_rows, r.n_rejected, r.top_reason) for r in gold.file_rejection_rates(silver).collect()}
     assert got == {"f1": (3, 2, "INVALID_AMOUNT"), "f2": (1, 0, None)}
+
+
+def test_repeated_transactions_count_once(spark):
+    day = [dt.date(2026, 3, d) for d in (1, 2, 3)]
+    rows = [("T1", "5.00", day[1]), ("T1", "4.00", day[0]), ("T1", "4.00", day[2]), ("t1", "1.00", day[2])]
+    accepted = spark.createDataFrame(
+        [(i, "P7", day[0], Decimal(amount), "JMD", "Deposit", batch) for i, amount, batch in rows],
+        "transaction_id string, account_id string, created_date date, amount decimal(18,2), currency string, "
+        "transaction_type string, batch_date date",
+    )
+    kept = gold.unique_transactions(accepted)
+    assert sorted((r.transaction_id, str(r.amount), r.batch_date, r.n_set_aside) for r in kept.collect()) == [
+        ("T1", "4.00", day[0], 2), ("t1", "1.00", day[2], 0)]
+    aside = gold.later_repeats(accepted, kept).collect()
+    assert sorted((r.transaction_id, r.batch_date, r.kept_batch_date) for r in aside) == [("T1", day[1], day[0]), ("T1", day[2], day[0])]
+
+
+def test_customers_total_their_accounts(spark):
+    accounts = [*ACCOUNTS, ("P7", "C1", "Loan"), ("P8", "C1", "Loan"), ("P6", "C4", "Loan")]
+    found = acc.customer_account_totals(ledger(spark, BASE + [("L-8", "P7", None)]), spark.createDataFrame(accounts, ACCOUNT))
+    assert sorted(map(tuple, found.collect())) == [
+        ("C1", 2, 2, 4, Decimal("62.50")), ("C2", 1, 1, 1, Decimal("-12.50")), ("C3", 1, 1, 1, Decimal("1200.00")), ("C4", 1, 0, 0, None)]

@@ -1,6 +1,7 @@
 """Surrogate keys and constraint checks."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -46,18 +47,28 @@ def test_quality_checks(spark):
     assert sorted((r.k, r.n_rows, r.n_distinct) for r in quality.check_unique_key(dup, ["k"]).collect()) == [(1, 2, 1), (2, 2, 2)]
 
 
-def test_advancing_state_equals_state_from_all_extracts(spark):
-    from ledgerforge.sources.extracts import advance_state, state_as_of
+def test_state_holds_the_latest_row_of_each_id(spark):
+    from ledgerforge.sources.extracts import state_as_of
 
     d1, d2, d3 = dt.date(2025, 1, 1), dt.date(2025, 7, 1), dt.date(2026, 1, 1)
     rows = [(1, "a", d1), (2, "b", d1), (1, "a2", d2), (3, "c", d2), (3, "c", d2), (2, "b3", d3), (4, "d", d3)]
     extracts = spark.createDataFrame(rows, "id long, v string, extract_date date")
     full = state_as_of(extracts, "id", d3)
-    advanced = advance_state(advance_state(state_as_of(extracts, "id", d1), extracts, "id", d1, d2), extracts, "id", d2, d3)
-    assert sorted(map(tuple, advanced.select(*full.columns).collect())) == sorted(map(tuple, full.collect()))
+    assert sorted(tuple(r) for r in state_as_of(extracts, "id", d2).collect()) == [(1, "a2", d2), (2, "b", d1), (3, "c", d2)]
     assert sorted(tuple(r) for r in full.collect()) == [(1, "a2", d2), (2, "b3", d3), (3, "c", d2), (4, "d", d3)]
 
 
+def test_values_out_of_range_or_not_allowed(spark):
+    amounts = spark.createDataFrame(
+        [(1, Decimal("99.99")), (2, Decimal("100.00")), (3, Decimal("-100.00")), (4, None)], "id long, amount decimal(21,2)"
+    )
+    found = quality.check_decimal_range(amounts, "id", "amount", "decimal(4,2)").collect()
+    assert sorted((r.row_id, r.column_name, r.value) for r in found) == [(2, "amount", "100.00"), (3, "amount", "-100.00")]
+    states = spark.createDataFrame([(1, "on"), (2, "On"), (3, None)], "id long, state string")
+    found = quality.check_allowed_values(states, "id", "state", ["on", "off"]).collect()
+    assert sorted((r.row_id, r.value) for r in found) == [(2, "On"), (3, None)]
+
+
 def test_defaults_fill_only_absent_columns(spark):
     df = spark.createDataFrame([(1, None)], "run_id long, status string")
     out = quality.with_defaults(df, {"status": F.lit("Running"), "is_current": F.lit(True)}).first()

@@ -15,6 +15,7 @@ JOBS = {
     "account_totals": ledger.account_totals,
     "high_value_accounts": ledger.high_value_accounts,
     "positive_account_totals": ledger.positive_account_totals,
+    "customer_account_totals": ledger.customer_account_totals,
     "orphan_transactions": ledger.orphan_transactions,
     "known_account_transactions": ledger.known_account_transactions,
     "account_summary_report": ledger.account_summary_report,

@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerforge.plans.runlog import run_status
-from ledgerforge.plans.warehouse import Warehouse, WarehouseRunError, WarehouseSources
+from ledgerforge.plans.warehouse import (
+    Warehouse,
+    WarehouseRunError,
+    WarehouseSources,
+    facts_as_of,
+    quarantined_rows,
+    staged_missing_references,
+)
 
 D1 = dt.date(2024, 12, 31)
 D2 = dt.date(2025, 1, 1)
@@ -191,3 +198,31 @@ def test_staging_changes_per_run(spark, scratch):
     assert got[(1, "stg_customers")] == (4, 0, 0)
     assert got[(2, "stg_customers")] == (0, 1, 3)
     assert got[(2, "stg_order_items")] == (0, 0, 6)
+
+
+def test_corrected_extract_takes_effect_when_its_date_runs_again(spark, scratch):
+    wh = Warehouse(spark, scratch + "/wh", key_buckets=4)
+    free = [(pid, name, category, Decimal("0.00")) for pid, name, category, _ in PRODUCTS[:2]]
+    wh.run(sources(spark, [(D1, CUSTOMERS, free, ORDERS, ITEMS[:3])]), D1, *CAL)
+    # The toaster isn't delivered yet, so its item waits in quarantine.
+    assert sorted(r.order_item_id for r in wh.published("fact_sales").collect()) == [1, 3]
+    assert [tuple(r)[1:] for r in quarantined_rows(wh).collect()] == [("src_order_items", 2, "product_id", 530)]
+    wh.run(sources(spark, [(D1, CUSTOMERS, PRODUCTS, ORDERS, ITEMS)]), dt.datetime(2024, 12, 31, 1), *CAL)
+    assert fact_summary(wh) == (6, 21, Decimal("419.90"))
+    assert {r.product_id: r.price for r in wh.published("dim_product").collect()} == {r[0]: r[3] for r in PRODUCTS}
+    first = {r.order_item_id: (r.product_name, r.price) for r in facts_as_of(wh, ts("2024-12-31 00:00:00")).collect()}
+    assert first == {1: ("Bell", Decimal("0.00")), 3: ("Rain cape", Decimal("0.00"))}
+    assert wh.published("quarantine").count() == 0
+
+
+def test_orders_of_unknown_customers_are_set_aside_and_reported(spark, scratch):
+    wh = Warehouse(spark, scratch + "/wh", key_buckets=4)
+    orders = [*ORDERS, (9500, 99, ts("2024-08-01 00:00:00"), "DONE")]
+    items = [*ITEMS, (7, 9500, 510, 1, Decimal("12.50")), (8, 9999, 777, 1, Decimal("1.00"))]
+    src = sources(spark, [(D1, CUSTOMERS, PRODUCTS, orders, items)])
+    wh.run(src, D1, *CAL, tables=["stg_customers", "stg_products", "stg_orders", "stg_order_items"])
+    assert sorted(tuple(r)[1:] for r in quarantined_rows(wh).collect()) == [
+        ("src_order_items", 8, "order_id", 9999), ("src_order_items", 8, "product_id", 777), ("src_orders", 9500, "customer_id", 99)]
+    assert sorted(r.order_item_id for r in wh.published("stg_order_items").collect()) == [1, 2, 3, 4, 5, 6, 7]
+    # Item 7 is staged although its order isn't.
+    assert [tuple(r)[1:] for r in staged_missing_references(wh).collect()] == [("order_items", 7, "order_id", 9500)]
