@@ -40,7 +40,7 @@ class MergeReplay:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.none = max(ranks.values()) + 1
-        self.first = np.array([ranks[bytes([b])] for b in range(256)])
+        self.first = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = {
             ranks[token[:i]] * (self.none + 1) + ranks[token[i:]]: rank
             for token, rank in ranks.items()
@@ -48,11 +48,12 @@ class MergeReplay:
             if token[:i] in ranks and token[i:] in ranks
         }
         self.pairs = np.array(sorted(pairs))
-        self.merged = np.array([pairs[pair] for pair in self.pairs.tolist()])
+        self.merged = np.array([pairs[pair] for pair in self.pairs.tolist()], np.int32)
+        self.first_ranks = self._rank(self.first[:, None], self.first).ravel()  # by two bytes as one number
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each two neighbours as one token, or ``none``."""
-        pair = left * (self.none + 1) + right
+        pair = left.astype(np.int64) * (self.none + 1) + right
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.merged[at], self.none)
 
@@ -61,10 +62,13 @@ class MergeReplay:
         none = self.none
         size = sum(map(len, words))
         ends = np.cumsum([len(word) for word in words], dtype=np.int64)
-        ids = np.append(self.first[np.frombuffer(b"".join(words), np.uint8)], none)
-        after, before = np.arange(1, size + 2), np.arange(-1, size)
+        letters = np.frombuffer(b"".join(words), np.uint8)
+        ids = np.append(self.first[letters], np.int32(none))
+        after, before = np.arange(1, size + 2, dtype=np.int32), np.arange(-1, size, dtype=np.int32)
         after[ends - 1], before[ends - [len(word) for word in words]] = size, size
-        awaits = np.append(self._rank(ids[:-1], ids[after[:-1]]), none)
+        awaits = np.full(size + 1, none, np.int32)
+        awaits[: size - 1] = self.first_ranks[letters[:-1].astype(np.uint16) << 8 | letters[1:]]
+        awaits[ends - 1] = none
         early: list[int] = []
         for low in range(0, none, self.BAND):
             high = min(low + self.BAND, none)

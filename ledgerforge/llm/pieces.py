@@ -11,8 +11,8 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 
 SEGMENT_CHARS = 1 << 20
-GROUP_CHARS = 1 << 23
-REMEMBERED = 500_000
+GROUP_CHARS = 1 << 22
+REMEMBERED = 300_000
 
 _CROWDED = re.compile(r"\s\s")
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
