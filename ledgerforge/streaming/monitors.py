@@ -1,41 +1,39 @@
-"""Stateful streaming monitors over validated Silver output.
-
-Both are streaming aggregations: Spark keeps their state in the checkpoint's
-state store and its offsets in the checkpoint log, so a restarted query
-resumes where it stopped and a row is counted exactly once.  Partial
-aggregation happens before the state shuffle, so a hot account is combined
-map-side.
+"""Monitors that follow the Silver stream batch by batch.
+
+Both read the stream's record of validated batches, not its Silver files: a
+batch is recorded once, whereas its files are written again when the stream
+stops before recording it.  Each batch's figures are stored under its day and
+overwritten when it is measured again, so a batch counts once however often a
+monitor or the Silver stream restarts.  Rows are aggregated within their batch
+before anything is stored, and current values are sums over those figures.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerforge.operators.gold import signed_amount
-from ledgerforge.schemas import SILVER_COLUMNS
-
-
-def silver_side_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
-    return spark.readStream.schema(schema).parquet(folder).select(*SILVER_COLUMNS)
+from ledgerforge.streaming.silver_stream import DONE_SCHEMA, SilverStream
 
 
-def rejection_counts(silver_rows: DataFrame) -> DataFrame:
-    """Running counts per batch and reason code, plus a 'TOTAL' row per batch (all Silver rows)."""
+def rejection_figures(silver: SilverStream, batch_dates: list) -> DataFrame:
+    """Rows per batch and reason code, plus a 'TOTAL' row per batch (all Silver rows)."""
+    rows = silver.read_side("accepted", batch_dates).unionByName(silver.read_side("rejected", batch_dates))
     reasons = F.concat(F.col("rejection_reasons"), F.array(F.lit("TOTAL")))
     return (
-        silver_rows.select("batch_date", F.explode(reasons).alias("reason"))
+        rows.select("batch_date", F.explode(reasons).alias("reason"))
         .groupBy("batch_date", "reason")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
 
 
-def balance_updates(accepted_rows: DataFrame) -> DataFrame:
-    """Running balance, count and first/last day per account."""
-    return accepted_rows.groupBy("account_id").agg(
+def balance_figures(silver: SilverStream, batch_dates: list) -> DataFrame:
+    """Balance, count and first/last day that each batch's accepted rows give per account."""
+    return silver.read_side("accepted", batch_dates).groupBy("batch_date", "account_id").agg(
         F.sum(signed_amount()).cast("decimal(38,2)").alias("balance"),
         F.count(F.lit(1)).alias("n_transactions"),
         F.min("created_date").alias("first_date"),
@@ -43,22 +41,37 @@ def balance_updates(accepted_rows: DataFrame) -> DataFrame:
     )
 
 
-def write_changes(aggregate: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Emit changed groups each epoch into ``output/epoch=N`` (overwritten on replay)."""
+def follow_batches(
+    silver: SilverStream, figures: Callable[[SilverStream, list], DataFrame], output: str, checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Store the ``figures`` of each validated batch in ``output``, as the Silver stream records it."""
 
-    def sink(changed: DataFrame, epoch_id: int) -> None:
-        changed.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.mode("overwrite").parquet(
-            os.path.join(output, f"epoch={epoch_id}")
-        )
+    def measure(records: DataFrame, epoch_id: int) -> None:
+        # One row per batch day reaches the driver.
+        days = [row["batch_date"] for row in records.select("batch_date").distinct().collect()]
+        if days:
+            (
+                figures(silver, days).withColumn("_batch", F.col("batch_date"))
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(output)
+            )
 
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    records = silver.spark.readStream.schema(DONE_SCHEMA).option("recursiveFileLookup", "true").parquet(silver.done_path)
+    writer = records.writeStream.foreachBatch(measure).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def latest_values(spark: SparkSession, output: str, key: list[str]) -> DataFrame:
-    """Current value per key: the row of the latest epoch that changed it."""
-    changes = spark.read.parquet(output)
-    value_columns = [c for c in changes.columns if c not in key and c != "epoch"]
-    latest = changes.groupBy(*key).agg(F.max_by(F.struct(*value_columns), "epoch").alias("_v"))
-    return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in value_columns])
+def current_rejections(spark: SparkSession, output: str) -> DataFrame:
+    """Rejection counts of all batches measured so far."""
+    return spark.read.parquet(output).select("batch_date", "reason", "n_rows")
+
+
+def current_balances(spark: SparkSession, output: str) -> DataFrame:
+    """Account balances over all batches measured so far."""
+    return spark.read.parquet(output).groupBy("account_id").agg(
+        F.sum("balance").cast("decimal(38,2)").alias("balance"),
+        F.sum("n_transactions").alias("n_transactions"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )

@@ -95,5 +95,9 @@ class SilverStream:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
         return writer.start()
 
-    def read_side(self, side: str) -> DataFrame:
-        return self.spark.read.parquet(self.side_path(side)).select(*SILVER_COLUMNS)
+    def read_side(self, side: str, batch_dates: list | None = None) -> DataFrame:
+        """Accepted or rejected rows, of the given batches or of all."""
+        rows = self.spark.read.parquet(self.side_path(side))
+        if batch_dates is not None:
+            rows = rows.where(F.col("BatchDate").isin(*batch_dates))
+        return rows.select(*SILVER_COLUMNS)

@@ -5,12 +5,14 @@ import os
 from collections import Counter
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerforge.operators import gold
 from ledgerforge.operators import transactions as tx
 from ledgerforge.sources.csv_ingest import BRONZE_SCHEMA
-from ledgerforge.streaming import monitors
+from ledgerforge.streaming import monitors, silver_stream
 from ledgerforge.streaming.silver_stream import SilverStream
 
 D1, D2 = dt.date(2026, 9, 1), dt.date(2026, 9, 2)
@@ -52,12 +54,43 @@ def test_silver_stream_waits_for_complete_batches_and_survives_restart(spark, sc
     assert got == counted(tx.silver_transform(everything.drop("ingested_at_utc")), columns)
     assert {r.batch_date: r.reconciled for r in stream.validated().collect()} == {D1: True, D2: True}
 
-    balances_out, balances_cp = os.path.join(scratch, "balances"), os.path.join(scratch, "balances-cp")
-    accepted = monitors.silver_side_stream(spark, stream.side_path("accepted"), stream.read_side("accepted").schema)
-    monitors.write_changes(monitors.balance_updates(accepted), balances_out, balances_cp).awaitTermination()
-    monitors.write_changes(monitors.balance_updates(
-        monitors.silver_side_stream(spark, stream.side_path("accepted"), stream.read_side("accepted").schema)),
-        balances_out, balances_cp).awaitTermination()
-    streamed = {r.account_id: (r.balance, r.n_transactions) for r in monitors.latest_values(spark, balances_out, ["account_id"]).collect()}
-    batch = {r.account_id: (r.balance, r.n_transactions) for r in gold.account_balances(stream.read_side("accepted")).collect()}
-    assert streamed == batch and streamed[None] == (Decimal("7.50"), 1)
+
+def test_monitors_count_a_batch_once_when_its_files_are_written_again(spark, scratch, monkeypatch):
+    feed, checkpoint = os.path.join(scratch, "feed"), os.path.join(scratch, "checkpoint")
+    everything = bronze(spark, ROWS_D1_PART1 + ROWS_D1_PART2 + ROWS_D2)
+    expected = everything.groupBy("batch_date").agg(F.count(F.lit(1)).alias("n_rows"))
+    stream = SilverStream(spark, feed, expected, os.path.join(scratch, "silver"), os.path.join(scratch, "state"))
+    monitored = {
+        "balances": (monitors.balance_figures, monitors.current_balances),
+        "rejections": (monitors.rejection_figures, monitors.current_rejections),
+    }
+
+    def follow():
+        for name, (figures, _) in monitored.items():
+            out, progress = os.path.join(scratch, name), os.path.join(scratch, name + "-checkpoint")
+            monitors.follow_batches(stream, figures, out, progress).awaitTermination()
+
+    bronze(spark, ROWS_D1_PART1 + ROWS_D1_PART2).write.mode("append").parquet(feed)
+    stream.start(checkpoint).awaitTermination()
+    follow()
+
+    # The stream stops after it has written the second batch's files, before it records the batch.
+    bronze(spark, ROWS_D2).write.mode("append").parquet(feed)
+    with monkeypatch.context() as broken:
+        broken.setattr(silver_stream, "DONE_SCHEMA", "no schema")
+        broken.setattr(SilverStream, "validated", lambda self: spark.createDataFrame([(D1,)], "batch_date date"))
+        with pytest.raises(StreamingQueryException):
+            stream.start(checkpoint).awaitTermination()
+    assert D2 in {r.batch_date for r in stream.read_side("accepted").select("batch_date").collect()}
+    follow()
+    stream.start(checkpoint).awaitTermination()
+    follow()
+    follow()
+
+    balances = monitors.current_balances(spark, os.path.join(scratch, "balances"))
+    assert {r.account_id: (r.balance, r.n_transactions) for r in balances.collect()} == {
+        r.account_id: (r.balance, r.n_transactions) for r in gold.account_balances(stream.read_side("accepted")).collect()
+    }
+    assert [(r.balance, r.n_transactions) for r in balances.where("account_id IS NULL").collect()] == [(Decimal("7.50"), 1)]
+    totals = monitors.current_rejections(spark, os.path.join(scratch, "rejections")).where("reason = 'TOTAL'")
+    assert sorted((r.batch_date, r.n_rows) for r in totals.collect()) == [(D1, 3), (D2, 2)]
