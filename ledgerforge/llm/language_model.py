@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from ledgerforge.llm.tables import text_or_empty, written
 from ledgerforge.llm.words import named_texts
 
-# Output symbols: the end of a text, the most frequent words, and groups of the other words.
-FREQUENT, GROUPS = 128, 128
-SYMBOLS = FREQUENT + GROUPS
-# Words whose counts every task holds; the counts of rarer ones are joined.
-HELD_WORDS = 1 << 18
-SIZE, FAR, NOISE, BATCH, RATE = 16, 16, 64, 4096, 0.1
+# Words at least this frequent have vectors of their own; rarer ones share those of their group.
+LEAST_COUNT, GROUPS = 10, 128
+SIZE, FAR, BATCH, RATE = 16, 16, 4096, 0.1
+# Noise drawn for each step over classes, and for each word within its class.
+CLASS_NOISE, WORD_NOISE = 64, 2
 SCORED_TOGETHER = 1024
 END = np.int64(0)
 
@@ -29,104 +28,161 @@ def _group(heads: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class Weights:
-    """The model's numbers: word vectors, output vectors, weights of the places before a word, and biases."""
+class Vocabulary:
+    """The held words, by hash, with their counts and symbols; the symbols' classes and shares; totals over all words.
+
+    Symbols are the held words and the groups of the others.  They are numbered
+    by class, and there are about as many classes as symbols in one.
+    """
+
+    names: np.ndarray
+    counts: np.ndarray
+    symbols: np.ndarray
+    group_symbols: np.ndarray
+    group_weights: np.ndarray
+    class_starts: np.ndarray
+    classes: np.ndarray
+    shares: np.ndarray
+    tokens: int
+    distinct: int
 
-    words: np.ndarray
-    outputs: np.ndarray
-    places: np.ndarray
-    bias: np.ndarray
+    def look_up(self, names: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Symbol and count of each word; the count is -1 where it isn't held."""
+        at = np.minimum(np.searchsorted(self.names, names), len(self.names) - 1)
+        held = self.names[at] == names
+        return np.where(held, self.symbols[at], self.group_symbols[_group(heads)]), np.where(held, self.counts[at], -1)
 
-    @classmethod
-    def initial(cls, shares: np.ndarray) -> Weights:
-        """Small vectors, and biases that give each symbol its share."""
-        draw = np.random.default_rng(1)
-        vectors = draw.normal(0, 0.1, (2, SYMBOLS, SIZE)).astype(np.float32)
-        return cls(vectors[0], vectors[1], np.ones((3, SIZE), np.float32), np.log(shares).astype(np.float32))
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([part.ravel() for part in (self.words, self.outputs, self.places, self.bias)])
+class Weights:
+    """The model's numbers, as rows of one matrix.
 
-    @classmethod
-    def of(cls, flat: np.ndarray) -> Weights:
-        words, outputs, places, bias = np.split(flat.astype(np.float32), np.cumsum([SYMBOLS * SIZE] * 2 + [3 * SIZE]))
-        return cls(words.reshape(-1, SIZE), outputs.reshape(-1, SIZE), places.reshape(3, SIZE), bias)
+    Vectors of the symbols as context, their output vectors, output vectors of
+    the classes, and weights of the places before a word.  The last column of
+    output vectors is the bias.
+    """
 
-    def _near(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def __init__(self, known: Vocabulary):
+        """Small context vectors, and biases that give each class and symbol its share."""
+        self.known, count, classes = known, len(known.shares), len(known.class_starts) - 1
+        self.rows = np.zeros((2 * count + classes + 3, SIZE + 1), np.float32)
+        self.words, self.outputs, self.classes, self.places = np.split(self.rows, np.cumsum([count, count, classes]))
+        self.words[:, :SIZE] = np.random.default_rng(1).normal(0, 0.1, (count, SIZE))
+        self.places[:, :SIZE] = 1
+        self.class_shares = np.add.reduceat(known.shares, known.class_starts[:-1])
+        self.inner_shares = known.shares / self.class_shares[known.classes]
+        self.classes[:, SIZE], self.outputs[:, SIZE] = np.log(self.class_shares), np.log(self.inner_shares)
+
+    def near(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Vectors of the last word, the one before, and the mean of the last ``FAR``; from place ``FAR`` on."""
-        vectors = self.words[symbols]
-        sums = np.cumsum(np.vstack([np.zeros((1, SIZE)), vectors]), axis=0)
+        vectors = self.words.take(symbols, axis=0)
+        sums = np.cumsum(np.vstack([np.zeros((1, SIZE + 1)), vectors]), axis=0)
         return vectors[FAR - 1 : -1], vectors[FAR - 2 : -2], ((sums[FAR:-1] - sums[: -FAR - 1]) / FAR).astype(np.float32)
 
+    def context(self, near: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+        """What output vectors are multiplied by: the places before a word taken together, and 1 for the bias."""
+        found = sum(each * place for each, place in zip(near, self.places))
+        found[:, SIZE] = 1
+        return found
+
     def log_shares(self, symbols: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each symbol from place ``FAR`` on, over all symbols."""
-        found = []
-        for start in range(0, max(0, len(symbols) - FAR), SCORED_TOGETHER):
-            part = symbols[start : start + SCORED_TOGETHER + FAR]
-            scores = sum(near * place for near, place in zip(self._near(part), self.places)) @ self.outputs.T + self.bias
+        """log10 of the probability of each symbol from place ``FAR`` on: that of its class, times its own within the class."""
+        if len(symbols) <= FAR:
+            return np.zeros(0)
+        context, real = self.context(self.near(symbols)), symbols[FAR:]
+        classes = self.known.classes[real]
+        found = _log_picked(context, self.classes, classes)
+        order = np.argsort(classes, kind="stable")
+        present, first = np.unique(classes[order], return_index=True)
+        for each, rows in zip(present, np.split(order, first[1:])):
+            start, stop = self.known.class_starts[each : each + 2]
+            if stop - start > 1:
+                found[rows] += _log_picked(context.take(rows, axis=0), self.outputs[start:stop], real[rows] - start)
+        return found / np.log(10)
+
+
+def _log_picked(context: np.ndarray, outputs: np.ndarray, picked: np.ndarray) -> np.ndarray:
+    """Logarithm of the probability of one of the ``outputs`` for each row of ``context``."""
+    found, ones = np.empty(len(context)), np.ones(len(outputs), np.float32)
+    # No score is larger than the product of the longest rows.
+    large = (context**2).sum(1).max() * (outputs**2).sum(1).max() > 60**2
+    for start in range(0, len(context), SCORED_TOGETHER):
+        part = slice(start, start + SCORED_TOGETHER)
+        scores = context[part] @ outputs.T
+        if large:
             scores -= scores.max(axis=1, keepdims=True)
-            picked = scores[np.arange(len(scores)), part[FAR:]]
-            found.append((picked - np.log(np.exp(scores).sum(axis=1))) / np.log(10))
-        return np.concatenate(found) if found else np.zeros(0)
+        own = scores[np.arange(len(scores)), picked[part]]
+        found[part] = own - np.log(np.exp(scores, out=scores) @ ones)
+    return found
 
 
 class Trainer:
-    """Noise-contrastive estimation: real symbols are told from drawn ones, without a sum over all symbols."""
-
-    def __init__(self, weights: Weights, shares: np.ndarray):
-        self.weights, self.shares = weights, shares
-        self.draw = np.random.default_rng(2)
-        self.spent = [np.full_like(part, 1e-2) for part in (weights.words, weights.outputs, weights.places, weights.bias)]
+    """Noise-contrastive estimation: real classes and words are told from drawn ones, without a sum over all of them."""
+
+    def __init__(self, weights: Weights):
+        self.weights, self.draw = weights, np.random.default_rng(2)
+        self.spent = np.ones_like(weights.rows)
+        self.hits = np.zeros(len(weights.rows), np.int64)
+        self.reached = np.append(0.0, np.cumsum(weights.known.shares))
+        self.class_offset = np.log(CLASS_NOISE * weights.class_shares).astype(np.float32)
+        self.word_offset = np.log(WORD_NOISE * weights.inner_shares).astype(np.float32)
+
+    def _change(self, first: int, rows: np.ndarray, slopes: np.ndarray) -> None:
+        """Add up the slopes of each row, counted from row ``first``, and take a step."""
+        order = np.argsort(rows)
+        rows, starts, hits = np.unique(rows[order], return_index=True, return_counts=True)
+        sums = np.cumsum(slopes.take(order, axis=0), axis=0, dtype=np.float64)[np.append(starts[1:], len(order)) - 1]
+        slopes, rows = np.diff(sums, axis=0, prepend=0).astype(np.float32), rows + first
+        spent = self.spent.take(rows, axis=0) + slopes**2
+        self.spent[rows] = spent
+        self.weights.rows[rows] = self.weights.rows.take(rows, axis=0) + RATE * slopes / np.sqrt(spent)
+        self.hits[rows] += hits
 
     def learn(self, symbols: np.ndarray, counted: np.ndarray) -> None:
         """One step on the ``counted`` places of ``symbols``, from place ``FAR`` on."""
-        w, real, counted = self.weights, symbols[FAR:], counted[FAR:].astype(np.float32)
-        near = w._near(symbols)
-        context = sum(each * place for each, place in zip(near, w.places))
-        noise = self.draw.choice(SYMBOLS, NOISE, p=self.shares)
-        offset = np.log(NOISE * self.shares).astype(np.float32)
-        score = (context * w.outputs[real]).sum(1) + w.bias[real] - offset[real]
-        pull = counted / (1 + np.exp(np.clip(score, -30, 30)))
-        push = -counted[:, None] / (1 + np.exp(-np.clip(context @ w.outputs[noise].T + w.bias[noise] - offset[noise], -30, 30)))
-        to_context = pull[:, None] * w.outputs[real] + push @ w.outputs[noise]
-        outputs, bias = _sums(real, pull[:, None] * context), np.bincount(real, pull, SYMBOLS)
-        np.add.at(outputs, noise, push.T @ context)
-        np.add.at(bias, noise, push.sum(0))
-        last, before, far = (to_context * place for place in w.places)
-        words = np.zeros((len(symbols), SIZE))
-        words[FAR - 1 : -1] += last
-        words[FAR - 2 : -2] += before
-        sums = np.cumsum(np.vstack([np.zeros((FAR, SIZE)), far, np.zeros((FAR, SIZE))]), axis=0)
-        words[:-1] += (sums[FAR:-1] - np.vstack([np.zeros((1, SIZE)), sums[: -FAR - 2]]))[: len(symbols) - 1] / FAR
-        places = np.array([(each * to_context).sum(0) for each in near])
-        parts = (w.words, w.outputs, w.places, w.bias)
-        for part, slope, spent in zip(parts, (_sums(symbols, words), outputs, places, bias), self.spent):
-            slope = slope / max(1.0, counted.sum()) * 32
-            spent += slope**2
-            part += (RATE * slope / np.sqrt(spent)).astype(np.float32)
-
-
-def _sums(symbols: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    return np.stack([np.bincount(symbols, column, SYMBOLS) for column in vectors.T], axis=1)
-
-
-@dataclass
-class Vocabulary:
-    """Counts of the held words, by hash, and of each group's words; totals over all words."""
-
-    names: np.ndarray
-    counts: np.ndarray
-    symbols: np.ndarray
-    group_weights: np.ndarray
-    shares: np.ndarray
-    tokens: int
-    distinct: int
-
-    def look_up(self, names: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Symbol and count of each word; the count is -1 where it isn't held."""
-        at = np.minimum(np.searchsorted(self.names, names), len(self.names) - 1)
-        held = self.names[at] == names
-        return np.where(held, self.symbols[at], FREQUENT + _group(heads)), np.where(held, self.counts[at], -1)
+        at = np.flatnonzero(counted[FAR:])
+        if not len(at):
+            return
+        w, known, real = self.weights, self.weights.known, symbols[FAR:][at]
+        near = w.near(symbols)
+        context = w.context(near).take(at, axis=0)
+        classes, count = known.classes[real], len(known.shares)
+
+        noise = self.draw.choice(len(w.class_shares), CLASS_NOISE, p=w.class_shares)
+        outputs = w.classes.take(classes, axis=0)
+        pull = _sigmoid(self.class_offset[classes] - np.einsum("nd,nd->n", context, outputs))
+        push = -_sigmoid(context @ w.classes[noise].T - self.class_offset[noise])
+        to_context = pull[:, None] * outputs + push @ w.classes[noise]
+        class_slopes = np.vstack([pull[:, None] * context, push.T @ context])
+
+        inner = np.flatnonzero(np.diff(known.class_starts)[classes] > 1)
+        start, stop = known.class_starts[classes[inner]], known.class_starts[classes[inner] + 1]
+        low, high = self.reached[start], self.reached[stop]
+        drawn = np.searchsorted(self.reached, low + (high - low) * self.draw.random((WORD_NOISE, len(inner))), "right") - 1
+        words = np.vstack([real[inner], np.clip(drawn, start, stop - 1)])
+        outputs, own = w.outputs.take(words, axis=0), context.take(inner, axis=0)
+        errors = -_sigmoid(np.einsum("knd,nd->kn", outputs, own) - self.word_offset[words])
+        errors[0] += 1
+        to_context[inner] += np.einsum("kn,knd->nd", errors, outputs)
+        to_context[:, SIZE] = 0
+
+        slopes = np.zeros((len(symbols) - FAR, SIZE + 1), np.float32)
+        slopes[at] = to_context
+        last, before, far = (slopes * place for place in w.places)
+        inputs = np.zeros((len(symbols), SIZE + 1), np.float32)
+        inputs[FAR - 1 : -1] += last
+        inputs[FAR - 2 : -2] += before
+        sums = np.cumsum(np.vstack([np.zeros((FAR, SIZE + 1)), far, np.zeros((FAR, SIZE + 1))]), axis=0)
+        inputs[:-1] += (sums[FAR:-1] - np.vstack([np.zeros((1, SIZE + 1)), sums[: -FAR - 2]]))[: len(symbols) - 1] / FAR
+        places = np.array([(each * slopes).sum(0) for each in near])
+        if len(inner):
+            self._change(count, words.ravel(), (errors[:, :, None] * own).reshape(-1, SIZE + 1))
+        self._change(2 * count, np.append(classes, noise), class_slopes)
+        self._change(0, symbols, inputs)
+        self._change(len(w.rows) - 3, np.arange(3), places)
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
 @dataclass
@@ -169,30 +225,37 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    """The held words and the totals of ``counts``; of bounded size whatever the corpus."""
-    tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    held = counts.orderBy(F.col("name") != int(END), F.desc("count"), "name").limit(HELD_WORDS).toPandas()
-    symbols = FREQUENT + held["word_group"].to_numpy(np.int64)
-    symbols[:FREQUENT] = np.arange(len(symbols))[:FREQUENT]
-    groups = counts.groupBy("word_group").agg(F.sum("count").alias("count"), F.count("*").alias("words")).toPandas()
+    """The words of ``counts`` that occur ``LEAST_COUNT`` times or more, and totals of the others by group."""
+    is_held = (F.col("count") >= LEAST_COUNT) | (F.col("name") == int(END))
+    held = counts.filter(is_held).select("name", "word_group", "count").toArrow()
+    names, groups, count = (held.column(i).to_numpy().astype(np.int64) for i in range(3))
+    if END not in names:
+        names, groups, count = np.append(names, END), np.append(groups, 0), np.append(count, 0)
     sums, words = np.zeros(GROUPS), np.zeros(GROUPS)
-    sums[groups["word_group"]], words[groups["word_group"]] = groups["count"], groups["words"]
-    for group, count in zip(held["word_group"][:FREQUENT], held["count"][:FREQUENT]):
-        sums[group] -= count
-        words[group] -= 1
-    shares = np.append(np.zeros(FREQUENT), sums) + 0.5
-    shares[: min(FREQUENT, len(held))] += held["count"][:FREQUENT].to_numpy()
-    names, order = np.unique(np.append(held["name"].to_numpy(np.int64), END), return_index=True)
-    padded = (np.append(column, last)[order] for column, last in ((held["count"].to_numpy(), 0), (symbols, 0)))
-    return Vocabulary(names, *padded, sums + 0.5 * (words + 1), shares / shares.sum(), int(tokens), int(distinct))
+    for row in counts.filter(~is_held).groupBy("word_group").agg(F.sum("count").alias("sum"), F.count("*").alias("words")).collect():
+        sums[row["word_group"]], words[row["word_group"]] = row["sum"], row["words"]
+
+    # Symbols that begin alike stand together, and classes have equal sums of the roots of their counts.
+    weights = np.append(count, sums) + 0.5
+    order = np.lexsort((np.append(names, np.arange(GROUPS)), -weights, np.append(groups, np.arange(GROUPS))))
+    symbols = np.empty(len(order), np.int64)
+    symbols[order] = np.arange(len(order))
+    shares, roots = weights[order] / weights.sum(), np.sqrt(weights[order])
+    classes = ((np.cumsum(roots) - roots / 2) / roots.sum() * int(len(order) ** 0.5)).astype(np.int64)
+    _, starts, classes = np.unique(classes, return_index=True, return_inverse=True)
+    by_name = np.argsort(names)
+    return Vocabulary(
+        names[by_name], count[by_name], symbols[: len(names)][by_name], symbols[len(names) :], sums + 0.5 * (words + 1),
+        np.append(starts, len(order)), classes, shares, int(count.sum() + sums.sum()), int(np.count_nonzero(count) + words.sum()),
+    )
 
 
 def train(texts: DataFrame, known: Vocabulary) -> Weights:
-    """Fit the model to all of column ``text``: each task learns from its share, and the weights are averaged."""
-    start = Weights.initial(known.shares).flat()
+    """Fit the model to all of column ``text``: each task learns from its share, and each row of weights is averaged over the tasks that changed it."""
+    columns = [f"w{i}" for i in range(SIZE + 1)]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, learned = Trainer(Weights.of(start), known.shares), 0
+        trainer = Trainer(Weights(known))
         for batch in batches:
             for part in _tokens(batch):
                 symbols, at = part.stream(known.look_up(part.names, part.heads)[0])
@@ -200,24 +263,33 @@ def train(texts: DataFrame, known: Vocabulary) -> Weights:
                 counted[at] = True
                 for i in range(0, len(symbols) - FAR, BATCH):
                     trainer.learn(symbols[i : i + BATCH + FAR], counted[i : i + BATCH + FAR])
-                learned += len(at)
-        if learned:
-            weights = pa.array([trainer.weights.flat()], pa.list_(pa.float32()))
-            yield pa.RecordBatch.from_arrays([pa.array([learned]), weights], ["tokens", "weights"])
-
-    rows = texts.select(text_or_empty(texts).cast("binary").alias("text")).mapInArrow(learn, "tokens long, weights array<float>")
-    mean = rows.select("tokens", F.posexplode("weights")).groupBy("pos").agg(
-        (F.sum(F.col("col").cast("double") * F.col("tokens")) / F.sum("tokens")).alias("weight")
-    ).orderBy("pos").toPandas()
-    return Weights.of(mean["weight"].to_numpy() if len(mean) else start)
+        changed = np.flatnonzero(trainer.hits)
+        for i in range(0, len(changed), 1 << 16):
+            rows = changed[i : i + (1 << 16)]
+            parts = [pa.array(column) for column in trainer.weights.rows[rows].T]
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(trainer.hits[rows]), *parts], ["row", "hits", *columns])
+
+    rows = texts.select(text_or_empty(texts).cast("binary").alias("text")).mapInArrow(
+        learn, "row long, hits long" + "".join(f", {column} float" for column in columns)
+    )
+    mean = rows.groupBy("row").agg(
+        *((F.sum(F.col(column) * F.col("hits")) / F.sum("hits")).cast("float").alias(column) for column in columns)
+    ).toArrow()
+    weights = Weights(known)
+    at = mean.column("row").to_numpy()
+    for i, column in enumerate(columns):
+        weights.rows[at, i] = mean.column(column).to_numpy()
+    return weights
 
 
 def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text by a model of the rows where ``learns`` is true.
 
     Tokens are the words, A-Z lower-cased, and the end of the text.  A token's
-    probability is that of its symbol after the words before it, times the
-    token's share of its symbol; all tokens, with one for unseen words, sum to 1.
+    probability is that of its class after the words before it, times its own
+    within the class.  Words seen fewer than ``LEAST_COUNT`` times are taken in
+    groups, times their share of the group; all tokens, with one for unseen
+    words in each group, sum to 1.  Tasks hold the vectors of all other words.
 
     Returns a row per document: doc_id, learned (whether the model learned from
     it), n_tokens, n_known (tokens seen in learning), train_tokens, base_score
@@ -240,11 +312,11 @@ def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: s
             rows = batch.column("row").to_numpy()
             for part in _tokens(batch):
                 symbols, count = known.look_up(part.names, part.heads)
-                held, grouped = count >= 0, symbols >= FREQUENT
+                held = count >= 0
                 by_count = np.log10(count + 0.5, where=held, out=np.zeros(len(count)))
                 stream, at = part.stream(symbols)
                 score = weights.log_shares(stream)[at - FAR]
-                score[grouped] += by_count[grouped] - np.log10(known.group_weights[symbols[grouped] - FREQUENT])
+                score[~held] -= np.log10(known.group_weights[_group(part.heads[~held])])
                 starts = np.cumsum(part.sizes) - part.sizes
                 sums.append([part.sizes, *(np.add.reduceat(each, starts) for each in ((count > 0).astype(np.int64), by_count, score))])
                 rare_names.append(part.names[~held])

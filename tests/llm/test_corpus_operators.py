@@ -19,7 +19,7 @@ from ledgerforge.llm import simhash
 from ledgerforge.llm.bpe import SPLIT_PATTERN, bpe_decode, bpe_encode, read_ranks
 from ledgerforge.llm.cuckoo import CuckooFilter
 from ledgerforge.llm.exact import exact_duplicates
-from ledgerforge.llm.language_model import score_texts
+from ledgerforge.llm.language_model import FAR, count_words, score_texts, train, vocabulary
 from ledgerforge.llm.lines import LineIndex, drop_repeated_lines
 from ledgerforge.llm.neighbors import largest_products, top_of_block
 from ledgerforge.llm.packing import best_two_fit, pack, token_pieces
@@ -253,6 +253,36 @@ def test_language_model_beats_word_counts_on_unseen_texts(spark, nothing, repeat
     assert score_texts(repeated_and_null, F.lit(False)).count() == 5
 
 
+def test_language_model_tells_less_frequent_words_apart(spark):
+    """Two words that begin alike and are equally frequent, each among words of its own; 200 words are more frequent."""
+    draw = random.Random(7)
+    others = [f"{a}{b}{c}" for a in "bdfgl" for b in "aeiou" for c in "mnprstvw"]
+    rare = ["kaone", "katwo"]
+
+    def text(kind, word):
+        found = draw.choices(others[kind::2], k=200)
+        return " ".join([*found[:100], word, *found[100:]])
+
+    texts = [text(i % 2, rare[i % 2]) for i in range(800)]
+    counts = Counter(word for each in texts for word in each.split())
+    assert counts["kaone"] == counts["katwo"] < min(counts[word] for word in others)
+    unseen = [text(i % 2, rare[i % 2]) for i in range(20)]
+    swapped = [each.replace("kaone", "?").replace("katwo", "kaone").replace("?", "katwo") for each in unseen]
+    docs = spark.createDataFrame([*enumerate(texts), *((-1, each) for each in unseen), *((-2, each) for each in swapped)], "doc_id long, text string")
+    scores = score_texts(docs, F.col("doc_id") >= 0).groupBy("doc_id").agg(F.avg("score")).filter("doc_id < 0")
+    scores = dict(scores.collect())
+    assert scores[-1] > scores[-2] + 0.1
+
+
+def test_language_model_gives_all_symbols_a_sum_of_one(spark, docs):
+    counts = count_words(docs)
+    known = vocabulary(counts)
+    weights, symbols = train(docs, known), np.arange(len(known.shares))
+    before = np.tile(symbols[:FAR], (len(symbols), 1))
+    assert len(known.class_starts) > 3
+    assert sum(10 ** weights.log_shares(np.append(row, symbol))[0] for row, symbol in zip(before, symbols)) == pytest.approx(1, abs=1e-4)
+
+
 def test_toxicity_finds_held_out_insults(spark, nothing, repeated_and_null):
     draw = random.Random(7)
     texts = []
