@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage works on all that the one before it kept.  Stages return tables
-with the columns of ``documents``; the last returns the packed pieces.
+with the columns of ``documents``; the last returns the training sequences.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerforge.llm.lines import drop_repeated_lines
-from ledgerforge.llm.packing import pack, token_pieces
+from ledgerforge.llm.packing import token_pieces, token_sequences
 from ledgerforge.llm.simhash import simhash_groups
 from ledgerforge.llm.substrings import repeated_words
 from ledgerforge.llm.tables import written
@@ -53,8 +53,9 @@ def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of 2048."""
-    return pack(token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    """The documents' token ids in sequences of 2048, and which documents they are from."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return token_sequences(token_pieces(docs, ranks, keep_ids=True))
 
 
 STAGES = [

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerforge.llm.bpe import SPLIT_PATTERN, read_ranks
 from ledgerforge.llm.pieces import PieceCodes
-from ledgerforge.llm.tables import text_or_empty
+from ledgerforge.llm.tables import text_or_empty, written
 
 # Pieces that are packed together; bounds a task's memory.
 PACKED_TOGETHER = 500_000
@@ -163,3 +163,20 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     schema = rows.schema.add("sequence_id", "long").add("offset", "long")
     return rows.hint("rebalance").mapInArrow(fill, schema)
+
+
+def token_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+    """The packed sequences of ``pieces``, which have their ``ids``.
+
+    Columns: sequence_id, token_ids (at most ``capacity``) and parts, in order: the doc_id,
+    piece and start of each piece, and its offset and length in the sequence.
+    Places are planned on the lengths alone, so that no task holds many pieces' ids.
+    """
+    rows = written(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "token-pieces")
+    places = written(pack(rows.select("piece_id", "length"), capacity), "sequence-places")
+    part = F.struct("offset", "doc_id", "piece", "start", "length", "ids")
+    held = rows.join(places.drop("length"), "piece_id").groupBy("sequence_id").agg(F.array_sort(F.collect_list(part)).alias("parts"))
+    return held.select(
+        "sequence_id", F.flatten("parts.ids").alias("token_ids"),
+        F.transform("parts", lambda x: F.struct(*(x[name].alias(name) for name in ("doc_id", "piece", "start", "offset", "length")))).alias("parts"),
+    )

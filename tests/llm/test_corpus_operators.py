@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerforge.llm import simhash
 from ledgerforge.llm.bpe import SPLIT_PATTERN, bpe_decode, bpe_encode, read_ranks
 from ledgerforge.llm.cuckoo import CuckooFilter
@@ -110,6 +111,22 @@ def test_pieces_have_the_tokenizers_ids_and_fill_sequences(docs, rows, nothing,
     assert token_pieces(repeated_and_null, file).count() == 5
 
 
+def test_last_pipeline_stage_gives_sequences_that_hold_the_texts(spark, docs, rows, repeated_and_null):
+    with open(ranks("byte_bpe_50k.tiktoken"), "rb") as lines:
+        public = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(lines.read()), special_tokens={})
+    stage = dict(corpus_pipeline.STAGES)["packing"]
+    pieces = defaultdict(dict)
+    for row in stage(spark, docs, "").collect():
+        assert len(row.token_ids) == sum(part.length for part in row.parts) <= 2048
+        for part in row.parts:
+            pieces[part.doc_id][part.start] = row.token_ids[part.offset : part.offset + part.length]
+    assert any(len(own) > 1 for own in pieces.values())
+    for i, text in rows:
+        ids = [token for start in sorted(pieces[i]) for token in pieces[i][start]]
+        assert ids[-1] == 0 and public.decode_bytes(ids[:-1]) == (text or "").encode()
+    assert stage(spark, repeated_and_null, "").select(F.explode("parts")).count() == 5
+
+
 def test_two_smaller_items_replace_the_last_one():
     bins, _ = best_two_fit(np.array([6, 3, 2, 2]), 10)  # greedy alone: 6 + 3, then 2 + 2
     assert bins[0] == bins[2] == bins[3] != bins[1]
