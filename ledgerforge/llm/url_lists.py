@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerforge.llm.tables import written
 
 
+# What precedes a URL's user, host and port, and these.
+AUTHORITY = r"^(?i:https?:[/\\]*|(?:[a-z][a-z0-9+.-]*:)?//)([^/\\?#]*)"
+
+
+def _domain(name: Column) -> Column:
+    """A host or domain in lower case, without outer dots and spaces, and with international names in their ASCII form."""
+    name = F.lower(F.btrim(name, F.lit(". ")))
+    ascii_form = F.lower(F.try_reflect(F.lit("java.net.IDN"), F.lit("toASCII"), name))
+    return F.when(name.rlike(r"[^\x00-\x7f]"), F.coalesce(ascii_form, name)).otherwise(name)
+
+
+def url_host(url: Column) -> Column:
+    """The host of a URL as browsers read it, whatever characters the rest holds; NULL if there is none."""
+    authority = F.regexp_extract(F.btrim(F.translate(url, "\t\r\n", "")), AUTHORITY, 1)
+    host = F.regexp_replace(F.regexp_replace(authority, "^.*@", ""), ":[0-9]*$", "")
+    decoded = F.coalesce(F.try_url_decode(F.replace(host, F.lit("+"), F.lit("%2B"))), host)
+    return F.nullif(_domain(F.when(host.contains("%"), decoded).otherwise(host)), F.lit(""))
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """When each domain was on each list: list_name, domain, starts_at, ends_at (NULL: still on it).
 
@@ -16,7 +35,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     the same time, ``remove`` comes last.  Rows with a NULL or another action don't count.
     """
     rows = entries.select(
-        "list_name", F.lower(F.btrim("domain", F.lit(". "))).alias("domain"), "action", F.col("dated_at").cast("timestamp").alias("starts_at")
+        "list_name", _domain(F.col("domain")).alias("domain"), "action", F.col("dated_at").cast("timestamp").alias("starts_at")
     ).dropna().filter("action IN ('add', 'remove') AND domain != ''").distinct()
     later = Window.partitionBy("list_name", "domain").orderBy("starts_at", "action")
     rows = rows.withColumn("ends_at", F.lead("starts_at").over(later))
@@ -44,9 +63,8 @@ def filter_urls(captures: DataFrame, entries: DataFrame, url: str = "url", fetch
     is multiplied.  A NULL time, or a URL that is NULL or has no host, is on no
     list.  Columns already named ``lists`` or ``blocked`` are replaced.
     """
-    host = F.lower(F.rtrim(F.try_parse_url(captures[url], F.lit("HOST")), F.lit(".")))
     rows = captures.drop("lists", "blocked").withColumns(
-        {"__host": host, "__at": captures[fetched_at].cast("timestamp")}
+        {"__host": url_host(captures[url]), "__at": captures[fetched_at].cast("timestamp")}
     )
     hosts = rows.select(F.col("__host").alias("host")).dropna().distinct()
     # Read back from a table, so that the join can split a host with very many captures.

@@ -319,6 +319,24 @@ def test_toxicity_finds_held_out_insults(spark, nothing, repeated_and_null):
     assert {r.toxicity for r in toxicity_scores(repeated_and_null, labels.limit(0), F.lit(True)).collect()} == {0.0}
 
 
+def test_hosts_are_found_in_urls_as_crawled(spark):
+    """URLs made up with characters that strict URI rules forbid."""
+    entries = spark.createDataFrame(
+        [("spam", domain, "add", "2026-01-01") for domain in ("bad.example", "bücher.example", "xn--mnchen-3ya.example")],
+        "list_name string, domain string, action string, dated_at string",
+    )
+    listed = [
+        "http://bad.example/a b", "http://bad.example/a|b", "http://bad.example/{x}", 'http://bad.example/"x"', "http://bad.example/100%",
+        "http://my_shop.bad.example/", "http://é.bad.example/", "http://me:p@ss@BAD.example.:8080/x", "http://bad.example?q=a@b.example",
+        " http://bad.example#x", "http:\\\\bad.example\\x", "http://b%61d.example/", "//bad.example/x", "ftp://bad.example/[x]",
+        "http://BÜCHER.example/", "http://xn--bcher-kva.example/x", "http://münchen.example/a b", "http://bad.example:/",
+    ]
+    free = ["http://ok.example/http://bad.example/", "http://bad.example@ok.example/", "http://ok.example/?u=//bad.example", "bad.example", "file:///bad.example/x",
+            "mailto:me@bad.example", "http://[::1]:80/a b", "http://", "http://a..b|c/", "http://%zz/", "http://é..é/"]
+    captures = spark.createDataFrame([(url, "2026-01-02") for url in listed + free], "url string, fetched_at string")
+    assert {r.url for r in filter_urls(captures, entries).filter("blocked").collect()} == set(listed)
+
+
 def test_urls_meet_the_lists_of_their_day(spark):
     entries = spark.createDataFrame(
         [("spam", "bad.example", "add", "2026-01-10"), ("spam", "bad.example", "remove", "2026-02-01"),
