@@ -33,7 +33,8 @@ _HIDDEN = re.compile(rb"[A-Za-z]+[0-9@$!*._-]+[A-Za-z][A-Za-z0-9@$!*]*")
 
 
 def _stems(word: bytes) -> list[bytes]:
-    return [word[:size] for size in STEMS if len(word) >= size]
+    """The stems of a word, shortest first; a shorter word is its own."""
+    return [word[:size] for size in STEMS if len(word) >= size] or [word]
 
 
 def features(text: bytes, lexicon: dict[bytes, float]) -> list[float]:

@@ -319,6 +319,15 @@ def test_toxicity_finds_held_out_insults(spark, nothing, repeated_and_null):
     assert {r.toxicity for r in toxicity_scores(repeated_and_null, labels.limit(0), F.lit(True)).collect()} == {0.0}
 
 
+def test_short_words_mark_toxic_texts(spark):
+    """Texts made up for the test; the only telling word has three letters."""
+    texts = [f"{WORDS[i % 12]} {WORDS[i % 7]} " + ("you zog" if i % 2 else "you are") for i in range(400)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
+    found = toxicity_scores(docs, labels, F.col("doc_id") < 300).filter("doc_id >= 300").collect()
+    assert all((row.toxicity >= 0.5) == bool(row.doc_id % 2) for row in found)
+
+
 def test_hosts_are_found_in_urls_as_crawled(spark):
     """URLs made up with characters that strict URI rules forbid."""
     entries = spark.createDataFrame(
