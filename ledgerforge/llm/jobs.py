@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerforge.llm.bpe import bpe_decode, bpe_encode
+from ledgerforge.llm.centroids import nearest_centroids
 from ledgerforge.llm.exact import exact_duplicates
 from ledgerforge.llm.language_model import score_texts
 from ledgerforge.llm.lines import drop_repeated_lines
@@ -16,6 +17,7 @@ from ledgerforge.llm.packing import pack, token_pieces
 from ledgerforge.llm.simhash import simhash_groups
 from ledgerforge.llm.substrings import repeated_words
 from ledgerforge.llm.toxicity import toxicity_scores
+from ledgerforge.llm.web_text import extract_main_text
 from ledgerforge.sources.tables import read_table
 
 
@@ -63,12 +65,17 @@ def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
-def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every fiftieth embedding the five with the largest inner products, in steps of 1/256."""
+def _in_steps(spark: SparkSession, tables_dir: str, steps: int) -> DataFrame:
+    """Embeddings as integers, ``steps`` to one; those with components missing or not finite are left out."""
     whole = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    vectors = read_table(spark, tables_dir, "embeddings").filter(whole).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector")
+    return read_table(spark, tables_dir, "embeddings").filter(whole).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(steps * x.cast("double"))).alias("vector")
     )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth embedding the five with the largest inner products, in steps of 1/256."""
+    vectors = _in_steps(spark, tables_dir, 256)
     return largest_products(vectors.filter("vec_id % 50 = 0"), vectors)
 
 
@@ -90,3 +97,16 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints are linked by small differences."""
     return simhash_groups(read_table(spark, tables_dir, "documents"))
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page, as plain text, and its length."""
+    pages = extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings with 64 components, in steps of 1/64, after three moves of the centroids."""
+    found = nearest_centroids(_in_steps(spark, tables_dir, 64), size=64)
+    name = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", name.alias("centroid_sha256"))
