@@ -87,6 +87,33 @@ SOURCE_TABLES = {
     },
 }
 
+
+
+def _declared(columns: dict[str, T.DataType], optional: tuple[str, ...] = ()) -> T.StructType:
+    return T.StructType([T.StructField(name, kind, name in optional) for name, kind in columns.items()])
+
+
+_TEXT, _ID, _TIME, _DAY, _PRICE = T.StringType(), T.LongType(), T.TimestampNTZType(), T.DateType(), T.DecimalType(10, 2)
+
+# Tables that are delivered as text, with their column types; all but the optional columns are required.
+DELIVERED_TABLES = {
+    "accounts": _declared({"account_id": _TEXT, "customer_id": _TEXT, "account_type": _TEXT}),
+    "posted_transactions": _declared({"transaction_id": _TEXT, "account_id": _TEXT, "amount": AMOUNT_TYPE}, ("amount",)),
+    "src_customers": _declared(
+        {"customer_id": _ID, "first_name": _TEXT, "last_name": _TEXT, "email": _TEXT, "created_date": _TIME, "extract_date": _DAY},
+        ("first_name", "email"),
+    ),
+    "src_products": _declared(
+        {"product_id": _ID, "product_name": _TEXT, "category": _TEXT, "price": _PRICE, "creation_date": _TIME, "extract_date": _DAY}
+    ),
+    "src_orders": _declared(
+        {"order_id": _ID, "customer_id": _ID, "order_date": _TIME, "order_status": _TEXT, "extract_date": _DAY}
+    ),
+    "src_order_items": _declared(
+        {"order_item_id": _ID, "order_id": _ID, "product_id": _ID, "quantity": T.IntegerType(), "unit_price": _PRICE, "extract_date": _DAY}
+    ),
+}
+
 # Run log statuses.
 RUN_RUNNING = "Running"
 RUN_SUCCESS = "Success"
