@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerforge.functions.keys import assign_surrogate_keys, next_key_base
 from ledgerforge.functions.rules import differs, differs_null_as_empty
 
 
@@ -96,69 +95,47 @@ def _type2_differs(spec: DimensionSpec, a: str, b: str) -> Column:
     return result
 
 
-def scd_load(
-    dim: DataFrame, feed: DataFrame, spec: DimensionSpec, run_ts: Column, key_base: int, buckets: int = 64
-) -> DataFrame:
-    """One SCD run: Type 1 overwrite, Type 2 close-and-open, reopen, first versions.
+def scd_changes(dim: DataFrame, feed: DataFrame, spec: DimensionSpec, run_ts: Column) -> DataFrame:
+    """What one run changes: Type 1 overwrites, Type 2 close-and-open, reopened and first versions.
 
-    The existing versions and the feed are unioned and windowed by business
-    key, a single shuffle; each key sees its feed row and its current version
-    side by side.  A business key holds a handful of versions, so no window
-    partition grows with the data.  New versions get surrogate keys above
-    ``key_base``.
+    The existing versions of the feed's keys (``dim``, with the run of each row
+    in ``_run``) and the feed are unioned and windowed by business key, a
+    single shuffle; each key sees its feed row and its current version side by
+    side.  A business key holds a handful of versions, so no window partition
+    grows with the data.  Changed versions name the run they replace in
+    ``_replaces``; new ones have no surrogate key yet.
     """
     attrs = spec.attribute_order
-    dim_rows = dim.select(
-        F.lit("D").alias("_tag"), spec.surrogate, spec.key, *attrs, "effective_from", "effective_to", "is_current"
-    )
+    none = F.lit(None)
+    dim_rows = dim.select(spec.surrogate, spec.key, *attrs, "effective_from", "effective_to", "is_current", "_run", F.lit(False).alias("_feed"))
     feed_rows = feed.select(
-        F.lit("F").alias("_tag"),
-        F.lit(None).cast("bigint").alias(spec.surrogate),
-        spec.key,
-        *attrs,
-        F.lit(None).cast("timestamp_ntz").alias("effective_from"),
-        F.lit(None).cast("timestamp_ntz").alias("effective_to"),
-        F.lit(None).cast("boolean").alias("is_current"),
+        none.cast("bigint").alias(spec.surrogate), spec.key, *attrs, none.cast("timestamp_ntz").alias("effective_from"),
+        none.cast("timestamp_ntz").alias("effective_to"), none.cast("boolean").alias("is_current"),
+        none.cast("bigint").alias("_run"), F.lit(True).alias("_feed"),
     )
-    rows = dim_rows.unionByName(feed_rows)
     by_key = Window.partitionBy(spec.key)
-    is_feed = F.col("_tag") == "F"
+    is_feed = F.col("_feed")
     feed_values = F.first(F.when(is_feed, F.struct(*attrs)), ignorenulls=True).over(by_key)
-    current_values = F.first(
-        F.when(~is_feed & F.col("is_current"), F.struct(*attrs)), ignorenulls=True
-    ).over(by_key)
-    has_history = F.max((~is_feed).cast("int")).over(by_key) == 1
-    w = rows.withColumns({"_f": feed_values, "_c": current_values, "_hist": has_history})
-
-    in_feed = F.col("_f").isNotNull()
-    current_changed = F.col("_c").isNotNull() & _type2_differs(spec, "_c", "_f")
-
-    # Existing versions: Type 1 from the feed; close the current version on a Type 2 change.
-    closing = F.col("is_current") & in_feed & current_changed
-    existing = w.where(~is_feed).select(
-        spec.surrogate,
-        spec.key,
-        *[
-            (F.when(in_feed, F.col(f"_f.{c}")).otherwise(F.col(c)) if c in spec.type1 else F.col(c)).alias(c)
-            for c in attrs
-        ],
-        "effective_from",
-        F.when(closing, run_ts).otherwise(F.col("effective_to")).alias("effective_to"),
-        F.when(closing, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
-    )
-
-    # New versions: first version from creation; reopen or Type 2 change from the run time.
-    opens = is_feed & (~F.col("_hist") | F.col("_c").isNull() | current_changed)
+    current_values = F.first(F.when(~is_feed & F.col("is_current"), F.struct(*attrs)), ignorenulls=True).over(by_key)
+    has_history = F.max(~is_feed).over(by_key)
+    rows = dim_rows.unionByName(feed_rows).withColumns({"_f": feed_values, "_c": current_values, "_hist": has_history})
+
+    in_feed, has_current = F.col("_f").isNotNull(), F.col("_c").isNotNull()
+    type2_changed = has_current & _type2_differs(spec, "_c", "_f")
+    type1_changed = F.lit(False)
+    for column in spec.type1:
+        type1_changed |= differs(F.col(column), F.col(f"_f.{column}"))
+    closes = ~is_feed & F.col("is_current") & in_feed & type2_changed
+    opens = is_feed & (~has_current | type2_changed)
     start = F.when(~F.col("_hist"), F.col(spec.created)).otherwise(run_ts)
-    fresh = w.where(opens).select(
-        spec.key,
-        *attrs,
-        start.alias("effective_from"),
-        F.lit(None).cast("timestamp_ntz").alias("effective_to"),
-        F.lit(True).alias("is_current"),
+    return rows.where(opens | closes | (~is_feed & in_feed & type1_changed)).select(
+        spec.surrogate, spec.key,
+        *[(F.col(f"_f.{c}") if c in spec.type1 else F.col(c)).alias(c) for c in attrs],
+        F.when(is_feed, start).otherwise(F.col("effective_from")).alias("effective_from"),
+        F.when(closes, run_ts).otherwise(F.col("effective_to")).alias("effective_to"),
+        (is_feed | (F.col("is_current") & ~closes)).alias("is_current"),
+        F.col("_run").alias("_replaces"),
     )
-    keyed = assign_surrogate_keys(fresh, spec.surrogate, [spec.key, "effective_from"], key_base, buckets)
-    return existing.unionByName(keyed.select(*existing.columns))
 
 
 def migrate_to_scd2(legacy: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -223,13 +200,3 @@ def calendar_rows(days: DataFrame) -> DataFrame:
 def missing_days(spark: SparkSession, existing: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Days of [start, end] not yet in the calendar (raises if start is after end)."""
     return date_spine(spark, start, end).join(F.broadcast(existing.select("full_date")), "full_date", "left_anti")
-
-
-def dim_date_load(spark: SparkSession, existing: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """The calendar with every missing day of [start, end] added."""
-    missing = missing_days(spark, existing, start, end)
-    return existing.select(*DATE_SCHEMA.fieldNames()).unionByName(calendar_rows(missing))
-
-
-def next_surrogate_base(dim: DataFrame | None, spec: DimensionSpec) -> int:
-    return next_key_base(dim, spec.surrogate)

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerforge.functions.keys import assign_surrogate_keys
 from ledgerforge.operators.dimensions import in_effect
-from ledgerforge.operators.merge import UpsertSpec, upsert
+from ledgerforge.operators.merge import UpsertSpec, upsert_changes
 
 FACT_COLUMNS = [
     "sales_key", "order_item_id", "order_id", "customer_key", "product_key", "date_key", "quantity",
@@ -113,17 +112,36 @@ def unmatched_sales_items(
     )
 
 
-def fact_sales_upsert(facts: DataFrame, built: DataFrame, key_base: int, buckets: int = 64) -> DataFrame:
-    """Insert new items with new sales keys, overwrite changed ones keeping their key, never delete."""
-    incoming = built.select(
-        F.lit(None).cast("bigint").alias("sales_key"), *[c for c in FACT_COLUMNS if c != "sales_key"]
-    )
-    merged = upsert(facts.select(*FACT_COLUMNS), incoming, FACT_UPSERT)
-    keyed_rows = merged.where(F.col("sales_key").isNotNull())
-    new_rows = assign_surrogate_keys(
-        merged.where(F.col("sales_key").isNull()).drop("sales_key"), "sales_key", ["order_item_id"], key_base, buckets
-    )
-    return keyed_rows.unionByName(new_rows.select(*FACT_COLUMNS))
+def affected_items(
+    staged_items: DataFrame, staged_orders: DataFrame, changed_items: DataFrame, changed_orders: DataFrame,
+    new_customers: DataFrame, new_products: DataFrame, new_days: DataFrame,
+) -> DataFrame:
+    """Ids of the items whose facts a run may change: ``order_item_id``.
+
+    These are changed items, items of changed orders, and items ordered since a
+    new customer or product version took effect or on a new calendar day.  All
+    other items find the same versions and days as before.
+    """
+    orders = staged_orders.select("order_id", "customer_id", "order_date")
+    items = staged_items.select("order_item_id", "order_id", "product_id")
+    since = F.col("order_date") >= F.col("effective_from")
+    of_customers = orders.join(new_customers.select("customer_id", "effective_from"), "customer_id").where(since)
+    of_days = orders.join(new_days.select("full_date"), F.to_date("order_date") == F.col("full_date"), "left_semi")
+    touched = changed_orders.select("order_id").union(of_customers.select("order_id")).union(of_days.select("order_id")).distinct()
+    of_products = items.join(new_products.select("product_id", "effective_from"), "product_id").join(orders, "order_id").where(since)
+    found = changed_items.select("order_item_id").union(items.join(touched, "order_id", "left_semi").select("order_item_id"))
+    return found.union(of_products.select("order_item_id")).distinct()
+
+
+def fact_sales_changes(facts: DataFrame, built: DataFrame) -> DataFrame:
+    """Built items without a fact (their sales key is still NULL) and those that differ from theirs, which keep its key.
+
+    Only the facts of built items are joined, so with few of these the fact
+    table isn't shuffled.
+    """
+    incoming = built.select(*[c for c in FACT_COLUMNS if c != "sales_key"])
+    of_built = facts.join(incoming.select("order_item_id"), "order_item_id", "left_semi")
+    return upsert_changes(of_built.select(*FACT_COLUMNS, "_run"), incoming, FACT_UPSERT)
 
 
 def facts_with_business_keys(facts: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:

@@ -1,11 +1,9 @@
-"""Keyed upserts on immutable snapshots.
-
-Parquet cannot be updated in place, so an upsert is a pure function from the
-old snapshot and the incoming rows to a new snapshot, written to a new
-location.  One full outer join on the key (a single shuffle of both sides)
-decides per key: insert the incoming row when the key is new, overwrite it
-when a compared column changed, otherwise keep the old row and its stamp.
-Nothing is ever deleted.
+"""Keyed upserts as sets of changed rows.
+
+Parquet cannot be updated in place, so an upsert yields the rows to add to a
+table kept as changes.  One join on the key decides per incoming row: insert it
+when the key is new, let it replace the old row when a compared column changed,
+otherwise leave the old row and its stamp.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -52,15 +50,6 @@ STAGING_ORDER_ITEMS = UpsertSpec(
 )
 
 
-def _joined(target: DataFrame, incoming: DataFrame, spec: UpsertSpec) -> tuple[DataFrame, Column, Column, Column]:
-    t, i = target.alias("t"), incoming.alias("i")
-    joined = t.join(i, F.col(f"t.{spec.key}") == F.col(f"i.{spec.key}"), "full_outer")
-    in_target = F.col(f"t.{spec.key}").isNotNull()
-    in_incoming = F.col(f"i.{spec.key}").isNotNull()
-    changed = in_target & in_incoming & any_differs("t", "i", spec.compare, spec.null_as_empty)
-    return joined, in_target, in_incoming, changed
-
-
 def change_detection(target: DataFrame, incoming: DataFrame, spec: UpsertSpec) -> DataFrame:
     """Per incoming key: 'new', 'changed' or 'unchanged' against the target."""
     t, i = target.alias("t"), incoming.alias("i")
@@ -74,22 +63,21 @@ def change_detection(target: DataFrame, incoming: DataFrame, spec: UpsertSpec) -
     return joined.select(F.col(f"i.{spec.key}").alias(spec.key), kind.alias("change_kind"))
 
 
-def upsert(target: DataFrame, incoming: DataFrame, spec: UpsertSpec, stamp_value: Column | None = None) -> DataFrame:
-    """New snapshot: new keys inserted, changed keys overwritten, the rest kept as they were.
+def upsert_changes(target: DataFrame, incoming: DataFrame, spec: UpsertSpec, stamp_value: Column | None = None) -> DataFrame:
+    """The incoming rows that are new or changed, with ``_replaces``, the run whose row they replace.
 
-    ``incoming`` must hold each key once.  With a stamp column, inserted and
-    overwritten rows carry ``stamp_value`` and kept rows keep their stamp.
-    The output has the target's columns, in the target's order.
+    ``target`` has the run of each row in ``_run``; ``incoming`` must hold each
+    key once.  With a stamp column, the rows carry ``stamp_value``.  The output
+    has the target's columns, in the target's order.
     """
-    joined, in_target, in_incoming, changed = _joined(target, incoming, spec)
-    take_incoming = in_incoming & (~in_target | changed)
-    columns = []
-    for name in target.columns:
-        if spec.stamp is not None and name == spec.stamp:
-            value = F.when(take_incoming, stamp_value).otherwise(F.col(f"t.{name}"))
-        elif name in spec.keep_from_target:
-            value = F.coalesce(F.col(f"t.{name}"), F.col(f"i.{name}"))
-        else:
-            value = F.when(take_incoming, F.col(f"i.{name}")).otherwise(F.col(f"t.{name}"))
-        columns.append(value.alias(name))
-    return joined.select(*columns)
+    t, i = target.alias("t"), incoming.alias("i")
+    joined = i.join(t, F.col(f"t.{spec.key}") == F.col(f"i.{spec.key}"), "left")
+    changed = F.col(f"t.{spec.key}").isNull() | any_differs("t", "i", spec.compare, spec.null_as_empty)
+
+    def value(name: str) -> Column:
+        if name == spec.stamp:
+            return stamp_value
+        return F.col(f"t.{name}" if name in spec.keep_from_target else f"i.{name}")
+
+    columns = [value(name).alias(name) for name in target.columns if name != "_run"]
+    return joined.where(changed).select(*columns, F.col("t._run").alias("_replaces"))

@@ -95,7 +95,7 @@ class RunLog:
         latest = F.when(success, F.col("run_id"))
         row = self.events().agg(
             F.max("run_id").alias("last"),
-            F.max_by(F.struct("run_id", "run_ts", "snapshots", "counts"), latest).alias("published"),
+            F.max_by(F.struct("run_id", "run_ts", "snapshots", "counts", "details"), latest).alias("published"),
         ).first()
         published = row["published"].asDict(recursive=True) if row["published"] is not None else None
         if published is not None and published["run_id"] is None:

@@ -2,17 +2,17 @@
 
 Storage layout under a warehouse root::
 
-    <root>/<table>/run_id=<N>/      one immutable snapshot per table and run
+    <root>/<table>/run_id=<N>/      the rows that a run inserted or changed
     <root>/quarantine/run_id=<N>/   source rows set aside for a missing reference
     <root>/_run_log/                append-only status events
 
-A run writes every table it changes to its own run-scoped folder, checks
-keys, current versions and references on the written data, and only then
-appends a 'Success' event that lists, per table, the run holding its current
-snapshot.  Readers follow the latest 'Success' event, so a failed or
-interrupted run is never visible and the previous state stays published.
-Each step reads the snapshot the previous step wrote, which also cuts the
-lineage between steps and runs.  Only one writer may run at a time.
+A run compares the source state with the staged rows and adds only what
+differs; dimensions take just the changed staged rows, and facts are built
+just for items that a change can reach.  Keys, current versions and references
+of the changes are checked, and only then a 'Success' event is appended that
+lists, per table, the runs holding its rows.  Readers follow the latest
+'Success' event, so a failed or interrupted run is never visible and the
+previous state stays published.  Only one writer may run at a time.
 """
 
 from __future__ import annotations
@@ -23,25 +23,20 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerforge.functions.keys import next_key_base
+from ledgerforge.functions.keys import assign_surrogate_keys, buckets_for
 from ledgerforge.operators import dimensions as dims
 from ledgerforge.operators import facts as fct
 from ledgerforge.operators import merge, quality, staging
+from ledgerforge.plans.change_tables import REPLACES, RUN, ChangeTable
 from ledgerforge.plans.runlog import RunLog
 from ledgerforge.schemas import RUN_SUCCESS
 from ledgerforge.sources.extracts import state_as_of
 
-STATE_TABLES = {
-    "state_customers": ("customers", "customer_id"),
-    "state_products": ("products", "product_id"),
-    "state_orders": ("orders", "order_id"),
-    "state_order_items": ("order_items", "order_item_id"),
-}
+SOURCE_KEYS = {"customers": "customer_id", "products": "product_id", "orders": "order_id", "order_items": "order_item_id"}
 STAGING_TABLES = ["stg_customers", "stg_products", "stg_orders", "stg_order_items"]
 ALL_TABLES = STAGING_TABLES + ["dim_customer", "dim_product", "dim_date", "fact_sales"]
 
@@ -59,7 +54,12 @@ DEPENDENCIES = {
 
 DEFAULT_CALENDAR = (dt.date(2024, 1, 1), dt.date(2026, 12, 31))
 
-# Surrogate key column of each table that assigns them.
+# What tells the rows of a table apart, and the surrogate keys that tables assign.
+KEYS = {
+    "stg_customers": "customer_id", "stg_products": "product_id", "stg_orders": "order_id",
+    "stg_order_items": "order_item_id", "dim_customer": "customer_key", "dim_product": "product_key",
+    "dim_date": "date_key", "fact_sales": "order_item_id", "quarantine": "row_id",
+}
 SURROGATE_KEYS = {"dim_customer": "customer_key", "dim_product": "product_key", "fact_sales": "sales_key"}
 
 
@@ -103,41 +103,35 @@ def run_timestamp(at: dt.datetime) -> F.Column:
 
 
 class Warehouse:
-    """Run-scoped snapshots plus a run log; see the module docstring."""
+    """Tables kept as changes plus a run log; see the module docstring."""
 
     def __init__(self, spark: SparkSession, root: str, key_buckets: int | None = None):
         self.spark = spark
         self.root = root
         self.log = RunLog(spark, os.path.join(root, "_run_log"))
-        self.key_buckets = key_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    # Reading ---------------------------------------------------------------
-
-    def snapshot_path(self, table: str, run_id: int) -> str:
-        return os.path.join(self.root, table, f"run_id={run_id}")
+        self.key_buckets = key_buckets
 
-    def _read(self, table: str, run_id: int) -> DataFrame:
-        return self.spark.read.parquet(self.snapshot_path(table, run_id))
-
-    def published_snapshots(self) -> dict[str, int]:
-        latest = self.log.latest_success()
-        return dict(latest["snapshots"]) if latest else {}
+    def tables_of(self, event: dict | None) -> dict[str, ChangeTable]:
+        """The tables as a 'Success' event published them; none without an event."""
+        if not event:
+            return {}
+        return {
+            table: ChangeTable(
+                self.spark, os.path.join(self.root, table), KEYS[table],
+                tuple(int(run) for run in event["details"][f"runs:{table}"].split(",")),
+                event["counts"][table], event["counts"][f"stored:{table}"],
+            )
+            for table in event["snapshots"]
+        }
 
     def published(self, table: str) -> DataFrame | None:
         """The table as of the latest successful run, or None if never published."""
-        run_id = self.published_snapshots().get(table)
-        return None if run_id is None else self._read(table, run_id)
+        found = self.tables_of(self.log.latest_success()).get(table)
+        return None if found is None else found.rows()
 
     def run_log(self) -> DataFrame:
         return self.log.events()
 
-    # Writing ---------------------------------------------------------------
-
-    def _write(self, df: DataFrame, table: str, run_id: int) -> DataFrame:
-        path = self.snapshot_path(table, run_id)
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
-
     def run(
         self,
         sources: WarehouseSources,
@@ -157,184 +151,169 @@ class Warehouse:
         """
         tables = with_dependencies(tables)
         run_id, published = self.log.next_run_and_published()
-        previous = dict(published["snapshots"]) if published else {}
-        self._published_event = published
         run_time = run_ts if isinstance(run_ts, dt.datetime) else dt.datetime.combine(run_ts, dt.time())
         self.log.start(run_id, run_time)
         event = {"run_id": run_id, "run_ts": run_time}
+        run = _Run(self, run_id, run_time, published)
         try:
-            snapshots, counts = self._run_steps(sources, run_id, run_time, calendar_start, calendar_end, tables, previous)
-            self.log.succeed(run_id, run_time, snapshots=snapshots, counts=counts)
-            event.update(status=RUN_SUCCESS, error_message=None, snapshots=snapshots, counts=counts)
+            run.load(sources, calendar_start, calendar_end, tables)
+            details = {f"runs:{name}": ",".join(map(str, table.runs)) for name, table in run.tables.items()}
+            self.log.succeed(run_id, run_time, snapshots=run.loaded, counts=run.counts, details=details)
+            event.update(status=RUN_SUCCESS, error_message=None, snapshots=run.loaded, counts=run.counts)
         except Exception as error:
-            counts = self._counts(previous)
+            before = {name: dict((published or {}).get(name, {})) for name in ("snapshots", "counts")}
             message = f"{type(error).__name__}: {error}"
-            self.log.fail(run_id, message, run_time, snapshots=previous, counts=counts)
-            event.update(status="Failed", error_message=message, snapshots=previous, counts=counts)
+            self.log.fail(run_id, message, run_time, **before)
+            event.update(status="Failed", error_message=message, **before)
             if raise_on_failure:
                 raise WarehouseRunError(f"warehouse run {run_id} failed: {error}") from error
+        finally:
+            run.release()
         return event
 
-    def _key_base(self, table: str, column: str, current_table: DataFrame | None) -> int:
-        """Largest surrogate key of a table: recorded by the published run, else computed."""
-        event = getattr(self, "_published_event", None)
-        recorded = (event or {}).get("counts", {}).get(f"max_key:{table}")
-        if recorded is not None:
-            return int(recorded)
-        return next_key_base(current_table, column)
-
-    def _counts(self, snapshots: dict[str, int]) -> dict[str, int]:
-        """Row counts of the given snapshots in one job (Parquet footers, no data read)."""
-        if not snapshots:
-            return {}
-        parts = [self._read(t, r).select(F.lit(t).alias("table")) for t, r in snapshots.items()]
-        counted = _union(parts).groupBy("table").count().collect()
-        found = {row["table"]: row["count"] for row in counted}
-        return {t: found.get(t, 0) for t in snapshots}
-
-    def _run_steps(self, sources, run_id, run_time, calendar_start, calendar_end, tables, previous) -> dict[str, int]:
-        spark = self.spark
-        snapshots = dict(previous)
-        stamp = run_timestamp(run_time)
-        current: dict[str, DataFrame] = {t: self._read(t, r) for t, r in previous.items()}
-
-        # Source state as of the run, written once and read by every step.
-        def source_state(table: str) -> tuple[str, DataFrame]:
-            field, key = STATE_TABLES[table]
-            return table, self._write(state_as_of(getattr(sources, field), key, run_time.date()), table, run_id)
-
-        with ThreadPoolExecutor(max_workers=len(STATE_TABLES)) as pool:
-            for table, written in pool.map(source_state, list(STATE_TABLES)):
-                current[table] = written
-                snapshots[table] = run_id
-        customers = current["state_customers"].drop("last_extract")
-        orders = current["state_orders"].drop("last_extract")
-        products = current["state_products"].drop("last_extract")
-        items = current["state_order_items"].drop("last_extract")
-
-        def stage(table: str, incoming: DataFrame, spec: merge.UpsertSpec) -> tuple[str, DataFrame]:
-            target = current.get(table)
-            if target is None:
-                target = spark.createDataFrame([], _staging_schema(incoming))
-            return table, self._write(merge.upsert(target, incoming, spec, stamp), table, run_id)
-
-        def stage_items() -> tuple[str, DataFrame]:
+
+class _Run:
+    """The tables as one run finds and changes them."""
+
+    def __init__(self, warehouse: Warehouse, run_id: int, run_time: dt.datetime, published: dict | None):
+        self.warehouse, self.spark = warehouse, warehouse.spark
+        self.run_id, self.run_time, self.stamp = run_id, run_time, run_timestamp(run_time)
+        self.tables = warehouse.tables_of(published)
+        # The last run that loaded each table, whether it changed anything or not.
+        self.before: dict[str, int] = dict(published["snapshots"]) if published else {}
+        self.loaded = dict(self.before)
+        self.counts: dict[str, int] = dict(published["counts"]) if published else {}
+        self.cached: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """``df`` cached until the run ends, for steps that read it several times."""
+        self.cached.append(df.persist())
+        return df
+
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
+
+    def versions(self, table: str, schema: T.StructType) -> DataFrame:
+        if table in self.tables:
+            return self.tables[table].versions()
+        return self.spark.createDataFrame([], T.StructType([*schema, T.StructField(RUN, T.LongType())]))
+
+    def rows(self, table: str) -> DataFrame:
+        return self.tables[table].rows()
+
+    def changes(self, table: str) -> DataFrame:
+        return self.tables[table].changes(self.run_id)
+
+    def follows(self, table: str) -> bool:
+        """Whether this run's changes are all that ``table`` hasn't seen yet of the tables it depends on."""
+        return table in self.before and all(self.before.get(other) == self.before[table] for other in DEPENDENCIES[table])
+
+    def add(self, table: str, changes: DataFrame, natural_key: list[str] | None = None) -> None:
+        """Store a run's changes of a table, with surrogate keys for new rows if the table assigns them."""
+        changes = self.keep(changes)
+        count, inserted = changes.agg(F.count("*"), F.count_if(F.col(REPLACES).isNull())).first()
+        surrogate = SURROGATE_KEYS.get(table)
+        if surrogate:
+            largest = self.counts.get(f"max_key:{table}", 0)
+            self.counts[f"max_key:{table}"] = largest + inserted
+            new = changes.where(F.col(REPLACES).isNull()).drop(surrogate)
+            keyed = assign_surrogate_keys(new, surrogate, natural_key, largest, self.warehouse.key_buckets or buckets_for(inserted))
+            changes = changes.where(F.col(REPLACES).isNotNull()).unionByName(keyed)
+        old = self.tables.get(table) or ChangeTable(self.spark, os.path.join(self.warehouse.root, table), KEYS[table])
+        now = old.add(self.run_id, changes, count, inserted)
+        self.tables[table], self.loaded[table] = now, self.run_id
+        self.counts |= {table: now.live, f"stored:{table}": now.stored}
+
+    def stage(self, table: str, incoming: DataFrame, spec: merge.UpsertSpec) -> None:
+        target = self.versions(table, _staging_schema(incoming))
+        self.add(table, merge.upsert_changes(target, incoming, spec, self.stamp))
+
+    def version(self, table: str) -> None:
+        """Bring a dimension up to date with the staged rows that changed since it was last loaded."""
+        spec, feed_of, source = {
+            "dim_customer": (dims.CUSTOMER, dims.customer_feed, "stg_customers"),
+            "dim_product": (dims.PRODUCT, dims.product_feed, "stg_products"),
+        }[table]
+        feed = feed_of(self.changes(source) if self.follows(table) else self.rows(source))
+        known = self.versions(table, dims.dimension_schema(spec, feed.schema)).join(feed.select(spec.key), spec.key, "left_semi")
+        self.add(table, dims.scd_changes(known, feed, spec, self.stamp), [spec.key, "effective_from"])
+
+    def extend_calendar(self, start: dt.date, end: dt.date) -> None:
+        missing = dims.missing_days(self.spark, self.versions("dim_date", dims.DATE_SCHEMA), start, end)
+        self.add("dim_date", dims.calendar_rows(missing).withColumn(REPLACES, F.lit(None).cast("bigint")))
+
+    def sell(self) -> None:
+        """Build the facts of the items that this run's changes can reach."""
+        items, orders = self.rows("stg_order_items"), self.rows("stg_orders")
+        if self.follows("fact_sales"):
+            new_versions = [self.changes(table).where(F.col(REPLACES).isNull()) for table in ("dim_customer", "dim_product")]
+            changed = [self.changes(table) for table in ("stg_order_items", "stg_orders")]
+            reached = self.keep(fct.affected_items(items, orders, *changed, *new_versions, self.changes("dim_date")))
+            items = items.join(reached, "order_item_id", "left_semi")
+        built = self.keep(fct.fact_sales_build(items, orders, *(self.rows(table) for table in ("dim_customer", "dim_product", "dim_date"))))
+        facts = self.versions("fact_sales", fct.FACT_SCHEMA)
+        self.add("fact_sales", fct.fact_sales_changes(facts, built), ["order_item_id"])
+
+    def load(self, sources: WarehouseSources, calendar_start: dt.date, calendar_end: dt.date, tables: list[str]) -> None:
+        customers, products, orders, items = (
+            self.keep(state_as_of(getattr(sources, name), key, self.run_time.date()).drop("last_extract"))
+            for name, key in SOURCE_KEYS.items()
+        )
+
+        def stage_items() -> None:
             known = items.join(orders.select("order_id"), "order_id", "left_semi").join(
                 products.select("product_id"), "product_id", "left_semi"
             )
-            return stage("stg_order_items", staging.stage_order_items(known), merge.STAGING_ORDER_ITEMS)
-
-        def set_aside() -> tuple[str, DataFrame]:
-            return "quarantine", self._write(staging.missing_references(customers, products, orders, items), "quarantine", run_id)
-
-        def dimension(table: str) -> tuple[str, DataFrame]:
-            spec, feed_of, source = {
-                "dim_customer": (dims.CUSTOMER, dims.customer_feed, "stg_customers"),
-                "dim_product": (dims.PRODUCT, dims.product_feed, "stg_products"),
-            }[table]
-            feed = feed_of(current[source])
-            dim = current.get(table)
-            if dim is None:
-                dim = spark.createDataFrame([], dims.dimension_schema(spec, feed.schema))
-            base = self._key_base(table, spec.surrogate, current.get(table))
-            return table, self._write(dims.scd_load(dim, feed, spec, stamp, base, self.key_buckets), table, run_id)
-
-        def calendar() -> tuple[str, DataFrame] | None:
-            existing = current.get("dim_date")
-            if existing is None:
-                existing = spark.createDataFrame([], dims.DATE_SCHEMA)
-            missing = dims.missing_days(spark, existing, calendar_start, calendar_end)
-            if "dim_date" in current and missing.limit(1).count() == 0:
-                return None
-            extended = existing.select(*dims.DATE_SCHEMA.fieldNames()).unionByName(dims.calendar_rows(missing))
-            return "dim_date", self._write(extended, "dim_date", run_id)
-
-        def fact_sales() -> tuple[str, DataFrame]:
-            facts = current.get("fact_sales")
-            if facts is None:
-                facts = spark.createDataFrame([], fct.FACT_SCHEMA)
-            built = fct.fact_sales_build(
-                current["stg_order_items"], current["stg_orders"], current["dim_customer"], current["dim_product"],
-                current["dim_date"],
-            )
-            base = self._key_base("fact_sales", "sales_key", current.get("fact_sales"))
-            return "fact_sales", self._write(fct.fact_sales_upsert(facts, built, base, self.key_buckets), "fact_sales", run_id)
+            self.stage("stg_order_items", staging.stage_order_items(known), merge.STAGING_ORDER_ITEMS)
+
+        def set_aside() -> None:
+            """What is missing now; earlier runs' findings stay in their own folders."""
+            self.tables.pop("quarantine", None)
+            missing = staging.missing_references(customers, products, orders, items)
+            self.add("quarantine", missing.withColumn(REPLACES, F.lit(None).cast("bigint")))
 
         references = not {"stg_orders", "stg_order_items"}.isdisjoint(tables)
         # Steps of one phase are independent, so their Spark jobs are submitted concurrently.
         phases = [
             {
-                "stg_customers": lambda: stage("stg_customers", staging.stage_customers(customers, orders), merge.STAGING_CUSTOMERS),
-                "stg_products": lambda: stage("stg_products", staging.stage_products(products), merge.STAGING_PRODUCTS),
-                "stg_orders": lambda: stage("stg_orders", staging.stage_orders(orders, customers), merge.STAGING_ORDERS),
+                "stg_customers": lambda: self.stage("stg_customers", staging.stage_customers(customers, orders), merge.STAGING_CUSTOMERS),
+                "stg_products": lambda: self.stage("stg_products", staging.stage_products(products), merge.STAGING_PRODUCTS),
+                "stg_orders": lambda: self.stage("stg_orders", staging.stage_orders(orders, customers), merge.STAGING_ORDERS),
                 "stg_order_items": stage_items,
                 "quarantine": set_aside,
             },
-            {"dim_customer": lambda: dimension("dim_customer"), "dim_product": lambda: dimension("dim_product"), "dim_date": calendar},
-            {"fact_sales": fact_sales},
+            {
+                "dim_customer": lambda: self.version("dim_customer"),
+                "dim_product": lambda: self.version("dim_product"),
+                "dim_date": lambda: self.extend_calendar(calendar_start, calendar_end),
+            },
+            {"fact_sales": self.sell},
         ]
         for phase in phases:
             steps = [step for table, step in phase.items() if table in tables or table == "quarantine" and references]
             with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
-                for done in pool.map(lambda step: step(), steps):
-                    if done is not None:
-                        table, written = done
-                        current[table] = written
-                        snapshots[table] = run_id
-
-        counts = self._check_before_publish(current, tables, snapshots)
-        return snapshots, counts
-
-    def _check_before_publish(self, current: dict[str, DataFrame], tables: list[str], snapshots: dict[str, int]) -> dict[str, int]:
-        """Keys, single current versions and references of the run's written tables.
-
-        All checks and the row counts of every published snapshot are computed
-        in one job; returns the counts, or raises if any check found a violation.
-        """
-        keys = {
-            "stg_customers": ["customer_id"], "stg_products": ["product_id"], "stg_orders": ["order_id"],
-            "stg_order_items": ["order_item_id"], "dim_customer": ["customer_key"], "dim_product": ["product_key"],
-            "dim_date": ["date_key"], "fact_sales": ["order_item_id"],
-        }
-        checks: list[tuple[str, DataFrame]] = []
-        for table in tables:
-            checks.append((f"{table} key", current[table].groupBy(*keys[table]).count().where("count > 1")))
-        if "dim_customer" in tables:
-            checks.append(("dim_customer current", quality.check_single_current(current["dim_customer"], "customer_id")))
-        if "dim_product" in tables:
-            checks.append(("dim_product current", quality.check_single_current(current["dim_product"], "product_id")))
-        if "fact_sales" in tables:
-            facts = current["fact_sales"]
-            checks.append(("fact customer", quality.check_foreign_key(facts, current["dim_customer"], "customer_key", "customer_key")))
-            checks.append(("fact product", quality.check_foreign_key(facts, current["dim_product"], "product_key", "product_key")))
-            checks.append(("fact date", quality.check_foreign_key(facts, current["dim_date"], "date_key", "date_key")))
-            checks.append(("fact key", facts.groupBy("sales_key").count().where("count > 1")))
-        one = F.lit(1).cast("bigint")
-        flagged = [violations.select(F.lit("check").alias("kind"), F.lit(name).alias("name"), one.alias("v")) for name, violations in checks]
-        sizes = [
-            (current[t] if t in current else self._read(t, r)).select(F.lit("count").alias("kind"), F.lit(t).alias("name"), one.alias("v"))
-            for t, r in snapshots.items()
-        ]
-        maxima = [
-            current[t].agg(F.lit("max_key").alias("kind"), F.lit(t).alias("name"), F.max(column).cast("bigint").alias("v"))
-            for t, column in SURROGATE_KEYS.items()
-            if t in current
-        ]
-        found = (
-            _union(flagged + sizes + maxima)
-            .groupBy("kind", "name")
-            .agg(F.when(F.first("kind") == "max_key", F.max("v")).otherwise(F.count(F.lit(1))).alias("v"))
-            .collect()
-        )
-        failed = sorted(row["name"] for row in found if row["kind"] == "check")
-        if failed:
-            raise WarehouseRunError(f"constraint violations: {', '.join(failed)}")
-        counted = {row["name"]: row["v"] for row in found if row["kind"] == "count"}
-        result = {t: counted.get(t, 0) for t in snapshots}
-        for row in found:
-            if row["kind"] == "max_key":
-                result[f"max_key:{row['name']}"] = row["v"] if row["v"] is not None else 0
-        return result
+                list(pool.map(lambda step: step(), steps))
+        self.check(tables)
+
+    def check(self, tables: list[str]) -> None:
+        """Keys, single current versions and references of what the run changed, in one job; raises on a violation."""
+        changed = {table: self.changes(table) for table in tables if self.run_id in self.tables[table].runs}
+        checks = {f"{table} key": rows.groupBy(KEYS[table]).count().where("count > 1") for table, rows in changed.items()}
+        for table, key in (("dim_customer", "customer_id"), ("dim_product", "product_id")):
+            if table in changed:
+                versions = self.rows(table).join(changed[table].select(key), key, "left_semi")
+                checks[f"{table} current"] = quality.check_single_current(versions, key)
+        if "fact_sales" in changed:
+            facts = changed["fact_sales"]
+            checks["fact key"] = facts.groupBy("sales_key").count().where("count > 1")
+            for table in ("dim_customer", "dim_product", "dim_date"):
+                checks[f"fact {table}"] = quality.check_foreign_key(facts, self.rows(table), KEYS[table], KEYS[table])
+        if checks:
+            found = _union([violations.select(F.lit(name).alias("name")) for name, violations in checks.items()])
+            failed = sorted(row["name"] for row in found.distinct().collect())
+            if failed:
+                raise WarehouseRunError(f"constraint violations: {', '.join(failed)}")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -344,46 +323,34 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return result
 
 
+def _successes(warehouse: Warehouse) -> list[dict]:
+    events = warehouse.run_log().where(F.col("status") == RUN_SUCCESS).orderBy("run_id")
+    return [event.asDict(recursive=True) for event in events.collect()]
+
+
 def staging_changes(warehouse: Warehouse) -> DataFrame:
     """Per successful run and staging table: keys inserted, keys updated and keys kept.
 
-    Each run's staging snapshot is compared with the previous successful
-    run's: a key absent before was inserted; a key present before whose
-    staged_date is this run's time was updated; the rest were kept.
+    Only the rows that runs changed are read; the others were kept.
     """
-    spark = warehouse.spark
-    events = (
-        warehouse.run_log().where(F.col("status") == RUN_SUCCESS).select("run_id", "run_ts", "snapshots")
-        .orderBy("run_id").collect()
-    )
-    keys = {"stg_customers": "customer_id", "stg_products": "product_id", "stg_orders": "order_id", "stg_order_items": "order_item_id"}
     parts = []
-    previous: dict[str, int] = {}
-    for event in events:
-        for table, key in keys.items():
-            run_id = event["snapshots"].get(table)
-            if run_id is None:
-                continue
-            now = warehouse._read(table, run_id).select(key, "staged_date")
-            if table in previous:
-                before = warehouse._read(table, previous[table]).select(F.col(key).alias("_k"), F.lit(True).alias("_seen"))
-                now = now.join(before, F.col(key) == F.col("_k"), "left")
-            else:
-                now = now.withColumn("_seen", F.lit(None).cast("boolean"))
-            stamp = F.lit(event["run_ts"]).cast("timestamp_ntz")
-            parts.append(
-                now.agg(
-                    F.count_if(F.col("_seen").isNull()).alias("n_inserted"),
-                    F.count_if(F.col("_seen").isNotNull() & (F.col("staged_date") == stamp)).alias("n_updated"),
-                    F.count_if(F.col("_seen").isNotNull() & (F.col("staged_date") != stamp)).alias("n_kept"),
-                ).select(
-                    F.lit(event["run_id"]).cast("bigint").alias("run_id"), stamp.alias("run_ts"),
-                    F.lit(table).alias("table_name"), "n_inserted", "n_updated", "n_kept",
+    for event in _successes(warehouse):
+        tables = warehouse.tables_of(event)
+        for name in STAGING_TABLES:
+            if name in tables:
+                inserted = F.count_if(F.col(REPLACES).isNull())
+                updated = F.count_if(F.col(REPLACES).isNotNull())
+                parts.append(
+                    tables[name].changes(event["run_id"]).agg(
+                        inserted.alias("n_inserted"), updated.alias("n_updated"),
+                        (F.lit(tables[name].live).cast("bigint") - inserted - updated).alias("n_kept"),
+                    ).select(
+                        F.lit(event["run_id"]).cast("bigint").alias("run_id"), run_timestamp(event["run_ts"]).alias("run_ts"),
+                        F.lit(name).alias("table_name"), "n_inserted", "n_updated", "n_kept",
+                    )
                 )
-            )
-        previous = dict(event["snapshots"])
     if not parts:
-        return spark.createDataFrame(
+        return warehouse.spark.createDataFrame(
             [], "run_id bigint, run_ts timestamp_ntz, table_name string, n_inserted bigint, n_updated bigint, n_kept bigint"
         )
     return _union(parts)
@@ -391,10 +358,9 @@ def staging_changes(warehouse: Warehouse) -> DataFrame:
 
 def successful_runs(warehouse: Warehouse) -> list[tuple[dt.datetime, dict[str, DataFrame]]]:
     """Time and published tables of each successful run, in order."""
-    events = warehouse.run_log().where(F.col("status") == RUN_SUCCESS).select("run_id", "run_ts", "snapshots")
     return [
-        (event["run_ts"], {table: warehouse._read(table, run) for table, run in event["snapshots"].items()})
-        for event in events.orderBy("run_id").collect()
+        (event["run_ts"], {name: table.rows() for name, table in warehouse.tables_of(event).items()})
+        for event in _successes(warehouse)
     ]
 
 
