@@ -32,3 +32,8 @@ def amount_text_is_plain(raw: Column) -> Column:
 def empty_as_null(column: Column) -> Column:
     """An empty field reads as NULL, as Spark's CSV reader does."""
     return F.nullif(column, F.lit(""))
+
+
+def path_of_uri(uri: Column) -> Column:
+    """The path that a file's URI stands for; a plus sign in a path is itself."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), r"^file:(//)?", "")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerforge.plans.runlog import RunLog
 from ledgerforge.plans.silver_batches import publish_silver_batches
 from ledgerforge.schemas import RUN_FAILED, RUN_RUNNING, RUN_SUCCESS
-from ledgerforge.sources.csv_ingest import ingest_batches, read_bronze
+from ledgerforge.sources.csv_ingest import CountMismatch, ingest_batches, read_bronze
 
 
 def run_bronze_to_silver(
@@ -43,6 +43,8 @@ def run_bronze_to_silver(
 
     try:
         report = ingest_batches(spark, landing_root, bronze_root, days, path_prefix=path_prefix)
+    except CountMismatch as mismatch:
+        report = mismatch.report  # the other batches are loaded
     except Exception as error:
         fail(runs, "INGEST_ERROR", error)
         raise
@@ -51,7 +53,7 @@ def run_bronze_to_silver(
         [
             {
                 "run_id": r, "status": RUN_FAILED, "error_message": failed[d].reason,
-                "details": {"batch_date": d.isoformat(), "error_code": "BAD_FILE"},
+                "details": {"batch_date": d.isoformat(), "error_code": failed[d].reason if failed[d].reason == "COUNT_MISMATCH" else "BAD_FILE"},
             }
             for r, d in runs
             if d in failed

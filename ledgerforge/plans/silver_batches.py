@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerforge.functions.parsing import path_of_uri
 from ledgerforge.operators import transactions as tx
 from ledgerforge.plans.runlog import RunLog
 from ledgerforge.schemas import RUN_FAILED, RUN_RUNNING, RUN_SUCCESS, SILVER_COLUMNS
@@ -76,11 +77,11 @@ def _side_counts(spark: SparkSession, folders: dict[dt.date, str]) -> dict[tuple
         return {}
     found = (
         spark.read.parquet(*paths)
-        .groupBy(F.regexp_replace(F.input_file_name(), r"/[^/]*$", "").alias("_dir"))
+        .groupBy(path_of_uri(F.regexp_replace(F.input_file_name(), r"/[^/]*$", "")).alias("_dir"))
         .count()
         .collect()
     )
-    by_dir = {local_path(row["_dir"]).rstrip("/"): row["count"] for row in found}
+    by_dir = {row["_dir"]: row["count"] for row in found}
     return {key: by_dir.get(local_path(path).rstrip("/"), 0) for path, key in paths.items()}
 
 

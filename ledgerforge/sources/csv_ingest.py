@@ -5,10 +5,10 @@ A run loads one or more batch days.  For each day it takes every file below
 exactly in ``.csv``, checks every taken file's header before anything is
 written, and refuses a batch that has no taken file, an empty file or a bad
 header.  Loadable batches are read with a declared all-string schema (no
-inference), get lineage columns, and replace exactly their own
-``BatchDate=yyyy-mm-dd`` folder; other batches are never touched.  After the
-write the stored rows are counted back per batch and compared with the rows
-read, and a mismatch fails the run.
+inference), get lineage columns, and are first written aside.  The rows stored
+there are counted back per batch and compared with the rows read; only batches
+whose counts agree replace their own ``BatchDate=yyyy-mm-dd`` folder.  Others
+keep what they held, and a mismatch fails the run once the rest is loaded.
 
 Headers are read by a distributed task per group of files that opens each
 file and reads only its first line, so the check costs one small read per
@@ -19,9 +19,9 @@ small Arrow-batched reader in the same job and unioned with the rest.
 
 from __future__ import annotations
 
-import codecs
 import csv
 import datetime as dt
+import io
 import os
 import re
 import sys
@@ -30,11 +30,13 @@ from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerforge.functions.parsing import path_of_uri
 from ledgerforge.schemas import RAW_FIELDS, RAW_TRANSACTION_SCHEMA
+from ledgerforge.session import work_root
 from ledgerforge.sources.landing import header_verdict_columns
 from ledgerforge.sources.paths import absolute, filesystem, local_path
 
@@ -43,7 +45,6 @@ from ledgerforge.sources.paths import absolute, filesystem, local_path
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PARTITION_COLUMN = "BatchDate"
-HEADER_CHUNK = 1 << 12
 
 
 def list_taken_files(batch_dir: str) -> list[str]:
@@ -74,8 +75,8 @@ def _read_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in batch["file_path"]:
             fsys, local = filesystem(path)
             with fsys.open_input_stream(local) as stream:
-                line = next(_text_lines(stream, HEADER_CHUNK), None)
-            headers.append(line if line is None else line.removesuffix("\n").removesuffix("\r"))
+                line = next(_text_lines(stream), None)
+            headers.append(line if line is None else line.removesuffix("\n"))
         yield pd.DataFrame({"file_path": batch["file_path"], "header": headers})
 
 
@@ -91,22 +92,9 @@ PARSED_SCHEMA = T.StructType(
 )
 
 
-def _text_lines(stream, chunk_bytes: int = 1 << 22) -> Iterator[str]:
-    """Lines of a UTF-8 byte stream, endings kept, read in bounded chunks."""
-    decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
-    pending = ""
-    while True:
-        data = stream.read(chunk_bytes)
-        if not data:
-            break
-        pending += decoder.decode(data)
-        lines = pending.split("\n")
-        pending = lines.pop()
-        for line in lines:
-            yield line + "\n"
-    pending += decoder.decode(b"", final=True)
-    if pending:
-        yield pending
+def _text_lines(stream) -> Iterator[str]:
+    """Lines of a UTF-8 byte stream, read in bounded chunks; like Spark's reader it ends them at LF, CR or both."""
+    return io.TextIOWrapper(stream, encoding="utf-8", errors="replace", newline=None)
 
 
 def _parse_csv_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -122,7 +110,7 @@ def _parse_csv_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows: list[list] = []
                 for i, line in enumerate(_text_lines(stream)):
                     # One record per line, like Spark's reader, which splits files at line breaks.
-                    record = next(csv.reader([line.rstrip("\r\n")]), None)
+                    record = next(csv.reader([line.rstrip("\n")]), None)
                     if i == 0 or not record:
                         continue
                     values = [v if v != "" else None for v in record[:width]]
@@ -135,11 +123,6 @@ def _parse_csv_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     yield pd.DataFrame(rows, columns=PARSED_SCHEMA.fieldNames())
 
 
-def _decoded(uri: Column) -> Column:
-    """The path that a file's URI stands for; a plus sign in a path is itself."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-
-
 def read_transaction_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The six raw fields plus ``_path`` for the given files, values exactly as delivered."""
     visible = [p for p in paths if not hidden_by_spark(p)]
@@ -151,7 +134,7 @@ def read_transaction_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame
             .option("header", True)
             .option("escape", '"')
             .csv([re.sub(r"([\\{}\[\]*?])", r"\\\1", p) for p in visible])  # names, not patterns
-            .select(*RAW_FIELDS, _decoded(F.col("_metadata.file_path")).alias("_path"))
+            .select(*RAW_FIELDS, path_of_uri(F.col("_metadata.file_path")).alias("_path"))
         )
     if hidden:
         files = spark.createDataFrame([(p,) for p in hidden], "file_path string").repartition(len(hidden))
@@ -161,7 +144,7 @@ def read_transaction_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
-    return result.withColumn("_path", F.regexp_replace("_path", r"^file:(//)?", ""))
+    return result
 
 
 @dataclass
@@ -182,14 +165,13 @@ class IngestReport:
     def failed(self) -> list[BatchResult]:
         return [b for b in self.batches if b.status != "LOADED"]
 
-    def to_df(self, spark: SparkSession) -> DataFrame:
-        schema = (
-            "batch_date date, status string, reason string, n_files bigint, source_count bigint, written_count bigint"
-        )
-        return spark.createDataFrame(
-            [(b.batch_date, b.status, b.reason, b.n_files, b.source_count, b.written_count) for b in self.batches],
-            schema,
-        )
+
+class CountMismatch(RuntimeError):
+    """Some batches stored other numbers of rows than were read; ``report`` has every batch's outcome."""
+
+    def __init__(self, report: IngestReport, days: Sequence[dt.date]):
+        super().__init__(f"written row count differs from source count for batches {[d.isoformat() for d in days]}")
+        self.report = report
 
 
 def batch_dir(landing_root: str, batch_date: dt.date) -> str:
@@ -252,42 +234,43 @@ def ingest_batches(
     observed = bronze.hint("rebalance", PARTITION_COLUMN).observe(
         observation, *[F.count_if(F.col("batch_date") == F.lit(d)).alias(d.isoformat()) for d in days]
     )
-    (
-        observed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(bronze_root)
-    )
-    try:
-        metrics = observation.get
-        source_counts = {d: int(metrics[d.isoformat()]) for d in days}
-    except Exception:
-        # An empty input can be planned away with its metrics; count the source instead.
-        counted = {r["batch_date"]: r["count"] for r in rows.groupBy("batch_date").count().collect()}
-        source_counts = {d: int(counted.get(d, 0)) for d in days}
-    empty = [d for d in days if source_counts[d] == 0]
-    for d in empty:
-        spark.createDataFrame([], bronze.drop(PARTITION_COLUMN).schema).write.mode("overwrite").parquet(
-            os.path.join(bronze_root, f"{PARTITION_COLUMN}={d.isoformat()}")
-        )
-    written = written_counts(spark, bronze_root, days)
-    mismatched = []
+    aside = work_root(spark, "bronze-aside")
+    observed.write.partitionBy(PARTITION_COLUMN).parquet(aside)
+    found = observation.get  # empty if no file has a row
+    source_counts = {d: int(found.get(d.isoformat(), 0)) for d in days}
+    written = written_counts(spark, aside, days)
     for d in days:
-        result = BatchResult(d, "LOADED", None, len(loadable[d]), source_counts[d], written.get(d, 0))
-        if result.source_count != result.written_count:
-            result.status, result.reason = "FAILED", "COUNT_MISMATCH"
-            mismatched.append(d)
-        report.batches.append(result)
+        same = source_counts[d] == written.get(d, 0)
+        report.batches.append(
+            BatchResult(d, "LOADED" if same else "FAILED", None if same else "COUNT_MISMATCH", len(loadable[d]), source_counts[d], written.get(d, 0))
+        )
     report.batches.sort(key=lambda b: b.batch_date)
+    good = [b.batch_date for b in report.batches if b.status == "LOADED"]
+    _publish(spark, aside, bronze_root, [d for d in good if source_counts[d]], [d for d in good if not source_counts[d]])
+    mismatched = [b.batch_date for b in report.batches if b.reason == "COUNT_MISMATCH"]
     if mismatched:
-        raise RuntimeError(f"written row count differs from source count for batches {mismatched}")
+        raise CountMismatch(report, mismatched)
     return report
 
 
-def written_counts(spark: SparkSession, bronze_root: str, days: Sequence[dt.date]) -> dict[dt.date, int]:
+def _publish(spark: SparkSession, aside: str, bronze_root: str, filled: list[dt.date], empty: list[dt.date]) -> None:
+    """Let the batches written aside replace theirs; those without rows leave an empty batch."""
+    schema = T.StructType([*BRONZE_SCHEMA, T.StructField(PARTITION_COLUMN, T.DateType())])
+    if filled:
+        rows = spark.read.schema(schema).parquet(aside).where(F.col(PARTITION_COLUMN).isin(*filled))
+        rows.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            PARTITION_COLUMN
+        ).parquet(bronze_root)
+    for d in empty:
+        spark.createDataFrame([], BRONZE_SCHEMA).write.mode("overwrite").parquet(
+            os.path.join(bronze_root, f"{PARTITION_COLUMN}={d.isoformat()}")
+        )
+
+
+def written_counts(spark: SparkSession, root: str, days: Sequence[dt.date]) -> dict[dt.date, int]:
     """Stored rows per batch folder, counted back from the files."""
-    stored = spark.read.option("basePath", bronze_root).parquet(bronze_root)
-    stored = stored.where(F.col(PARTITION_COLUMN).isin(*days))
+    schema = T.StructType([*BRONZE_SCHEMA, T.StructField(PARTITION_COLUMN, T.DateType())])
+    stored = spark.read.schema(schema).parquet(root).where(F.col(PARTITION_COLUMN).isin(*days))
     return {row[PARTITION_COLUMN]: row["count"] for row in stored.groupBy(PARTITION_COLUMN).count().collect()}
 
 

@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from ledgerforge.plans.bronze_to_silver import batch_run_status, run_bronze_to_silver
 from ledgerforge.sources import csv_ingest
 
 HEADER = "TransactionId,AccountId,CreatedDate,Amount,Currency,TransactionType"
@@ -103,7 +104,7 @@ def test_every_row_arrives_whatever_the_file_is_called(spark, scratch, monkeypat
 
 def test_hidden_names_change_neither_long_fields_nor_line_breaks(spark, scratch):
     landing, bronze = os.path.join(scratch, "landing"), os.path.join(scratch, "bronze")
-    text = f'{HEADER}\n{"T" * 200_000},A,2026-08-20,1.00,JMD,Deposit\nT2,"A\nB",2026-08-20,1.00,JMD,Deposit\n'
+    text = f'{HEADER}\n{"T" * 200_000},A,2026-08-20,1.00,JMD,Deposit\nT2,"A\nB",2026-08-20,1.00,JMD,Deposit\nT3,A\rT4,A\r\n'
     put(landing, D1, "a.csv", text)
     put(landing, D1, "_a.csv", text)
     csv_ingest.ingest_batches(spark, landing, bronze, [D1])
@@ -111,3 +112,21 @@ def test_hidden_names_change_neither_long_fields_nor_line_breaks(spark, scratch)
     for row in csv_ingest.read_bronze(spark, bronze).collect():
         found.setdefault(row.source_file.endswith("_a.csv"), set()).add(row[:6])
     assert found[True] == found[False]
+
+
+def test_mismatch_keeps_the_old_batch_and_finishes_the_others(spark, scratch, monkeypatch):
+    """Bronze in a folder whose name has a space; the second load of the first day seems to lose a row."""
+    landing, bronze, silver = (os.path.join(scratch, name) for name in ("landing", "my bronze", "my silver"))
+    put(landing, D1, "a.csv", ROWS)
+    run_bronze_to_silver(spark, landing, bronze, silver, [D1])
+    for day in (D1, D2):
+        put(landing, day, "a.csv", f"{HEADER}\nT9,A1,2026-08-20,100.00,JMD,Deposit\n")
+    counts = csv_ingest.written_counts
+    monkeypatch.setattr(csv_ingest, "written_counts", lambda *args: counts(*args) | {D1: 0})
+    with pytest.raises(csv_ingest.CountMismatch, match="2026-09-01"):
+        csv_ingest.ingest_batches(spark, landing, bronze, [D1, D2])
+    log = run_bronze_to_silver(spark, landing, bronze, silver, [D1, D2])
+    stored = {(r.batch_date, r.transaction_id) for r in csv_ingest.read_bronze(spark, bronze).collect()}
+    assert stored == {(D1, "T1"), (D1, "T2"), (D2, "T9")}
+    ended = [(r.batch_date, r.status, r.error_code, r.input_count) for r in batch_run_status(log).orderBy("started_at", "batch_date").collect()]
+    assert ended == [(D1, "Success", None, 2), (D1, "Failed", "COUNT_MISMATCH", None), (D2, "Success", None, 1)]
