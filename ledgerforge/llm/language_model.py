@@ -19,6 +19,8 @@ SIZE, FAR, BATCH, RATE = 16, 16, 4096, 0.1
 # Noise drawn for each step over classes, and for each word within its class.
 CLASS_NOISE, WORD_NOISE = 64, 2
 SCORED_TOGETHER = 1024
+# Tokens that one copy of the model learns from, at least: enough for its vectors to settle before copies are averaged.
+TOKENS_OF_COPY = 10_000_000
 END = np.int64(0)
 
 
@@ -251,7 +253,13 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def train(texts: DataFrame, known: Vocabulary) -> Weights:
-    """Fit the model to all of column ``text``: each task learns from its share, and each row of weights is averaged over the tasks that changed it."""
+    """Fit the model to all of column ``text``.
+
+    Copies of the model learn side by side, and each row of weights is averaged
+    over the copies that changed it.  Their number follows from the tokens, not
+    from how the texts are split, so scores don't get worse on more machines
+    and what the copies write stays in proportion to the texts.
+    """
     columns = [f"w{i}" for i in range(SIZE + 1)]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,7 +277,8 @@ def train(texts: DataFrame, known: Vocabulary) -> Weights:
             parts = [pa.array(column) for column in trainer.weights.rows[rows].T]
             yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(trainer.hits[rows]), *parts], ["row", "hits", *columns])
 
-    rows = texts.select(text_or_empty(texts).cast("binary").alias("text")).mapInArrow(
+    copies = known.tokens // TOKENS_OF_COPY + 1
+    rows = texts.select(text_or_empty(texts).cast("binary").alias("text")).coalesce(copies).mapInArrow(
         learn, "row long, hits long" + "".join(f", {column} float" for column in columns)
     )
     mean = rows.groupBy("row").agg(

@@ -270,6 +270,24 @@ def test_language_model_beats_word_counts_on_unseen_texts(spark, nothing, repeat
     assert score_texts(repeated_and_null, F.lit(False)).count() == 5
 
 
+def test_language_model_does_not_depend_on_how_texts_are_split(spark):
+    draw = random.Random(4)
+    rows = []
+    for i in range(600):  # each word calls for one of two others
+        at, text = draw.randrange(40), []
+        for _ in range(60):
+            text.append(f"w{at}")
+            at = (at * 7 + draw.choice([1, 2])) % 40
+        rows.append((i, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    means = []
+    for parts in (1, 64):
+        found = score_texts(docs.repartitionByRange(parts, "doc_id"), F.col("doc_id") % 5 > 0).filter("NOT learned")
+        means.append(found.agg(F.sum("score") / F.sum("n_tokens"), F.sum("base_score") / F.sum("n_tokens")).first())
+    assert abs(means[0][0] - means[1][0]) < 0.05
+    assert means[0][0] > means[0][1] + 0.3 and abs(means[0][1] - means[1][1]) < 1e-9
+
+
 def test_language_model_tells_less_frequent_words_apart(spark):
     """Two words that begin alike and are equally frequent, each among words of its own; 200 words are more frequent."""
     draw = random.Random(7)
