@@ -24,11 +24,6 @@ class Rule:
     message: str
 
 
-def failed_null_safe(condition_ok: Column) -> Column:
-    """A failure flag from a validity condition; a NULL condition counts as failed."""
-    return ~F.coalesce(condition_ok, F.lit(False))
-
-
 def reasons_array(rules: Sequence[Rule]) -> Column:
     """The messages of all failed rules, in rule order; an empty array when none failed."""
     return F.array_compact(F.array(*[F.when(rule.failed, F.lit(rule.message)) for rule in rules]))

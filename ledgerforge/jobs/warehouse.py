@@ -24,6 +24,7 @@ from ledgerforge.plans.warehouse import (
     STAGING_TABLES,
     Warehouse,
     WarehouseSources,
+    fact_changes,
     facts_as_of,
     quarantined_rows,
     run_log_table,
@@ -322,6 +323,11 @@ def fact_sales_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts_as_of(replay(spark, tables_dir), FACTS_AS_OF)
 
 
+def fact_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each run inserted or changed in the facts, so that copies elsewhere can follow."""
+    return fact_changes(replay(spark, tables_dir))
+
+
 def monthly_sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = replay(spark, tables_dir)
     facts = warehouse.published("fact_sales")

@@ -28,14 +28,6 @@ def filter_by_sign(ledger: DataFrame) -> DataFrame:
     )
 
 
-def negative_amounts(ledger: DataFrame) -> DataFrame:
-    return ledger.where(F.col("amount") < 0)
-
-
-def non_negative_amounts(ledger: DataFrame) -> DataFrame:
-    return ledger.where(F.col("amount") >= 0)
-
-
 def amount_correction(ledger: DataFrame, corrections: Mapping[str, Decimal | None] | DataFrame) -> DataFrame:
     """Replace amount on every row whose transaction_id is a correction key; others unchanged.
 

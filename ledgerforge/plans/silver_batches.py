@@ -112,11 +112,6 @@ def silver_batch_load(
     return result
 
 
-def read_silver_side(spark: SparkSession, silver_root: str, side: str) -> DataFrame:
-    """One side (accepted or rejected) of every batch folder."""
-    return spark.read.parquet(os.path.join(silver_root, "BatchDate=*", side)).select(*SILVER_COLUMNS)
-
-
 # Atomic publication with a run log ----------------------------------------------
 
 def published_folder(silver_root: str, batch_date: dt.date, run_id: int) -> str:

@@ -403,6 +403,38 @@ def facts_as_of(warehouse: Warehouse, at: dt.datetime) -> DataFrame:
     )
 
 
+def fact_changes(warehouse: Warehouse) -> DataFrame:
+    """The facts that each successful run inserted or changed, as the run left them, for copies kept elsewhere.
+
+    Applied in order, the runs' rows build the fact table.  Only what a run
+    wrote is read, with the amounts before it of just those facts.
+    """
+    parts, before = [], None
+    for event in _successes(warehouse):
+        tables = warehouse.tables_of(event)
+        if "fact_sales" not in tables:
+            continue
+        changed = tables["fact_sales"].changes(event["run_id"])
+        found = fct.facts_with_business_keys(changed, tables["dim_customer"].rows(), tables["dim_product"].rows())
+        if before is None:
+            found = found.withColumn("previous_amount", F.lit(None).cast("decimal(12,2)"))
+        else:
+            old = before.rows().select("order_item_id", F.col("sales_amount").alias("previous_amount"))
+            found = found.join(old.join(changed.select("order_item_id"), "order_item_id", "left_semi"), "order_item_id", "left")
+        parts.append(
+            found.select(
+                run_timestamp(event["run_ts"]).alias("run_ts"), "order_item_id",
+                F.when(F.col(REPLACES).isNull(), "INSERT").otherwise("UPDATE").alias("change"), "order_id", "customer_id",
+                "customer_version_from", "product_id", "product_version_from", "date_key", "quantity", "unit_price",
+                "sales_amount", "previous_amount",
+            )
+        )
+        before = tables["fact_sales"]
+    if not parts:
+        raise ValueError("no successful run has loaded facts")
+    return _union(parts)
+
+
 def run_log_table(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The final event per run with one count column per table."""
     events = warehouse.run_log()

@@ -45,11 +45,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledge
     return spark
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set locally only if absent."""
     configured = spark.conf.get("spark.checkpoint.dir", None)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerforge.operators import dimensions as dims
 from ledgerforge.operators import merge
 from ledgerforge.plans import change_tables
-from ledgerforge.plans.warehouse import ALL_TABLES, Warehouse, _Run
+from ledgerforge.plans.warehouse import ALL_TABLES, Warehouse, _Run, fact_changes
 from tests.test_warehouse import CAL, CUSTOMERS, D1, D2, ITEMS, OKAFOR, first_load, rerun, sources, ts, with_changes
 
 
@@ -31,6 +31,11 @@ def test_runs_write_only_what_changes(spark, scratch):
     assert written(wh, 4) == {"stg_customers": 1, "dim_customer": 2, "fact_sales": 2}
     assert wh.published("fact_sales").count() == 6
 
+    feed = sorted(fact_changes(wh).collect(), key=lambda r: (r.run_ts, r.change))
+    assert sorted(r.order_item_id for r in feed if r.change == "INSERT") == [1, 2, 3, 4, 5, 6]
+    updates = sorted((r.order_item_id, r.sales_amount, r.previous_amount) for r in feed if r.change == "UPDATE")
+    assert updates == [(4, Decimal("132.00"), Decimal("120.00")), (4, Decimal("132.00"), Decimal("132.00")), (5, Decimal("40.00"), Decimal("40.00"))]
+
 
 def made_up_extracts(seed, days):
     draw = random.Random(seed)
