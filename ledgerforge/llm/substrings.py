@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerforge.llm.tables import text_or_empty, written
-from ledgerforge.llm.words import run_names, word_names
+from ledgerforge.llm.words import run_names, word_digests, word_names
 
 # Words of the anchor that ends the prefix by which suffixes are told apart first.
 ANCHOR_WORDS = 8
@@ -37,81 +37,98 @@ def repeated_words(
     The others go on to prefixes of ``window`` words: such a node with two
     leaves or more is an internal one, and all its leaves are repeats.
 
+    Prefixes of ``window`` words are the same if two hashes of 64 and 32 bits
+    agree, which come from different hashes of each word; so are the rows of
+    ``docs``.  Even among 10**13 windows a chance match is unlikely.
+
     Adds ``kept_text`` (the other words, joined by one space), ``n_words`` and
     ``n_removed`` to ``docs``; columns of these names are replaced.  NULL text
     has no words.  Of repeated rows all copies are removed, as the passages
     count wherever they stand.
     """
     docs = docs.drop("kept_text", "n_words", "n_removed")
-    keyed = docs.withColumn("__row", F.xxhash64(docs[doc_id], text_or_empty(docs, text)))
+    content = docs[doc_id], text_or_empty(docs, text)
+    keyed = docs.withColumns({"__row": F.xxhash64(*content), "__also": F.hash(*content)})
     place = keyed.columns.index(text)
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, hashes, places = [], [], []
-            for row, value in zip(batch.column(0).to_numpy(), batch.column(1)):
+            rows, also, hashes, places = [], [], [], []
+            for row, more, value in zip(batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2)):
                 found, at = _anchors(word_names(value.as_buffer().to_pybytes()), window, anchor)
                 at = at[np.diff(at, prepend=-1) != 0]
                 rows.append(np.full(len(at), row))
+                also.append(np.full(len(at), more))
                 hashes.append(found[at].view(np.int64))
                 places.append(at.astype(np.int32))
             if rows:
-                arrays = [pa.array(np.concatenate(each)) for each in (hashes, rows, places)]
-                yield pa.RecordBatch.from_arrays(arrays, ["anchor", "row", "at"])
+                arrays = [pa.array(np.concatenate(each)) for each in (hashes, rows, also, places)]
+                yield pa.RecordBatch.from_arrays(arrays, ["anchor", "row", "also", "at"])
 
-    content = keyed.select("__row", text_or_empty(keyed, text).cast("binary"))
-    anchors = written(content.mapInArrow(anchored, "anchor long, row long, at int"), "anchors")
+    content = keyed.select("__row", "__also", text_or_empty(keyed, text).cast("binary"))
+    anchors = written(content.mapInArrow(anchored, "anchor long, row long, also int, at int"), "anchors")
     # Read back from a table, so that adaptive execution can split the join where an anchor is very common.
     shared = written(anchors.groupBy("anchor").count().filter("count > 1").select("anchor"), "shared-anchors")
-    open_places = anchors.join(shared, "anchor").groupBy(F.col("row").alias("__open")).agg(F.collect_set("at").alias("__places"))
+    owner = F.col("row").alias("__open"), F.col("also").alias("__open_also")
+    open_places = anchors.join(shared, "anchor").groupBy(*owner).agg(F.collect_set("at").alias("__places"))
     open_places = written(open_places, "open-suffixes")
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Suffixes by the hash of their first ``window`` words: one for each hash in a batch.
+        """Suffixes by the hashes of their first ``window`` words: one for each pair of hashes in a batch.
 
         Those met again in the batch are repeats already.  They go on as such,
         under hashes of their own, in runs from ``start`` to ``stop``.
         """
         for batch in batches:
-            hashes, owners, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            rows = batch.column("__row").to_numpy()
+            hashes, checks, owners, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            rows, also = batch.column("__row").to_numpy(), batch.column("__also").to_numpy()
             for i, (value, places) in enumerate(zip(batch.column(place), batch.column("__places"))):
-                names = word_names(value.cast(pa.binary()).as_buffer().to_pybytes())
+                content = value.cast(pa.binary()).as_buffer().to_pybytes()
+                names = word_names(content)
                 at = _anchors(names, window, anchor)[1]
                 start = np.flatnonzero(np.isin(at, places.values.to_numpy()))
                 hashes.append(run_names(names, window)[start].view(np.int64))
+                checks.append(run_names(word_digests(content), window)[start].astype(np.uint32).view(np.int32))
                 owners.append(np.full(len(start), i))
                 starts.append(start)
-            hashes, owners, starts = map(np.concatenate, (hashes, owners, starts))
-            values, first, which, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-            again = np.flatnonzero(count[which] > 1)
+            hashes, checks, owners, starts = map(np.concatenate, (hashes, checks, owners, starts))
+            order = np.lexsort((checks, hashes))
+            new = np.ones(len(order), bool)
+            new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(checks[order]) != 0)
+            first = order[new]
+            count = np.diff(np.append(np.flatnonzero(new), len(order)))
+            again = np.sort(order[np.repeat(count > 1, count)])
             breaks = np.flatnonzero((np.diff(starts[again]) != 1) | (np.diff(owners[again]) != 0)) + 1
             head, tail = (again[np.append(0, breaks)], again[np.append(breaks - 1, -1)]) if len(again) else (again, again)
+            both = np.concatenate([first, head])
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate([values, hashes[head] + starts[head] + rows[owners[head]]])),
-                    pa.array(rows[owners[np.concatenate([first, head])]]),
-                    pa.array(starts[np.concatenate([first, head])].astype(np.int32)),
+                    pa.array(np.concatenate([hashes[first], hashes[head] + starts[head] + rows[owners[head]]])),
+                    pa.array(np.concatenate([checks[first], np.zeros(len(head), np.int32)])),
+                    pa.array(rows[owners[both]]),
+                    pa.array(also[owners[both]]),
+                    pa.array(starts[both].astype(np.int32)),
                     pa.array(np.concatenate([np.where(count > 1, -1, 0), starts[tail] + window]).astype(np.int32)),
                 ],
-                ["hash", "row", "start", "stop"],
+                ["hash", "check", "row", "also", "start", "stop"],
             )
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The suffixes, sorted by hash, whose hash another one has too, and the known repeats."""
-        held = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32)]
+        """The suffixes, sorted by hashes, whose hashes another one has too, and the known repeats."""
+        held = [np.zeros(0, kind) for kind in (np.int64, np.int32, np.int64, np.int32, np.int32, np.int32)]
 
-        def found(hashes: np.ndarray, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
+        def found(hashes: np.ndarray, checks: np.ndarray, *others: np.ndarray) -> pa.RecordBatch:
+            rows, also, starts, stops = others
             node = stops <= 0
             same = np.zeros(len(hashes) + 1, bool)
             leaves = np.flatnonzero(node)
-            equal = hashes[leaves[1:]] == hashes[leaves[:-1]]
+            equal = (hashes[leaves[1:]] == hashes[leaves[:-1]]) & (checks[leaves[1:]] == checks[leaves[:-1]])
             same[leaves[1:]] |= equal
             same[leaves[:-1]] |= equal
             picked = ~node | (same[:-1] & (stops == 0))
             stops = np.where(node, starts + window, stops).astype(np.int32)
             return pa.RecordBatch.from_arrays(
-                [pa.array(rows[picked]), pa.array(starts[picked]), pa.array(stops[picked])], ["row", "start", "stop"]
+                [pa.array(column[picked]) for column in (rows, also, starts, stops)], ["row", "also", "start", "stop"]
             )
 
         for batch in batches:
@@ -121,10 +138,14 @@ def repeated_words(
             held = [column[last:] for column in held]
         yield found(*held)
 
-    open_docs = keyed.join(open_places, keyed["__row"] == open_places["__open"])
-    leaves = open_docs.mapInArrow(suffixes, "hash long, row long, start int, stop int")
-    leaves = leaves.repartition("hash").sortWithinPartitions("hash")
-    spans = leaves.mapInArrow(repeats, "row long, start int, stop int").groupBy(F.col("row").alias("__open")).agg(
+    def with_owner(found: DataFrame, how: str) -> DataFrame:
+        return keyed.join(found, F.expr("__row = __open AND __also = __open_also"), how)
+
+    leaves = with_owner(open_places, "inner").mapInArrow(
+        suffixes, "hash long, check int, row long, also int, start int, stop int"
+    )
+    leaves = leaves.repartition("hash").sortWithinPartitions("hash", "check")
+    spans = leaves.mapInArrow(repeats, "row long, also int, start int, stop int").groupBy(*owner).agg(
         F.collect_set(F.struct("start", "stop")).alias("__spans")
     )
 
@@ -150,6 +171,5 @@ def repeated_words(
             ["kept_text", "n_words", "n_removed"],
         )
 
-    joined = keyed.join(spans, keyed["__row"] == spans["__open"], "left")
-    joined = joined.withColumn("__cut", cut(text_or_empty(keyed, text).cast("binary"), "__spans"))
-    return joined.select("*", "__cut.*").drop("__row", "__open", "__spans", "__cut")
+    joined = with_owner(spans, "left").withColumn("__cut", cut(text_or_empty(keyed, text).cast("binary"), "__spans"))
+    return joined.select("*", "__cut.*").drop("__row", "__also", "__open", "__open_also", "__spans", "__cut")

@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import xxhash
 
 BLOCK_BYTES = 1 << 22
 GROUP_BYTES = 1 << 18
@@ -99,6 +100,12 @@ def word_names(text: bytes) -> np.ndarray:
     return _named_group([text])[0]
 
 
+def word_digests(text: bytes) -> np.ndarray:
+    """A second 64-bit hash of each word, which tells words apart that ``word_names`` takes for the same."""
+    words = (word for block in word_blocks(text) for word in block)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
+
+
 def run_names(names: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of each run of ``size`` names."""
     starts = np.arange(max(0, len(names) - size + 1))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ledgerforge.llm import simhash
+from ledgerforge.llm import simhash, substrings
 from ledgerforge.llm.bpe import SPLIT_PATTERN, bpe_decode, bpe_encode, read_ranks
 from ledgerforge.llm.cuckoo import CuckooFilter
 from ledgerforge.llm.exact import exact_duplicates
@@ -28,6 +28,7 @@ from ledgerforge.llm.simhash import segment_keys, simhash_groups
 from ledgerforge.llm.substrings import repeated_words
 from ledgerforge.llm.toxicity import toxicity_scores
 from ledgerforge.llm.url_lists import filter_urls
+from ledgerforge.llm.words import word_names
 
 WORDS = "river stone amber lantern quiet meadow copper thistle harbour willow ember frost".split()
 SCHEMA = "doc_id long, text string, bucket string, rank int, row string"  # the last three clash with inner names
@@ -202,6 +203,20 @@ def test_passages_that_occur_twice_are_cut(docs, rows, nothing, repeated_and_nul
     assert repeated_words(repeated_and_null, 5, 3).filter("n_removed = 7").count() == 3
 
 
+def test_different_passages_with_one_hash_stay(spark, docs, rows, monkeypatch):
+    one, two = "a", "b"
+    for _ in range(11):  # Two long words, made up so that sums of powers modulo 2**64 can't tell them apart.
+        one, two = one + two, two + one
+    assert word_names(one.encode()) == word_names(two.encode())
+    start = " ".join(f"w{i}" for i in range(34))
+    pair = spark.createDataFrame([(1, f"{start} {one}"), (2, f"{start} {two}")], "doc_id long, text string")
+    assert [r.n_removed for r in repeated_words(pair).collect()] == [0, 0]
+    expected = sorted(map(tuple, repeated_words(docs, 5, 3).select("doc_id", "n_removed", "kept_text").collect()))
+    monkeypatch.setattr(substrings, "word_names", lambda text: word_names(text) % np.uint64(2))
+    found = repeated_words(docs, 5, 3).select("doc_id", "n_removed", "kept_text")
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_nearby_fingerprints_share_a_key():
     draw = random.Random(2)
     prints = np.array([draw.getrandbits(64) for _ in range(3000)], np.uint64)
