@@ -103,7 +103,8 @@ SELECT batch_date, n_files, n_taken, n_bad, n_taken > 0 AND n_bad = 0 AS loadabl
 
 _BRONZE = _FILES + """,
 bronze AS (
-  SELECT NULLIF(r.transaction_id, '') AS transaction_id, r.source_file, f.batch_date
+  SELECT NULLIF(r.transaction_id, '') AS transaction_id, r.source_file, f.batch_date,
+         [COALESCE(c, '') FOR c IN [r.transaction_id, r.account_id, r.created_date, r.amount, r.currency, r.transaction_type]] AS content
   FROM raw_transactions r JOIN f ON r.source_file = f.file_path
   JOIN sel ON sel.batch_date = f.batch_date
   WHERE f.taken AND sel.n_taken > 0 AND sel.n_bad = 0)
@@ -115,6 +116,20 @@ SELECT batch_date, COUNT(DISTINCT source_file) AS n_files, COUNT(*) AS n_rows,
 FROM bronze GROUP BY batch_date
 """
 
+FILES_CONTAINED_IN_OTHERS = _BRONZE + """,
+held AS (SELECT source_file, content, COUNT(*) AS n FROM bronze GROUP BY source_file, content),
+files AS (
+  SELECT source_file, MIN(batch_date) AS batch_date, COUNT(*) AS n_lines, COUNT(DISTINCT content) AS n_contents
+  FROM bronze GROUP BY source_file),
+shared AS (
+  SELECT a.source_file AS file_path, b.source_file AS contained_in, COUNT(*) AS n_shared
+  FROM held a JOIN held b ON a.content = b.content AND b.n >= a.n AND a.source_file <> b.source_file
+  GROUP BY a.source_file, b.source_file)
+SELECT s.file_path, s.contained_in, a.batch_date, b.batch_date AS other_batch_date, a.n_lines, b.n_lines AS n_other_lines
+FROM shared s JOIN files a ON a.source_file = s.file_path JOIN files b ON b.source_file = s.contained_in
+WHERE s.n_shared = a.n_contents
+"""
+
 DUPLICATE_IDS_PER_BATCH = _BRONZE + """
 SELECT batch_date, trim(transaction_id, ' ') AS transaction_id, COUNT(*) AS n_rows,
        COUNT(DISTINCT transaction_id) + MAX(CASE WHEN transaction_id IS NULL THEN 1 ELSE 0 END) AS n_variants
@@ -294,6 +309,7 @@ REFERENCE_SQL: dict[str, str] = {
     "batch_file_selection": BATCH_FILE_SELECTION,
     "bronze_batch_inventory": BRONZE_BATCH_INVENTORY,
     "duplicate_transaction_ids": DUPLICATE_IDS_PER_BATCH,
+    "redelivered_files": FILES_CONTAINED_IN_OTHERS,
     "source_state_as_of": CUSTOMER_STATE_AS_OF_JULY_2025,
     "check_unique_key": SOURCE_KEY_REPEATS,
     "check_foreign_key": SOURCE_MISSING_REFERENCES,

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerforge.operators import redeliveries
 from ledgerforge.operators import transactions as tx
+from ledgerforge.session import work_root
 from ledgerforge.sources import landing
 from ledgerforge.sources.tables import read_table
 
@@ -54,9 +56,15 @@ def duplicate_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame
     return tx.duplicate_transaction_ids(bronze_rows(spark, tables_dir))
 
 
+def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files whose every line another file holds too, so that their transactions count twice or are rejected."""
+    path = work_root(spark, "file-contents")
+    redeliveries.file_contents(bronze_rows(spark, tables_dir)).write.parquet(path)
+    return redeliveries.contained_files(spark.read.parquet(path))
+
+
 def silver_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-batch Silver load into a fresh Silver root; returns the reconciliation rows."""
     from ledgerforge.plans.silver_batches import silver_batch_load as load
-    from ledgerforge.session import work_root
 
     return load(spark, bronze_rows(spark, tables_dir), work_root(spark, "silver"))

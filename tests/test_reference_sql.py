@@ -23,6 +23,7 @@ JOBS = {
     "batch_file_selection": transactions.batch_file_selection,
     "bronze_batch_inventory": transactions.bronze_batch_inventory,
     "duplicate_transaction_ids": transactions.duplicate_transaction_ids,
+    "redelivered_files": transactions.redelivered_files,
     "source_state_as_of": warehouse.source_state_as_of,
     "check_unique_key": warehouse.check_unique_key,
     "check_foreign_key": warehouse.check_foreign_key,
