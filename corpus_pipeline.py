@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerforge.llm.lines import drop_repeated_lines
@@ -20,36 +20,42 @@ from ledgerforge.llm.toxicity import toxicity_scores
 from ledgerforge.sources.tables import read_table
 
 
-def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
-    """``docs`` with the text from column ``text`` and its length, in ``columns``."""
-    changed = docs.withColumn("text", F.col(text))
-    if "n_chars" in columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(columns)
+def _apart(docs: DataFrame) -> DataFrame:
+    """Ids and texts, with the other columns in one, so that their names don't meet those that operators add."""
+    return docs.select("doc_id", "text", F.struct(*[name for name in docs.columns if name != "text"]).alias("others"))
+
+
+def _together(found: DataFrame, docs: DataFrame, text: Column | None = None) -> DataFrame:
+    """The columns of ``docs`` again; with ``text`` as the text, if given, and its length."""
+    columns = {name: F.col("others")[name] for name in docs.columns if name != "text"}
+    if text is not None and "n_chars" in columns:
+        columns["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    columns["text"] = F.col("text") if text is None else text
+    return found.select(*[columns[name].alias(name) for name in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not."""
-    scored = toxicity_scores(docs, read_table(spark, sf_dir, "labels"), F.lit(True))
-    return scored.filter("toxicity < 0.5").select(docs.columns)
+    scored = toxicity_scores(_apart(docs), read_table(spark, sf_dir, "labels"), F.lit(True))
+    return _together(scored.filter("toxicity < 0.5"), docs)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line only in the first document that holds it."""
-    return _with_text(drop_repeated_lines(docs), "text", docs.columns)
+    """Leave each shared line only in the first document that holds it; NULL texts become empty."""
+    return _together(drop_repeated_lines(_apart(docs)), docs, F.col("text"))
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the document with the smallest id."""
     groups = simhash_groups(docs, shingle_words=4, distance=4)
     kept = groups.filter("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.expr("doc_id <=> kept_id"), "left_semi")
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that occur elsewhere too; texts without any stay as they are."""
-    found = repeated_words(docs)
-    return _with_text(found.withColumn("kept_text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))), "kept_text", docs.columns)
+    found = repeated_words(_apart(docs))
+    return _together(found, docs, F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
