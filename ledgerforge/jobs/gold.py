@@ -21,6 +21,10 @@ def account_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.account_balances(silver_accepted(spark, tables_dir))
 
 
+def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gold.account_statements(silver_accepted(spark, tables_dir))
+
+
 def exception_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.exception_report(silver(spark, tables_dir))
 

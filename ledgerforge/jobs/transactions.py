@@ -68,3 +68,15 @@ def silver_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerforge.plans.silver_batches import silver_batch_load as load
 
     return load(spark, bronze_rows(spark, tables_dir), work_root(spark, "silver"))
+
+
+def silver_revalidation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all batches, apply the account and currency rules to what is stored, and report what each batch loses."""
+    from ledgerforge.plans.revalidation import RevalidatedSilver, revalidation_losses
+    from ledgerforge.plans.silver_batches import silver_batch_load as load
+
+    root = work_root(spark, "silver")
+    load(spark, bronze_rows(spark, tables_dir), root)
+    revalidated = RevalidatedSilver(spark, root)
+    revalidated.run(read_table(spark, tables_dir, "accounts"))
+    return revalidation_losses(revalidated.read())

@@ -328,6 +328,17 @@ def fact_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_changes(replay(spark, tables_dir))
 
 
+def sales_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether all order items of the last extract's state were sold, and why the others weren't."""
+    warehouse = replay(spark, tables_dir)
+    return fct.sales_control_totals(
+        _states(spark, tables_dir)["order_items"],
+        *[warehouse.published(table) for table in ("quarantine", "stg_order_items", "stg_orders")],
+        fct.unmatched_sales_items(*_fact_inputs(warehouse)),
+        warehouse.published("fact_sales"),
+    )
+
+
 def monthly_sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = replay(spark, tables_dir)
     facts = warehouse.published("fact_sales")

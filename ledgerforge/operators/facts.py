@@ -9,7 +9,7 @@ bounded by its date range and is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,6 +112,42 @@ def unmatched_sales_items(
     )
 
 
+def sales_control_totals(
+    items: DataFrame, quarantine: DataFrame, staged_items: DataFrame, staged_orders: DataFrame, unmatched: DataFrame,
+    facts: DataFrame,
+) -> DataFrame:
+    """Source items and their facts balanced: counts and amounts per outcome of an item and whether it has a fact.
+
+    ``items`` is the source state; each item is sold or left out for the first
+    reason that applies.  One that is left out may keep a fact of an earlier run.
+    """
+    aside = quarantine.where("table_name = 'src_order_items'").select(
+        F.col("row_id").alias("order_item_id"), F.lit(True).alias("_aside")
+    ).distinct()
+    found = (
+        items.select("order_item_id", "order_id", (F.col("quantity") * F.col("unit_price")).alias("_amount"))
+        .join(staged_orders.select("order_id", F.col("is_valid").alias("_order_valid")), "order_id", "left")
+        .join(staged_items.select("order_item_id", F.col("is_valid").alias("_item_valid")), "order_item_id", "left")
+        .join(aside, "order_item_id", "left")
+        .join(unmatched.select("order_item_id", F.col("reason").alias("_reason")), "order_item_id", "left")
+        .join(facts.select("order_item_id", "sales_amount", F.lit(True).alias("_fact")), "order_item_id", "left")
+    )
+    outcome = (
+        F.when(F.col("_aside"), "ITEM_SET_ASIDE")
+        .when(~F.col("_item_valid"), "INVALID_ITEM")
+        .when(F.col("_order_valid").isNull(), "ORDER_SET_ASIDE")
+        .when(~F.col("_order_valid"), "INVALID_ORDER")
+        .otherwise(F.coalesce("_reason", F.lit("SOLD")))
+    )
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(38,2)")
+
+    return found.groupBy(outcome.alias("outcome"), F.col("_fact").isNotNull().alias("has_fact")).agg(
+        F.count("*").alias("n_items"), total("_amount").alias("source_amount"), total("sales_amount").alias("fact_amount")
+    )
+
+
 def affected_items(
     staged_items: DataFrame, staged_orders: DataFrame, changed_items: DataFrame, changed_orders: DataFrame,
     new_customers: DataFrame, new_products: DataFrame, new_days: DataFrame,

@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerforge.operators.running import running_totals
 from ledgerforge.schemas import REJECTION_CODES
 
 MONEY = "decimal(38,2)"
@@ -58,6 +59,20 @@ def account_balances(accepted: DataFrame) -> DataFrame:
     )
 
 
+def account_statements(accepted: DataFrame) -> DataFrame:
+    """Every account's transactions in order of day, batch and id, numbered, with the balance after each.
+
+    Account ids are taken as they are; transactions without one are one account's.
+    """
+    entries = accepted.select("account_id", "created_date", "batch_date", "transaction_id", "transaction_type", "amount")
+    totals = {"entry_no": F.lit(1), "balance_after": signed_amount()}
+    found = running_totals(entries, ["account_id"], ["created_date", "batch_date", "transaction_id"], totals)
+    return found.select(
+        "account_id", F.col("entry_no").cast("bigint").alias("entry_no"), *entries.columns[1:],
+        F.col("balance_after").cast(MONEY).alias("balance_after"),
+    )
+
+
 def exception_report(silver: DataFrame) -> DataFrame:
     """Per account with a rejection: row counts, rejection rate and the most frequent reason.
 

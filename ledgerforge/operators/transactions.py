@@ -150,11 +150,15 @@ def rejection_reason_summary(rejected: DataFrame) -> DataFrame:
 
 
 def validation_report(silver: DataFrame) -> DataFrame:
-    """Flags and reasons per row, ordered by transaction id (code-point order, NULLs first)."""
-    return silver.select(
+    """Flags and reasons per row, ordered by transaction id (code-point order, NULLs first).
+
+    The other columns of the order only split rows with one id, such as those without any, over several tasks.
+    """
+    ordered = silver.orderBy(F.col("transaction_id").asc_nulls_first(), BATCH, "account_id", "created_date", "raw_amount")
+    return ordered.select(
         BATCH, "transaction_id", "is_valid_date", "is_valid_amount", "is_valid_transaction_type",
         "rejection_reasons",
-    ).orderBy(F.col("transaction_id").asc_nulls_first())
+    )
 
 
 def duplicate_transaction_ids(bronze: DataFrame) -> DataFrame:

@@ -61,6 +61,8 @@ KEYS = {
     "dim_date": "date_key", "fact_sales": "order_item_id", "quarantine": "row_id",
 }
 SURROGATE_KEYS = {"dim_customer": "customer_key", "dim_product": "product_key", "fact_sales": "sales_key"}
+# In a rollback's event: the first run that it undoes.
+UNDOES = "undoes"
 
 
 class WarehouseRunError(RuntimeError):
@@ -171,6 +173,24 @@ class Warehouse:
             run.release()
         return event
 
+    def rollback(self, run_id: int) -> dict:
+        """Publish the tables again as they were before a successful run, and return the event that does.
+
+        Runs after ``run_id`` built on it and are undone with it.  All stay in
+        the log, and what they wrote stays in its folders, unread.
+        """
+        standing = standing_runs(self)
+        if run_id not in [event["run_id"] for event in standing]:
+            raise ValueError(f"run {run_id} hasn't succeeded or is undone already")
+        undone = next(event for event in standing if event["run_id"] == run_id)
+        before = [event for event in standing if event["run_id"] < run_id]
+        state = before[-1] if before else {"snapshots": {}, "counts": {}, "details": {}}
+        number = self.log.next_run_id()
+        published = {"snapshots": state["snapshots"], "counts": state["counts"], "details": state["details"] | {UNDOES: str(run_id)}}
+        self.log.start(number, undone["run_ts"], {UNDOES: str(run_id)})
+        self.log.succeed(number, undone["run_ts"], **published)
+        return {"run_id": number, "run_ts": undone["run_ts"], "status": RUN_SUCCESS, "error_message": None} | published
+
 
 class _Run:
     """The tables as one run finds and changes them."""
@@ -323,9 +343,17 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return result
 
 
-def _successes(warehouse: Warehouse) -> list[dict]:
+def standing_runs(warehouse: Warehouse) -> list[dict]:
+    """Events of the successful runs that no rollback has undone, in order."""
     events = warehouse.run_log().where(F.col("status") == RUN_SUCCESS).orderBy("run_id")
-    return [event.asDict(recursive=True) for event in events.collect()]
+    standing: list[dict] = []
+    for event in events.collect():
+        undone = event["details"].get(UNDOES)
+        if undone is None:
+            standing.append(event.asDict(recursive=True))
+        else:
+            standing = [run for run in standing if run["run_id"] < int(undone)]
+    return standing
 
 
 def staging_changes(warehouse: Warehouse) -> DataFrame:
@@ -334,7 +362,7 @@ def staging_changes(warehouse: Warehouse) -> DataFrame:
     Only the rows that runs changed are read; the others were kept.
     """
     parts = []
-    for event in _successes(warehouse):
+    for event in standing_runs(warehouse):
         tables = warehouse.tables_of(event)
         for name in STAGING_TABLES:
             if name in tables:
@@ -360,7 +388,7 @@ def successful_runs(warehouse: Warehouse) -> list[tuple[dt.datetime, dict[str, D
     """Time and published tables of each successful run, in order."""
     return [
         (event["run_ts"], {name: table.rows() for name, table in warehouse.tables_of(event).items()})
-        for event in _successes(warehouse)
+        for event in standing_runs(warehouse)
     ]
 
 
@@ -410,7 +438,7 @@ def fact_changes(warehouse: Warehouse) -> DataFrame:
     wrote is read, with the amounts before it of just those facts.
     """
     parts, before = [], None
-    for event in _successes(warehouse):
+    for event in standing_runs(warehouse):
         tables = warehouse.tables_of(event)
         if "fact_sales" not in tables:
             continue
