@@ -39,22 +39,24 @@ def _digests(lines: pd.Series) -> np.ndarray:
 class LineIndex:
     """Which documents hold which lines; every change gives a new index.
 
-    ``held`` has a row per line and document; ``counts`` how many documents hold
-    each line, and the smallest id among them.  Each shard of lines has cuckoo
-    filters, one for each addition: a new line that no filter holds goes
-    straight into ``counts``; only the others are looked up there.
+    ``held`` has a row per line and document, with the number of the addition
+    that brought it; ``counts`` how many documents hold each line, and the
+    smallest id among them.  Each shard of lines has a cuckoo filter for each
+    addition, with just the lines that it brought: a new line that no filter
+    holds goes straight into ``counts``; only the others are looked up there.
     """
 
     held: DataFrame
     counts: DataFrame
     filters: DataFrame
     shards: int
+    additions: int = 0
 
     @classmethod
     def empty(cls, docs: DataFrame, shards: int, doc_id: str = "doc_id") -> LineIndex:
         """An index without lines, for documents with ids like those of ``docs``."""
         spark, kind = docs.sparkSession, docs.schema[doc_id].dataType.simpleString()
-        tables = (f"line binary, doc_id {kind}", _COUNTED.format(id=kind), "shard int, cells binary")
+        tables = (f"line binary, doc_id {kind}, addition int", _COUNTED.format(id=kind), "shard int, addition int, cells binary")
         return cls(*(spark.createDataFrame([], schema) for schema in tables), shards)
 
     def _shard(self) -> Column:
@@ -78,8 +80,8 @@ class LineIndex:
             for cells in filters["cells"]:
                 known |= CuckooFilter.from_bytes(cells).holds(digests)
             lines = lines[["shard", "line", "documents", "first_id"]].assign(known=known, cells=None)
-            if not known.all():
-                cells = CuckooFilter.of(digests[~known]).to_bytes()
+            if len(lines):
+                cells = CuckooFilter.of(digests).to_bytes()
                 shard = lines["shard"].iloc[0]
                 lines = pd.concat([lines, pd.DataFrame({"shard": [shard], "cells": [cells]})], ignore_index=True)
             return lines.astype({"documents": "Int64", "first_id": "Int64" if whole else object})
@@ -96,9 +98,11 @@ class LineIndex:
         changed = self.counts.unionByName(known).groupBy("line").agg(
             F.sum("documents").alias("documents"), F.min("first_id").alias("first_id")
         )
-        filters = met.filter("cells IS NOT NULL").select("shard", "cells")
+        number = F.lit(self.additions).alias("addition")
+        filters = met.filter("cells IS NOT NULL").select("shard", number, "cells")
         return LineIndex(
-            self.held.unionByName(new), fresh.unionByName(changed), self.filters.unionByName(filters), self.shards
+            self.held.unionByName(new.select("*", number)), fresh.unionByName(changed), self.filters.unionByName(filters),
+            self.shards, self.additions + 1,
         )
 
     def remove(self, ids: DataFrame) -> LineIndex:
@@ -110,21 +114,22 @@ class LineIndex:
             F.count("*").alias("documents"), F.min("doc_id").alias("first_id")
         )
         counts = written(self.counts.join(touched, "line", "left_anti").unionByName(left), "line-counts")
-        lost = touched.join(left, "line", "left_anti").withColumn("shard", self._shard())
+        # A line leaves the filters of those additions alone that brought it, so no other line's tag is taken out.
+        brought = self.held.join(touched, "line", "left_semi").select("line", "addition").distinct()
+        lost = brought.join(kept, ["line", "addition"], "left_anti").withColumn("shard", self._shard())
 
         def forget(filters: pd.DataFrame, lines: pd.DataFrame) -> pd.DataFrame:
             digests = _digests(lines["line"])
             cells = []
             for packed in filters["cells"]:
                 one = CuckooFilter.from_bytes(packed)
-                here = one.holds(digests)
-                one.remove(digests[here])
-                digests = digests[~here]
+                one.remove(digests)
                 cells.append(one.to_bytes())
             return filters.assign(cells=cells)
 
-        filters = self.filters.groupBy("shard").cogroup(lost.groupBy("shard")).applyInPandas(forget, self.filters.schema)
-        return LineIndex(kept, counts, written(filters, "line-filters"), self.shards)
+        key = ["shard", "addition"]
+        filters = self.filters.groupBy(key).cogroup(lost.groupBy(key)).applyInPandas(forget, self.filters.schema)
+        return LineIndex(kept, counts, written(filters, "line-filters"), self.shards, self.additions)
 
     def without_repeats(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """``docs``, all of them in the index, with each repeated line left only in the smallest id that holds it.
@@ -160,14 +165,18 @@ class LineIndex:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, documents_per_shard: int = 1000, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, documents_per_shard: int = 1000, parts: int = 2, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """``docs`` with each line that several documents hold left only in the smallest id that holds it.
 
     Lines are compared trimmed and with A-Z lower-cased; those under 10
     characters stay.  NULL text becomes empty and counts as one empty line.
     Rows with one id are one document, and a NULL id comes after all others.
-    Other columns stay; ``n_lines`` and ``n_dropped`` are added.
+    Other columns stay; ``n_lines`` and ``n_dropped`` are added.  Documents enter
+    the index in ``parts``, so that of the later ones only lines that the
+    filters know are looked up; the result is the same for any number.
     """
-    shards = max(16, docs.count() // documents_per_shard)
-    return LineIndex.empty(docs, shards, doc_id).add(docs, doc_id, text).without_repeats(docs, doc_id, text)
+    index = LineIndex.empty(docs, max(16, docs.count() // documents_per_shard), doc_id)
+    for part in range(parts):
+        index = index.add(docs.filter(F.pmod(F.xxhash64(docs[doc_id]), F.lit(parts)) == part), doc_id, text)
+    return index.without_repeats(docs, doc_id, text)

@@ -181,6 +181,26 @@ def test_line_index_grows_and_shrinks_by_document(docs, rows, nothing, repeated_
     assert found == {(1, text): 2, (1, "other"): 1, (None, "short"): 1, (None, ""): 1}
 
 
+def test_line_index_forgets_only_what_is_removed(spark):
+    """Thousands of made-up lines, among them many whose tags meet in one filter."""
+    draw = random.Random(8)
+    rows = [(i, "\n".join(f"made-up line {draw.randrange(60_000)}" for _ in range(150))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    index = LineIndex.empty(docs, 1).add(docs.filter("doc_id < 200")).add(docs.filter("doc_id BETWEEN 200 AND 299"))
+    index = index.remove(docs.filter("doc_id < 150").select("doc_id"))
+    filters = {row.addition: CuckooFilter.from_bytes(row.cells) for row in index.filters.collect()}
+    held = index.held.select("line", "addition").distinct().toPandas()
+    assert set(held["addition"]) == {0, 1}
+    for addition, lines in held.groupby("addition")["line"]:
+        assert filters[addition].holds(np.frombuffer(b"".join(lines), "<i8")[::2]).all()
+        assert np.count_nonzero(filters[addition].cells) == len(lines)
+
+    index = index.add(docs.filter("doc_id >= 300"))
+    assert index.counts.count() == index.counts.select("line").distinct().count()
+    left = docs.filter("doc_id >= 150")
+    assert {r.doc_id: r.text for r in index.without_repeats(left).collect()} == without_shared_lines(rows[150:])
+
+
 def test_cuckoo_filter_holds_what_was_added_until_removed():
     digests = np.random.default_rng(5).integers(-(2**63), 2**63 - 1, 20_000)
     held = CuckooFilter.from_bytes(CuckooFilter.of(digests[:10_000]).to_bytes())
