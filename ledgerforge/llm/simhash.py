@@ -151,7 +151,9 @@ def _linked_prints(prints: DataFrame, distance: int) -> DataFrame:
                 rows, keys = segment_keys(values[i : i + 4096])
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(values[i : i + 4096][rows])], ["key", "print"])
 
-    keys = prints.select("print").mapInArrow(keyed, "key long, print long")
+    # Each fingerprint gives dozens of keys, so the few bytes of fingerprints are spread over as many tasks as a shuffle has.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = prints.select("print").repartition(tasks, "print").mapInArrow(keyed, "key long, print long")
     crowded = written(
         keys.groupBy("key").count().filter(F.col("count") > COMPARED_TOGETHER)
         .select("key", F.ceil(F.col("count") / COMPARED_TOGETHER).alias("parts")),
