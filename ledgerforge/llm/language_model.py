@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ LEAST_COUNT, GROUPS = 10, 128
 SIZE, FAR, BATCH, RATE = 16, 16, 4096, 0.1
 # Noise drawn for each step over classes, and for each word within its class.
 CLASS_NOISE, WORD_NOISE = 64, 2
-SCORED_TOGETHER = 1024
+# Places scored at once: few enough for their scores to stay in a processor's cache.
+SCORED_TOGETHER = 128
 # Tokens that one copy of the model learns from, at least: enough for its vectors to settle before copies are averaged.
 TOKENS_OF_COPY = 10_000_000
 END = np.int64(0)
@@ -77,8 +79,7 @@ class Weights:
     def near(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Vectors of the last word, the one before, and the mean of the last ``FAR``; from place ``FAR`` on."""
         vectors = self.words.take(symbols, axis=0)
-        sums = np.cumsum(np.vstack([np.zeros((1, SIZE + 1)), vectors]), axis=0)
-        return vectors[FAR - 1 : -1], vectors[FAR - 2 : -2], ((sums[FAR:-1] - sums[: -FAR - 1]) / FAR).astype(np.float32)
+        return vectors[FAR - 1 : -1], vectors[FAR - 2 : -2], _window_sums(vectors)[:-1] / np.float32(FAR)
 
     def context(self, near: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
         """What output vectors are multiplied by: the places before a word taken together, and 1 for the bias."""
@@ -91,28 +92,51 @@ class Weights:
         if len(symbols) <= FAR:
             return np.zeros(0)
         context, real = self.context(self.near(symbols)), symbols[FAR:]
+        # No score is larger than the product of the longest rows.
+        large = _longest(context) * self.longest_output > 60**2
         classes = self.known.classes[real]
-        found = _log_picked(context, self.classes, classes)
         order = np.argsort(classes, kind="stable")
-        present, first = np.unique(classes[order], return_index=True)
-        for each, rows in zip(present, np.split(order, first[1:])):
-            start, stop = self.known.class_starts[each : each + 2]
+        context, real, classes = context.take(order, axis=0), real[order], classes[order]
+        sums = _log_picked(context, self.classes, classes, large)
+        first = np.flatnonzero(np.diff(classes, prepend=-1))
+        for low, high in zip(first.tolist(), [*first[1:].tolist(), len(classes)]):
+            start, stop = self.known.class_starts[classes[low] : classes[low] + 2].tolist()
             if stop - start > 1:
-                found[rows] += _log_picked(context.take(rows, axis=0), self.outputs[start:stop], real[rows] - start)
+                sums[low:high] += _log_picked(context[low:high], self.outputs[start:stop], real[low:high] - start, large)
+        found = np.empty(len(sums))
+        found[order] = sums
         return found / np.log(10)
 
+    @cached_property
+    def longest_output(self) -> float:
+        """Of the output vectors, once learning is over."""
+        return max(_longest(self.outputs), _longest(self.classes))
 
-def _log_picked(context: np.ndarray, outputs: np.ndarray, picked: np.ndarray) -> np.ndarray:
-    """Logarithm of the probability of one of the ``outputs`` for each row of ``context``."""
+
+def _longest(rows: np.ndarray) -> float:
+    """The squared length of the longest row."""
+    return float(np.einsum("nd,nd->n", rows, rows).max())
+
+
+def _window_sums(rows: np.ndarray) -> np.ndarray:
+    """The sum of each ``FAR`` rows that follow each other, by doubling: ``FAR`` is a power of 2."""
+    size = 1
+    while size < FAR:
+        rows = rows[:-size] + rows[size:]
+        size *= 2
+    return rows
+
+
+def _log_picked(context: np.ndarray, outputs: np.ndarray, picked: np.ndarray, large: bool) -> np.ndarray:
+    """Logarithm of the probability of one of the ``outputs`` for each row of ``context``; scores may be ``large``."""
     found, ones = np.empty(len(context)), np.ones(len(outputs), np.float32)
-    # No score is larger than the product of the longest rows.
-    large = (context**2).sum(1).max() * (outputs**2).sum(1).max() > 60**2
+    room, places = np.empty((min(len(context), SCORED_TOGETHER), len(outputs)), np.float32), np.arange(SCORED_TOGETHER)
     for start in range(0, len(context), SCORED_TOGETHER):
         part = slice(start, start + SCORED_TOGETHER)
-        scores = context[part] @ outputs.T
+        scores = np.matmul(context[part], outputs.T, out=room[: len(context) - start])
         if large:
             scores -= scores.max(axis=1, keepdims=True)
-        own = scores[np.arange(len(scores)), picked[part]]
+        own = scores[places[: len(scores)], picked[part]]
         found[part] = own - np.log(np.exp(scores, out=scores) @ ones)
     return found
 
@@ -131,9 +155,10 @@ class Trainer:
     def _change(self, first: int, rows: np.ndarray, slopes: np.ndarray) -> None:
         """Add up the slopes of each row, counted from row ``first``, and take a step."""
         order = np.argsort(rows)
-        rows, starts, hits = np.unique(rows[order], return_index=True, return_counts=True)
-        sums = np.cumsum(slopes.take(order, axis=0), axis=0, dtype=np.float64)[np.append(starts[1:], len(order)) - 1]
-        slopes, rows = np.diff(sums, axis=0, prepend=0).astype(np.float32), rows + first
+        rows = rows[order]
+        starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+        hits, rows = np.diff(starts, append=len(order)), rows[starts] + first
+        slopes = np.add.reduceat(slopes.take(order, axis=0), starts, axis=0)
         spent = self.spent.take(rows, axis=0) + slopes**2
         self.spent[rows] = spent
         self.weights.rows[rows] = self.weights.rows.take(rows, axis=0) + RATE * slopes / np.sqrt(spent)
@@ -173,8 +198,10 @@ class Trainer:
         inputs = np.zeros((len(symbols), SIZE + 1), np.float32)
         inputs[FAR - 1 : -1] += last
         inputs[FAR - 2 : -2] += before
-        sums = np.cumsum(np.vstack([np.zeros((FAR, SIZE + 1)), far, np.zeros((FAR, SIZE + 1))]), axis=0)
-        inputs[:-1] += (sums[FAR:-1] - np.vstack([np.zeros((1, SIZE + 1)), sums[: -FAR - 2]]))[: len(symbols) - 1] / FAR
+        # A word learns from the ``FAR`` places after it and the next one.
+        around = np.zeros((len(far) + 2 * FAR - 1, SIZE + 1), np.float32)
+        around[FAR : 1 - FAR] = far
+        inputs[:-1] += (_window_sums(around)[1:] + around[: len(inputs) - 1]) / np.float32(FAR)
         places = np.array([(each * slopes).sum(0) for each in near])
         if len(inner):
             self._change(count, words.ravel(), (errors[:, :, None] * own).reshape(-1, SIZE + 1))
