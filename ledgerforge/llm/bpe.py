@@ -6,6 +6,7 @@ import base64
 import heapq
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +21,9 @@ from ledgerforge.llm.tables import text_or_empty
 # How the vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Results leave a task in parts of so many rows, so that it never holds those of a whole batch.
+ROWS_TOGETHER = 500
+
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
     """Ranks by token, from lines of a base64 token and its rank."""
@@ -168,10 +172,10 @@ def bpe_encode(
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codes = _piece_codes(lines, pattern)
         for batch in batches:
-            packed = list(codes.packed(text.as_py() for text in batch))
-            offsets = np.cumsum([0, *map(len, packed)]) // 4
-            values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(packed))])
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+            for packed in batched(codes.packed(text.as_py() for text in batch), ROWS_TOGETHER):
+                offsets = np.cumsum([0, *map(len, packed)]) // 4
+                values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(packed))])
+                yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
         codes.known = {}  # the worker process may live on for other tasks
 
     return docs.withColumn(ids, encode(text_or_empty(docs, text)))
@@ -188,9 +192,10 @@ def bpe_decode(df: DataFrame, ranks_file: str, ids: str = "token_ids", decoded:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = _tokens(lines).__getitem__
         for batch in batches:
-            yield pa.array(
-                [None if not row.is_valid else b"".join(map(token, row.values.to_numpy().tolist())) for row in batch],
-                pa.binary(),
-            )
+            for rows in batched(batch, ROWS_TOGETHER):
+                yield pa.array(
+                    [None if not row.is_valid else b"".join(map(token, row.values.to_numpy().tolist())) for row in rows],
+                    pa.binary(),
+                )
 
     return df.withColumn(decoded, decode(df[ids]))

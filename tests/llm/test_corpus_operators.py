@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerforge.llm import simhash, substrings
-from ledgerforge.llm.bpe import SPLIT_PATTERN, bpe_decode, bpe_encode, read_ranks
+from ledgerforge.llm.bpe import ROWS_TOGETHER, SPLIT_PATTERN, bpe_decode, bpe_encode, read_ranks
 from ledgerforge.llm.cuckoo import CuckooFilter
 from ledgerforge.llm.exact import exact_duplicates
 from ledgerforge.llm.language_model import FAR, count_words, score_texts, train, vocabulary
@@ -89,6 +89,15 @@ def test_bpe_equals_public_tokenizer_and_decodes_back(docs, rows, nothing, repea
     assert bpe_encode(repeated_and_null, file).count() == 5
 
 
+def test_bpe_keeps_rows_and_ids_together_across_parts_of_a_batch(spark):
+    file = ranks("byte_bpe_multi_50k.tiktoken")
+    text = F.when(F.col("id") % 7 > 0, F.concat_ws(" ", F.lit("row"), "id"))
+    docs = spark.range(0, 2 * ROWS_TOGETHER + 1, 1, 1).withColumn("text", text)
+    found = bpe_decode(bpe_encode(docs, file), file).withColumn("decoded", F.col("decoded").cast("string"))
+    assert found.count() == 2 * ROWS_TOGETHER + 1
+    assert found.filter("decoded <> coalesce(text, '')").count() == 0
+
+
 def test_pieces_have_the_tokenizers_ids_and_fill_sequences(docs, rows, nothing, repeated_and_null):
     file = ranks("byte_bpe_50k.tiktoken")
     public = Tokenizer.from_file(ranks("byte_bpe_50k.json"))
