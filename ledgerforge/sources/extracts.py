@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,34 +23,20 @@ def extract_dates(*tables: DataFrame) -> list[dt.date]:
     return sorted(d for d in dates if d is not None)
 
 
-def _latest_first(extract_column: str, columns: Sequence[str]) -> F.Column:
-    """Ordering for picking a key's row: latest extract, then the row's values.
-
-    Within an extract an id is expected once (or as exact copies); if a feed
-    ever repeats an id with different values, the pick still depends on the
-    data alone, so reruns agree.
-    """
-    return F.struct(F.col(extract_column), *[F.col(c) for c in columns])
-
-
 def state_as_of(
     extracts: DataFrame, key: str, as_of: dt.date, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Per id, the row of its latest extract on or before ``as_of``, with ``last_extract``.
 
-    One aggregation by id with ``max_by``: partial aggregation keeps the
-    shuffle to one row per id and map task, and exact copies collapse.
-    The extract filter is pushed into the Parquet scan.
+    Within an extract an id is expected once (or as exact copies); if a feed
+    ever repeats an id with different values, the largest values are taken, so
+    reruns agree.  Rows are sorted only once they are dealt out by id: sorting
+    in the tasks that read the extracts as well, as an aggregation of whole
+    rows or a ranking does, takes memory for all that such a task reads.  The
+    extract filter is pushed into the Parquet scan.
     """
     columns = [c for c in (columns or extracts.columns) if c not in (key, "extract_date")]
-    picked = (
-        extracts.where(F.col("extract_date") <= F.lit(as_of))
-        .groupBy(key)
-        .agg(
-            F.max_by(
-                F.struct(*columns, F.col("extract_date").alias("last_extract")),
-                _latest_first("extract_date", columns),
-            ).alias("_r")
-        )
-    )
-    return picked.select(key, *[F.col(f"_r.{c}").alias(c) for c in columns], F.col("_r.last_extract").alias("last_extract"))
+    latest_first = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in ("extract_date", *columns)])
+    rows = extracts.where(F.col("extract_date") <= F.lit(as_of)).select(key, *columns, "extract_date")
+    latest = rows.withColumn("_later", F.lag(F.lit(True)).over(latest_first)).where(F.col("_later").isNull())
+    return latest.select(key, *columns, F.col("extract_date").alias("last_extract"))

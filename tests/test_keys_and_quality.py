@@ -1,6 +1,7 @@
 """Surrogate keys and constraint checks."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import Window
@@ -58,6 +59,19 @@ def test_state_holds_the_latest_row_of_each_id(spark):
     assert sorted(tuple(r) for r in full.collect()) == [(1, "a2", d2), (2, "b3", d3), (3, "c", d2), (4, "d", d3)]
 
 
+def test_state_is_sorted_only_after_rows_are_dealt_out_by_id(spark, capsys):
+    from ledgerforge.sources.extracts import state_as_of
+
+    day = dt.date(2025, 1, 1)
+    rows = [(1, "a", None, day), (1, "b", None, day), (1, "b", 2, day), (None, None, 1, day)]
+    extracts = spark.createDataFrame(rows, "id long, v string, n int, extract_date date")
+    state = state_as_of(extracts, "id", day)
+    state.explain()
+    dealt_out_from = capsys.readouterr().out.split("Exchange hashpartitioning(id", 1)[1]
+    assert "Sort" not in dealt_out_from
+    assert Counter(tuple(r) for r in state.collect()) == Counter([(1, "b", 2, day), (None, None, 1, day)])
+
+
 def test_values_out_of_range_or_not_allowed(spark):
     amounts = spark.createDataFrame(
         [(1, Decimal("99.99")), (2, Decimal("100.00")), (3, Decimal("-100.00")), (4, None)], "id long, amount decimal(21,2)"
