@@ -30,7 +30,7 @@ from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -214,30 +214,29 @@ def ingest_batches(
         return report
 
     rows = read_transaction_csv(spark, [p for paths in loadable.values() for p in paths])
+    # Batch, recorded name and rows read are worked out once per file, not at every row.
+    counted = [tuple(row) for row in rows.groupBy("_path").count().collect()]
+    files = spark.createDataFrame(counted, "_path string, n_rows bigint")
     # The batch is the folder below the landing root; a row of any other place fails the run.
     day = F.split_part(F.substr("_path", F.lit(len(local_path(landing_root)) + 2)), F.lit("/"), F.lit(1))
     lost = F.raise_error(F.concat(F.lit("a row belongs to no batch of this run: "), "_path")).cast("date")
-    rows = rows.withColumn("batch_date", F.when(day.isin([d.isoformat() for d in loadable]), day.cast("date")).otherwise(lost))
     source_file = F.col("_path")
     if path_prefix:
         prefix = local_path(absolute(path_prefix))
         source_file = F.when(source_file.startswith(prefix), F.substr(source_file, F.lit(len(prefix) + 1))).otherwise(source_file)
-    bronze = rows.select(
+    batch_date = F.when(day.isin([d.isoformat() for d in loadable]), day.cast("date")).otherwise(lost)
+    files = files.withColumns({"batch_date": batch_date, "source_file": source_file})
+    bronze = rows.join(F.broadcast(files), "_path").select(
         *RAW_FIELDS,
-        source_file.alias("source_file"),
+        "source_file",
         F.current_timestamp().alias("ingested_at_utc"),
         F.col("batch_date"),
         F.col("batch_date").alias(PARTITION_COLUMN),
     )
     days = sorted(loadable)
-    observation = Observation("bronze_ingest")
-    observed = bronze.hint("rebalance", PARTITION_COLUMN).observe(
-        observation, *[F.count_if(F.col("batch_date") == F.lit(d)).alias(d.isoformat()) for d in days]
-    )
+    source_counts = dict.fromkeys(days, 0) | {row[0]: row[1] for row in files.groupBy("batch_date").agg(F.sum("n_rows")).collect()}
     aside = work_root(spark, "bronze-aside")
-    observed.write.partitionBy(PARTITION_COLUMN).parquet(aside)
-    found = observation.get  # empty if no file has a row
-    source_counts = {d: int(found.get(d.isoformat(), 0)) for d in days}
+    bronze.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(aside)
     written = written_counts(spark, aside, days)
     for d in days:
         same = source_counts[d] == written.get(d, 0)

@@ -130,3 +130,19 @@ def test_mismatch_keeps_the_old_batch_and_finishes_the_others(spark, scratch, mo
     assert stored == {(D1, "T1"), (D1, "T2"), (D2, "T9")}
     ended = [(r.batch_date, r.status, r.error_code, r.input_count) for r in batch_run_status(log).orderBy("started_at", "batch_date").collect()]
     assert ended == [(D1, "Success", None, 2), (D1, "Failed", "COUNT_MISMATCH", None), (D2, "Success", None, 1)]
+
+
+def test_batches_are_counted_without_a_counter_for_each_at_every_row(spark, scratch, monkeypatch):
+    landing, bronze = os.path.join(scratch, "landing"), os.path.join(scratch, "bronze")
+    put(landing, D1, "a.csv", ROWS)
+    put(landing, D1, "sub/_b.csv", ROWS)
+    put(landing, D2, "only header.csv", f"{HEADER}\n")
+
+    def observe(*_):
+        raise AssertionError("each row would pass as many counters as there are batches")
+
+    monkeypatch.setattr(type(spark.range(1)), "observe", observe)
+    report = csv_ingest.ingest_batches(spark, landing, bronze, [D1, D2], path_prefix=landing)
+    assert [(b.batch_date, b.status, b.source_count, b.written_count) for b in report.batches] == [(D1, "LOADED", 4, 4), (D2, "LOADED", 0, 0)]
+    stored = {r.source_file for r in csv_ingest.read_bronze(spark, bronze).collect()}
+    assert stored == {"/2026-09-01/a.csv", "/2026-09-01/sub/_b.csv"}
