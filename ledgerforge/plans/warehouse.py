@@ -230,7 +230,11 @@ class _Run:
         return table in self.before and all(self.before.get(other) == self.before[table] for other in DEPENDENCIES[table])
 
     def add(self, table: str, changes: DataFrame, natural_key: list[str] | None = None) -> None:
-        """Store a run's changes of a table, with surrogate keys for new rows if the table assigns them."""
+        """Store a run's changes of a table, with surrogate keys for new rows if the table assigns them.
+
+        Files are as few as the rows allow: readers take a small file for one of 4 MB, so with
+        many of them most rows fall to a few tasks.
+        """
         changes = self.keep(changes)
         count, inserted = changes.agg(F.count("*"), F.count_if(F.col(REPLACES).isNull())).first()
         surrogate = SURROGATE_KEYS.get(table)
@@ -239,7 +243,10 @@ class _Run:
             self.counts[f"max_key:{table}"] = largest + inserted
             new = changes.where(F.col(REPLACES).isNull()).drop(surrogate)
             keyed = assign_surrogate_keys(new, surrogate, natural_key, largest, self.warehouse.key_buckets or buckets_for(inserted))
-            changes = changes.where(F.col(REPLACES).isNotNull()).unionByName(keyed)
+            changed = changes.where(F.col(REPLACES).isNotNull()).repartition(buckets_for(count - inserted))
+            changes = changed.unionByName(keyed)
+        else:
+            changes = changes.coalesce(buckets_for(count))
         old = self.tables.get(table) or ChangeTable(self.spark, os.path.join(self.warehouse.root, table), KEYS[table])
         now = old.add(self.run_id, changes, count, inserted)
         self.tables[table], self.loaded[table] = now, self.run_id

@@ -37,6 +37,18 @@ def test_runs_write_only_what_changes(spark, scratch):
     assert updates == [(4, Decimal("132.00"), Decimal("120.00")), (4, Decimal("132.00"), Decimal("132.00")), (5, Decimal("40.00"), Decimal("40.00"))]
 
 
+def test_few_changes_are_stored_in_few_files(spark, scratch):
+    wh = first_load(spark, scratch)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as if each partition were large
+    try:
+        rerun(spark, wh, items=[(i, order, 510, 90 + i, Decimal("12.00")) for i, order in [(1, 9100), (2, 9100), (4, 9300), (5, 9300)]])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for table in ("stg_order_items", "fact_sales"):
+        stored = spark.read.parquet(os.path.join(wh.root, table, "run_id=2")).select(F.input_file_name())
+        assert (stored.count(), stored.distinct().count()) == (4, 1)
+
+
 def made_up_extracts(seed, days):
     draw = random.Random(seed)
     customers, products, orders, items = {}, {}, {}, {}
