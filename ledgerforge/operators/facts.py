@@ -85,7 +85,12 @@ def fact_sales_build(
     sales_amount = quantity x unit_price as decimal(12,2); under ANSI casts a
     value that does not fit fails the job rather than being truncated.
     """
-    resolved = resolve_versions(valid_order_items(staged_items, staged_orders), dim_customer, dim_product, dim_date)
+    return facts_of_items(valid_order_items(staged_items, staged_orders), dim_customer, dim_product, dim_date)
+
+
+def facts_of_items(items: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Fact rows of valid items of valid orders; see :func:`fact_sales_build`."""
+    resolved = resolve_versions(items, dim_customer, dim_product, dim_date)
     matched = resolved.where(
         F.col("customer_key").isNotNull() & F.col("product_key").isNotNull() & F.col("date_key").isNotNull()
     )
@@ -149,24 +154,36 @@ def sales_control_totals(
 
 
 def affected_items(
-    staged_items: DataFrame, staged_orders: DataFrame, changed_items: DataFrame, changed_orders: DataFrame,
-    new_customers: DataFrame, new_products: DataFrame, new_days: DataFrame,
+    staged_items: DataFrame, staged_orders: DataFrame, run_id: int, new_customers: DataFrame, new_products: DataFrame,
+    new_days: DataFrame,
 ) -> DataFrame:
-    """Ids of the items whose facts a run may change: ``order_item_id``.
+    """Those of :func:`valid_order_items` whose facts a run may change.
 
     These are changed items, items of changed orders, and items ordered since a
     new customer or product version took effect or on a new calendar day.  All
-    other items find the same versions and days as before.
+    other items find the same versions and days as before.  The staged rows have
+    the run that wrote them in ``_run``.  Orders are marked before the join with
+    their items, so that items are joined with orders only once.
     """
-    orders = staged_orders.select("order_id", "customer_id", "order_date")
-    items = staged_items.select("order_item_id", "order_id", "product_id")
-    since = F.col("order_date") >= F.col("effective_from")
-    of_customers = orders.join(new_customers.select("customer_id", "effective_from"), "customer_id").where(since)
-    of_days = orders.join(new_days.select("full_date"), F.to_date("order_date") == F.col("full_date"), "left_semi")
-    touched = changed_orders.select("order_id").union(of_customers.select("order_id")).union(of_days.select("order_id")).distinct()
-    of_products = items.join(new_products.select("product_id", "effective_from"), "product_id").join(orders, "order_id").where(since)
-    found = changed_items.select("order_item_id").union(items.join(touched, "order_id", "left_semi").select("order_item_id"))
-    return found.union(of_products.select("order_item_id")).distinct()
+    def since(versions: DataFrame, key: str) -> DataFrame:
+        return versions.groupBy(key).agg(F.min("effective_from").alias("_since"))
+
+    changed = F.col("_run") == run_id
+    new_version = F.coalesce(F.col("order_date") >= F.col("_since"), F.lit(False))
+    days = F.broadcast(new_days.select(F.col("full_date").alias("_day")))
+    orders = (
+        staged_orders.where("is_valid")
+        .join(since(new_customers, "customer_id"), "customer_id", "left")
+        .join(days, F.to_date("order_date") == F.col("_day"), "left")
+        .select("order_id", "customer_id", "order_date", (changed | new_version | F.col("_day").isNotNull()).alias("_touched"))
+    )
+    items = (
+        staged_items.where("is_valid")
+        .join(since(new_products, "product_id"), "product_id", "left")
+        .select("order_item_id", "order_id", "product_id", "quantity", "unit_price", "_since", changed.alias("_changed"))
+    )
+    affected = F.col("_changed") | F.col("_touched") | new_version
+    return items.join(orders, "order_id").where(affected).drop("_since", "_changed", "_touched")
 
 
 def fact_sales_changes(facts: DataFrame, built: DataFrame) -> DataFrame:

@@ -272,13 +272,13 @@ class _Run:
 
     def sell(self) -> None:
         """Build the facts of the items that this run's changes can reach."""
-        items, orders = self.rows("stg_order_items"), self.rows("stg_orders")
+        staged = [self.tables[table].versions() for table in ("stg_order_items", "stg_orders")]
         if self.follows("fact_sales"):
             new_versions = [self.changes(table).where(F.col(REPLACES).isNull()) for table in ("dim_customer", "dim_product")]
-            changed = [self.changes(table) for table in ("stg_order_items", "stg_orders")]
-            reached = self.keep(fct.affected_items(items, orders, *changed, *new_versions, self.changes("dim_date")))
-            items = items.join(reached, "order_item_id", "left_semi")
-        built = self.keep(fct.fact_sales_build(items, orders, *(self.rows(table) for table in ("dim_customer", "dim_product", "dim_date"))))
+            items = fct.affected_items(*staged, self.run_id, *new_versions, self.changes("dim_date"))
+        else:
+            items = fct.valid_order_items(*staged)
+        built = self.keep(fct.facts_of_items(items, *(self.rows(table) for table in ("dim_customer", "dim_product", "dim_date"))))
         facts = self.versions("fact_sales", fct.FACT_SCHEMA)
         self.add("fact_sales", fct.fact_sales_changes(facts, built), ["order_item_id"])
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerforge.operators import dimensions as dims
+from ledgerforge.operators import facts as fct
 from ledgerforge.operators import merge
 from ledgerforge.plans import change_tables
 from ledgerforge.plans.warehouse import ALL_TABLES, Warehouse, _Run, fact_changes
@@ -49,6 +50,26 @@ def test_few_changes_are_stored_in_few_files(spark, scratch):
         assert (stored.count(), stored.distinct().count()) == (4, 1)
 
 
+def test_affected_items_are_found_in_one_pass(spark):
+    early, late = ts("2024-02-01 00:00:00"), ts("2024-08-01 00:00:00")
+    items = spark.createDataFrame(
+        [(1, 10, 5, 1), (2, 10, 6, 1), (3, 20, 5, 1), (4, 30, 5, 2), (5, 40, 5, 1), (6, 50, 5, 1)],
+        "order_item_id long, order_id long, product_id long, _run long",
+    ).selectExpr("*", "1 AS quantity", "1.50 AS unit_price", "true AS is_valid")
+    orders = spark.createDataFrame(
+        [(10, 71, late, 1), (20, 72, late, 1), (30, 71, early, 1), (40, 71, early, 2), (50, 72, early, 1)],
+        "order_id long, customer_id long, order_date timestamp_ntz, _run long",
+    ).withColumn("is_valid", F.lit(True))
+    since = [ts("2024-07-01 00:00:00")]
+    customers = spark.createDataFrame([(72, *since)], "customer_id long, effective_from timestamp_ntz")
+    products = spark.createDataFrame([(6, *since)], "product_id long, effective_from timestamp_ntz")
+    days = spark.createDataFrame([], "full_date date")
+    found = fct.affected_items(items, orders, 2, customers, products, days)
+    # A product's new version, a customer's, a changed item, and an item of a changed order.
+    assert sorted(r.order_item_id for r in found.collect()) == [2, 3, 4, 5]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD [order_item_id") == 1
+
+
 def made_up_extracts(seed, days):
     draw = random.Random(seed)
     customers, products, orders, items = {}, {}, {}, {}
