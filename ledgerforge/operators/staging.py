@@ -91,21 +91,33 @@ def stage_order_items(items: DataFrame) -> DataFrame:
     )
 
 
-def missing_references(customers: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+def with_known_references(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Items with ``_has_order_id`` and ``_has_product_id``: whether their order and product are there.
+
+    ``orders`` and ``products`` hold each id once.
+    """
+    for parent, column in ((products, "product_id"), (orders, "order_id")):
+        known = parent.select(column, F.lit(True).alias("_has"))
+        items = items.join(known, column, "left").withColumn(f"_has_{column}", F.col("_has").isNotNull()).drop("_has")
+    return items
+
+
+def missing_references(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders and items that refer to a customer, order or product that isn't there.
 
     One row per source row and missing reference: table_name, row_id,
-    column_name, missing_value.  A NULL reference counts as missing.
+    column_name, missing_value.  A NULL reference counts as missing.  ``items``
+    come from :func:`with_known_references`.
     """
     parts = [
-        child.join(parent.select(column), column, "left_anti").select(
+        rows.select(
             F.lit(table).alias("table_name"), F.col(row_id).alias("row_id"), F.lit(column).alias("column_name"),
             F.col(column).alias("missing_value"),
         )
-        for table, child, row_id, parent, column in [
-            ("src_orders", orders, "order_id", customers, "customer_id"),
-            ("src_order_items", items, "order_item_id", orders, "order_id"),
-            ("src_order_items", items, "order_item_id", products, "product_id"),
+        for table, rows, row_id, column in [
+            ("src_orders", orders.join(customers.select("customer_id"), "customer_id", "left_anti"), "order_id", "customer_id"),
+            ("src_order_items", items.where("NOT _has_order_id"), "order_item_id", "order_id"),
+            ("src_order_items", items.where("NOT _has_product_id"), "order_item_id", "product_id"),
         ]
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

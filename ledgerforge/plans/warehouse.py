@@ -284,20 +284,20 @@ class _Run:
 
     def load(self, sources: WarehouseSources, calendar_start: dt.date, calendar_end: dt.date, tables: list[str]) -> None:
         customers, products, orders, items = (
-            self.keep(state_as_of(getattr(sources, name), key, self.run_time.date()).drop("last_extract"))
+            state_as_of(getattr(sources, name), key, self.run_time.date()).drop("last_extract")
             for name, key in SOURCE_KEYS.items()
         )
+        customers, products, orders = (self.keep(state) for state in (customers, products, orders))
+        items = self.keep(staging.with_known_references(items, orders, products))
 
         def stage_items() -> None:
-            known = items.join(orders.select("order_id"), "order_id", "left_semi").join(
-                products.select("product_id"), "product_id", "left_semi"
-            )
+            known = items.where("_has_order_id AND _has_product_id")
             self.stage("stg_order_items", staging.stage_order_items(known), merge.STAGING_ORDER_ITEMS)
 
         def set_aside() -> None:
             """What is missing now; earlier runs' findings stay in their own folders."""
             self.tables.pop("quarantine", None)
-            missing = staging.missing_references(customers, products, orders, items)
+            missing = staging.missing_references(customers, orders, items)
             self.add("quarantine", missing.withColumn(REPLACES, F.lit(None).cast("bigint")))
 
         references = not {"stg_orders", "stg_order_items"}.isdisjoint(tables)
@@ -414,7 +414,8 @@ def staged_missing_references(warehouse: Warehouse) -> DataFrame:
     """Staged orders and items of each successful run whose customer, order or product isn't staged."""
     parts = []
     for at, tables in successful_runs(warehouse):
-        found = staging.missing_references(*(tables[name] for name in STAGING_TABLES))
+        customers, products, orders, items = (tables[name] for name in STAGING_TABLES)
+        found = staging.missing_references(customers, orders, staging.with_known_references(items, orders, products))
         parts.append(
             found.select(
                 run_timestamp(at).alias("run_ts"), F.regexp_replace("table_name", "^src_", "").alias("child_table"),

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerforge.operators import staging
 from ledgerforge.plans.runlog import run_status
 from ledgerforge.plans.warehouse import (
     Warehouse,
@@ -226,3 +227,16 @@ def test_orders_of_unknown_customers_are_set_aside_and_reported(spark, scratch):
     assert sorted(r.order_item_id for r in wh.published("stg_order_items").collect()) == [1, 2, 3, 4, 5, 6, 7]
     # Item 7 is staged although its order isn't.
     assert [tuple(r)[1:] for r in staged_missing_references(wh).collect()] == [("order_items", 7, "order_id", 9500)]
+
+
+def test_references_are_looked_up_once_per_item(spark):
+    customers, orders = spark.createDataFrame([(71,)], "customer_id long"), spark.createDataFrame([(9100, 71), (9200, 79), (9300, None)], "order_id long, customer_id long")
+    products = spark.createDataFrame([(510,), (None,)], "product_id long")
+    items = spark.createDataFrame([(1, 9100, 510), (2, 9900, 510), (3, 9900, 599), (4, 9100, None)], "order_item_id long, order_id long, product_id long")
+    marked = staging.with_known_references(items, orders, products)
+    assert [r.order_item_id for r in marked.where("_has_order_id AND _has_product_id").collect()] == [1]
+    missing = {tuple(r) for r in staging.missing_references(customers, orders, marked).collect()}
+    assert missing == {
+        ("src_orders", 9200, "customer_id", 79), ("src_orders", 9300, "customer_id", None), ("src_order_items", 2, "order_id", 9900),
+        ("src_order_items", 3, "order_id", 9900), ("src_order_items", 3, "product_id", 599), ("src_order_items", 4, "product_id", None),
+    }
