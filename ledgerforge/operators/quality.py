@@ -30,7 +30,7 @@ def check_single_current(dim: DataFrame, key: str) -> DataFrame:
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, child_column: str, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL reference has no parent row."""
-    parents = parent.select(F.col(parent_column).alias("_parent")).distinct()
+    parents = parent.select(F.col(parent_column).alias("_parent"))
     return child.where(F.col(child_column).isNotNull()).join(
         parents, F.col(child_column) == F.col("_parent"), "left_anti"
     )
