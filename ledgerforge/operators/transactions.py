@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerforge.functions.parsing import amount_text_is_plain, parse_amount, parse_date
 from ledgerforge.functions.rules import Rule, all_valid, reasons_array
 from ledgerforge.schemas import REJECTION_CODES, SILVER_COLUMNS, VALID_TRANSACTION_TYPES
+from ledgerforge.session import work_root
 
 BATCH = "batch_date"
 
@@ -43,6 +44,10 @@ def transaction_id_counts(df: DataFrame, by: Sequence[str] = (BATCH,)) -> DataFr
     than once are joined back, so a hot id, such as the NULL group, is
     collapsed before any shuffle and the joined side stays small; every other
     row counts 1.  The join is null-safe, so NULL ids share one group.
+
+    Those ids are found and stored at once.  Their size is then known when the
+    join is planned: with few of them, which is usual, the rows of ``df``
+    aren't shuffled for it.
     """
     keys = [*by, "transaction_id"]
     repeated = (
@@ -51,6 +56,9 @@ def transaction_id_counts(df: DataFrame, by: Sequence[str] = (BATCH,)) -> DataFr
         .where(F.col("_id_count") > 1)
         .select(*[F.col(k).alias(f"_dup_{k}") for k in keys], "_id_count")
     )
+    path = work_root(df.sparkSession, "repeated-ids")
+    repeated.write.parquet(path)
+    repeated = df.sparkSession.read.schema(repeated.schema).parquet(path)
     condition = None
     for k in keys:
         term = df[k].eqNullSafe(repeated[f"_dup_{k}"])

@@ -60,6 +60,14 @@ def test_duplicate_counts_after_trimming(spark):
     assert counts == Counter({("T100", 2): 2, ("T101", 1): 1, ("\tT101", 1): 1})
 
 
+def test_rows_are_not_shuffled_to_learn_of_few_repeated_ids(spark):
+    rows = [(i, "A", "2026-08-20", "1.00", "JMD", "Deposit") for i in ["T100", "T100", "T101", None]]
+    counted = tx.transaction_id_counts(bronze(spark, rows))
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert sorted(r.transaction_id_count for r in counted.collect()) == [1, 1, 2, 2]
+
+
 def test_duplicates_are_counted_per_batch(spark):
     rows = [("T1", "A", "2026-08-20", "1.00", "JMD", "Deposit")]
     df = bronze(spark, rows, dt.date(2026, 9, 1)).unionByName(bronze(spark, rows, dt.date(2026, 9, 2)))
